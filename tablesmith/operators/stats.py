@@ -247,3 +247,33 @@ def corr_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
     )
     return half.unionByName(mirror)
+
+
+def nearest_rank_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    by: Sequence[str] | str | None = None,
+    names: Sequence[str] | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Stored values at the 1-based rank nearest ``q * n`` per group (an order statistic, never
+    interpolated). Counting is per distinct value, so columns with few distinct values (prices,
+    codes) cost little however many rows they have.
+    """
+    keys = _keys(by)
+    names = list(names) if names else [f"q{int(round(q * 100)):02d}" for q in probs]
+    ranks = value_ranks(df, value, keys, buckets)
+    idx = {
+        q: F.least(F.greatest(F.floor(F.col("_n") * F.lit(float(q)) + 0.5), F.lit(1)), F.col("_n")) - 1
+        for q in probs
+    }
+    hits = [(F.col("_lo") <= idx[q]) & (idx[q] < F.col("_hi")) for q in probs]
+    cond = hits[0]
+    for h in hits[1:]:
+        cond = cond | h
+    aggs = [F.max(F.when(h, F.col("_v"))).alias(n) for h, n in zip(hits, names)]
+    picked = ranks.where(cond)
+    got = picked.groupBy(*keys).agg(F.first("_n").alias("n"), *aggs) if keys else picked.agg(
+        F.first("_n").alias("n"), *aggs)
+    return got.select(*keys, F.col("n").cast("long").alias("n"), *names)
