@@ -86,3 +86,26 @@ def resolve_slice(start: int | None, stop: int | None, n: int) -> tuple[int, int
     e = n if stop is None else (stop + n if stop < 0 else stop)
     s, e = max(0, min(s, n)), max(0, min(e, n))
     return s, max(s, e)
+
+
+def row_slice(
+    df: DataFrame, order: str, start: int | None, stop: int | None, n: int, topk_limit: int = 10000
+) -> DataFrame:
+    """Rows at positions [start, stop) in ``order`` (Python slice rules), with ``position``.
+
+    A slice within ``topk_limit`` rows of either end is a top-k from that end, so each task keeps
+    at most that many candidates; other slices number all rows with :func:`ordinals`.
+    """
+    s, e = resolve_slice(start, stop, n)
+    if e <= s:
+        return ordinals(df.limit(0), [order], name="position")
+    if e <= topk_limit:
+        head = df.orderBy(F.col(order).asc()).limit(e)
+        pos = F.row_number().over(Window.orderBy(F.col(order).asc())) - 1
+        return head.withColumn("position", pos.cast("long")).where(F.col("position") >= s)
+    if n - s <= topk_limit:
+        tail = df.orderBy(F.col(order).desc()).limit(n - s)
+        pos = F.lit(n) - F.row_number().over(Window.orderBy(F.col(order).desc()))
+        return tail.withColumn("position", pos.cast("long")).where(F.col("position") < e)
+    numbered = ordinals(df, [order], name="position")
+    return numbered.where((F.col("position") >= s) & (F.col("position") < e))
