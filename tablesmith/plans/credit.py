@@ -3,13 +3,20 @@ evaluation, neighbour-vote classifiers with model search, and a perceptron class
 
 from __future__ import annotations
 
+import random
+
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tablesmith.operators.metrics import binary_rule_report
+from tablesmith.operators.metrics import binary_rule_report, classification_report, weighted_f1
+from tablesmith.operators.neighbors import knn, vote, vote_all
 from tablesmith.operators.scaling import fit_column_stats, minmax, standardize, unstandardize
-from tablesmith.operators.splits import stratified_split
+from tablesmith.operators.splits import stratified_folds, stratified_split
 from tablesmith.operators.stats import describe_columns, exact_quantiles
+from tablesmith.session import run_dir
 from tablesmith.sources import read_table
 
 LABEL = "serious_dlqin2yrs"
@@ -93,6 +100,179 @@ def credit_rule_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return binary_rule_report(a, "actual", "prediction")
 
 
+
+# Neighbour votes ------------------------------------------------------------------------------
+
+def complete_applicants(spark: SparkSession, root: str) -> DataFrame:
+    """Applicants with every feature present."""
+    return applicants(spark, root).dropna(subset=FEATURES)
+
+
+def _standardized(df: DataFrame, fit_on: DataFrame) -> DataFrame:
+    st = fit_column_stats(fit_on, FEATURES)
+    return df.withColumns({c: standardize(st, c) for c in FEATURES})
+
+
+def credit_knn_loo_proba(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every applicant, the share of distress among its k nearest other applicants
+    (standardised features, ties to the smaller id) and the majority prediction."""
+    a = complete_applicants(spark, root)
+    s = _standardized(a, a).select("row_id", LABEL, *FEATURES).cache()
+    nb = knn(s, s, FEATURES, k, "row_id", "row_id", LABEL, exclude="row_id")
+    v = vote(nb, "row_id", k, "uniform")
+    return v.select("row_id", F.col("p_1").alias("proba"),
+                    (F.col("p_1") > 0.5).cast("int").alias("prediction"))
+
+
+#: The neighbour-classifier grid: k = 1..10 with uniform or inverse-distance votes, in grid order.
+KNN_GRID = [(k, w) for k in range(1, 11) for w in ("uniform", "distance")]
+
+
+def knn_search_frame(spark: SparkSession, root: str, test_share: float = 0.3, seed: int = 30,
+                     folds: int = 5) -> DataFrame:
+    """Complete applicants split train/test (stratified), standardised with training statistics,
+    training rows assigned to stratified folds (test rows get fold -1)."""
+    a = stratified_split(complete_applicants(spark, root), LABEL, "row_id", test_share, seed)
+    a = _standardized(a, a.where(F.col("split") == "train"))
+    train = stratified_folds(a.where(F.col("split") == "train"), LABEL, "row_id", folds, seed)
+    test = a.where(F.col("split") == "test").withColumn("fold", F.lit(-1))
+    return train.unionByName(test).select("row_id", LABEL, "split", "fold", *FEATURES).cache()
+
+
+def knn_candidate_scores(frame: DataFrame, k_max: int = 10) -> DataFrame:
+    """Mean over folds of the support-weighted F1 of every (k, weighting) candidate.
+
+    One neighbour search at ``k_max`` serves every candidate: each query's neighbours come from
+    the other folds only, and smaller k are prefixes of the same list.
+    """
+    train = frame.where(F.col("split") == "train")
+    nb = knn(train, train, FEATURES, k_max, "row_id", "row_id", LABEL, exclude="fold")
+    preds = vote_all(nb, "row_id", k_max).join(train.select("row_id", LABEL, "fold"), "row_id")
+    f1 = weighted_f1(preds, LABEL, "prediction", ["k", "weights", "fold"])
+    return f1.groupBy("k", "weights").agg(F.avg("f1").alias("mean_f1"))
+
+
+def _ranked(scores: DataFrame) -> DataFrame:
+    rank = F.rank().over(Window.orderBy(F.col("mean_f1").desc()))
+    return scores.select(F.col("k").cast("int").alias("n_neighbors"), "weights", "mean_f1",
+                         rank.cast("int").alias("rank"))
+
+
+def refit_test_f1(frame: DataFrame, k: int, weights: str) -> float:
+    """Weighted F1 on the test rows of the candidate refitted on all training rows."""
+    train = frame.where(F.col("split") == "train")
+    test = frame.where(F.col("split") == "test")
+    nb = knn(test, train, FEATURES, k, "row_id", "row_id", LABEL)
+    pred = vote(nb, "row_id", k, weights).join(test.select("row_id", LABEL), "row_id")
+    return weighted_f1(pred, LABEL, "prediction").first()["f1"]
+
+
+def _search(spark: SparkSession, root: str, candidates, job: str, out: str | None) -> DataFrame:
+    frame = knn_search_frame(spark, root)
+    scores = knn_candidate_scores(frame).cache()
+    keep = spark.createDataFrame(candidates, "k int, weights string")
+    table = _ranked(scores.join(keep, ["k", "weights"]))
+    best = {(r["n_neighbors"], r["weights"]): r["mean_f1"] for r in table.collect()}
+    top = max(best.values())
+    k, w = next(c for c in candidates if best[c] == top)
+    out = out or run_dir(spark, job)
+    spark.createDataFrame([(k, w, top, refit_test_f1(frame, k, w))],
+                          "n_neighbors int, weights string, mean_f1 double, test_f1 double"
+                          ).write.json(f"{out}/best_candidate")
+    return table
+
+
+def credit_knn_grid_search(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Grid search over k = 1..10 and uniform or distance votes with five stratified folds,
+    scored by support-weighted F1; the best candidate is refitted and scored on the test rows."""
+    return _search(spark, root, KNN_GRID, "credit_knn_grid_search", out)
+
+
+def credit_knn_random_search(spark: SparkSession, root: str, n_iter: int = 10, seed: int = 42,
+                             out: str | None = None) -> DataFrame:
+    """Random search: ``n_iter`` distinct candidates of the same grid drawn with ``seed``,
+    scored on the same folds as the grid search."""
+    picked = random.Random(seed).sample(KNN_GRID, n_iter)
+    return _search(spark, root, picked, "credit_knn_random_search", out)
+
+
+def credit_decision_grid(spark: SparkSession, root: str, k: int = 7, steps: int = 101) -> DataFrame:
+    """Predicted class over a steps x steps mesh of age and utilisation (raw units, from min - 1
+    to max + 1) by a distance-weighted k-neighbour vote: the data behind a decision-region plot."""
+    feats = ["age", "revolving_utilization_of_unsecured_lines"]
+    a = applicants(spark, root).dropna(subset=feats).select(
+        "row_id", LABEL, *[F.col(c).cast("double").alias(c) for c in feats]).cache()
+    lim = a.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(feats)],
+                *[F.max(c).alias(f"hi{i}") for i, c in enumerate(feats)]).first()
+    lo = [lim["lo0"] - 1.0, lim["lo1"] - 1.0]
+    step = [(lim["hi0"] + 1.0 - lo[0]) / (steps - 1), (lim["hi1"] + 1.0 - lo[1]) / (steps - 1)]
+    mesh = spark.range(steps * steps).select(
+        "id", (F.col("id") / steps).cast("int").alias("i"), (F.col("id") % steps).cast("int").alias("j"),
+    ).withColumns({
+        feats[0]: F.lit(lo[0]) + F.col("i") * F.lit(step[0]),
+        feats[1]: F.lit(lo[1]) + F.col("j") * F.lit(step[1]),
+    })
+    nb = knn(mesh, a, feats, k, "id", "row_id", LABEL)
+    pred = vote(nb, "id", k, "distance")
+    return mesh.join(pred, "id").select(
+        "i", "j", F.col(feats[0]).alias("age"), F.col(feats[1]).alias("utilization"),
+        F.col("prediction").cast("int").alias("prediction"))
+
+
+# Perceptron ----------------------------------------------------------------------------------
+
+def fit_mlp_early_stopping(train: DataFrame, layers, max_iter: int = 500, seed: int = 101,
+                           validation_share: float = 0.1, round_iter: int = 20, patience: int = 5,
+                           tol: float = 1e-4, step_size: float = 1.0):
+    """Perceptron trained by full-batch gradient descent in rounds of ``round_iter``
+    iterations, each warm-started from the previous weights, keeping the model with the best
+    accuracy on a stratified validation slice of the training rows; stops after ``patience``
+    rounds without an improvement above ``tol`` or after ``max_iter`` iterations in all.
+
+    Gradient descent, not L-BFGS: heavy-tailed inputs make L-BFGS line searches diverge."""
+    parts = stratified_split(train, "label", "_rid", validation_share, seed, "_part").cache()
+    fit_rows = parts.where(F.col("_part") == "train").select("features", "label").cache()
+    val_rows = parts.where(F.col("_part") == "test").select("features", "label").cache()
+    weights, best, best_acc, stale, used = None, None, -1.0, 0, 0
+    while used < max_iter and stale < patience:
+        step = min(round_iter, max_iter - used)
+        mlp = MultilayerPerceptronClassifier(layers=list(layers), maxIter=step, seed=seed,
+                                             featuresCol="features", labelCol="label",
+                                             solver="gd", stepSize=step_size)
+        if weights is not None:
+            mlp = mlp.setInitialWeights(weights)
+        model = mlp.fit(fit_rows)
+        used += step
+        weights = model.weights
+        acc = model.transform(val_rows).select(
+            F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        if acc > best_acc + tol:
+            best_acc, best, stale = acc, model, 0
+        else:
+            stale += 1
+    return best
+
+
+def credit_mlp(spark: SparkSession, root: str, hidden=(100, 100), max_iter: int = 500,
+               seed: int = 101, test_share: float = 0.3) -> DataFrame:
+    """Two-hidden-layer perceptron on standardised features (training statistics), reported as
+    precision, recall and F1 per class on a held-out stratified split.
+
+    MLlib's perceptron has sigmoid hidden layers; it is trained by gradient descent with
+    validation-based early stopping, which keeps it from fitting noise in the rare class.
+    """
+    a = stratified_split(complete_applicants(spark, root), LABEL, "row_id", test_share, seed)
+    a = _standardized(a, a.where(F.col("split") == "train")).cache()
+    vec = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    train = vec.transform(a.where(F.col("split") == "train")).select(
+        F.col("row_id").alias("_rid"), "features", F.col(LABEL).cast("double").alias("label"))
+    model = fit_mlp_early_stopping(train, [len(FEATURES), *hidden, 2], max_iter, seed)
+    scored = model.transform(vec.transform(a.where(F.col("split") == "test")))
+    return classification_report(
+        scored.select(F.col(LABEL).cast("int").alias("a"), F.col("prediction").cast("int").alias("p")),
+        "a", "p")
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 _ALL = [LABEL, *FEATURES]
