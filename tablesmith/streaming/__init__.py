@@ -1,2 +1,20 @@
 """Structured Streaming jobs: validated ingest with cross-batch deduplication and late-data
 aggregates, restartable from their checkpoints."""
+
+from tablesmith.streaming.jobs import (
+    daily_sales_table,
+    ingest_invoice_lines,
+    stream_daily_sales,
+    stream_distinct_trending,
+    table_glob,
+    trending_counts,
+)
+
+__all__ = [
+    "daily_sales_table",
+    "ingest_invoice_lines",
+    "stream_daily_sales",
+    "stream_distinct_trending",
+    "table_glob",
+    "trending_counts",
+]
