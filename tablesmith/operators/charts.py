@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.ordering import ordinals
+from tablesmith.operators.relational import join_null_safe
 from tablesmith.operators.stats import exact_quantiles
 
 
@@ -27,14 +28,14 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), fac
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*g, "n", "q1", "median", "q3",
                       (F.col("q1") - factor * iqr).alias("_lo"), (F.col("q3") + factor * iqr).alias("_hi"))
-    j = long.join(fences.select(*g, "_lo", "_hi"), g)
+    j = join_null_safe(long, fences.select(*g, "_lo", "_hi"), g)
     inside = (F.col("x") >= F.col("_lo")) & (F.col("x") <= F.col("_hi"))
     w = j.groupBy(*g).agg(
         F.min(F.when(inside, F.col("x"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("x"))).alias("whisker_high"),
         F.count_if(~inside).alias("n_outliers"),
     )
-    return fences.drop("_lo", "_hi").join(w, g)
+    return join_null_safe(fences.drop("_lo", "_hi"), w, g)
 
 
 def gaussian_kde(df: DataFrame, column: str, points: int = 200) -> DataFrame:

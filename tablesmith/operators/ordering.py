@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablesmith.operators.relational import join_null_safe
+
 
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
     """A 64-bit hash of ``seed`` and the key columns: a repeatable pseudo-random order that
@@ -46,7 +48,7 @@ def ordinals(
     if block is None:
         probs = [i / buckets for i in range(1, buckets)]
         cuts = df.groupBy(*keys).agg(F.percentile_approx(order[0], probs, 10000).alias("_cuts"))
-        df = df.join(cuts, keys).withColumn(
+        df = join_null_safe(df, cuts, keys).withColumn(
             "_blk", F.size(F.filter("_cuts", lambda c: c < F.col(order[0])))
         ).drop("_cuts")
     else:
@@ -61,7 +63,7 @@ def ordinals(
         ),
     ).drop("_bn")
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
-    out = df.join(sizes, [*keys, "_blk"]).withColumn(
+    out = join_null_safe(df, sizes, [*keys, "_blk"]).withColumn(
         name, (F.col("_off") + F.row_number().over(w) - 1).cast("long")
     ).drop("_off", "_blk")
     return out.drop("_all") if "_all" in out.columns else out

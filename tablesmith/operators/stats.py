@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablesmith.operators.relational import join_null_safe
+
 _G = "_grp"
 
 
@@ -46,7 +48,7 @@ def value_ranks(
     counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*keys).agg(F.percentile_approx("_v", probs, 10000).alias("_cuts"))
-    binned = counts.join(cuts, keys).withColumn(
+    binned = join_null_safe(counts, cuts, keys).withColumn(
         "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
     ).drop("_cuts")
     totals = binned.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
@@ -55,7 +57,7 @@ def value_ranks(
         "_off", F.sum("_bc").over(wk.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
     ).withColumn("_n", F.sum("_bc").over(wk))
     totals = totals.select(*keys, "_b", F.coalesce("_off", F.lit(0)).alias("_off"), "_n")
-    ranked = binned.join(totals, [*keys, "_b"]).withColumn(
+    ranked = join_null_safe(binned, totals, [*keys, "_b"]).withColumn(
         "_cum",
         F.sum("_c").over(
             Window.partitionBy(*keys, "_b")
@@ -168,7 +170,7 @@ def describe_columns(
         F.max("value").alias("max"),
     )
     quant = exact_quantiles(long, "value", probs, [*keys, "column_name"], quantile_names).drop("n")
-    out = basic.join(quant, [*keys, "column_name"], "left")
+    out = join_null_safe(basic, quant, [*keys, "column_name"], "left")
     return out.select(
         *keys, "column_name", "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
@@ -194,7 +196,7 @@ def central_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] | s
         F.count("x").alias("n"), F.avg("x").alias("mean")
     )
     d = F.col("x") - F.col("mean")
-    sums = long.join(means, [*keys, "column_name"]).groupBy(*keys, "column_name").agg(
+    sums = join_null_safe(long, means, [*keys, "column_name"]).groupBy(*keys, "column_name").agg(
         F.first("n").alias("n"),
         F.first("mean").alias("mean"),
         F.avg(d * d).alias("m2"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablesmith.operators.ordering import ordinals
+from tablesmith.operators.relational import join_null_safe
 
 
 def running_stats(
@@ -60,7 +61,7 @@ def running_stats(
         .withColumn("_blk", F.col("_blk") + 1)
         .withColumn("_ghost", F.lit(True))
     )
-    rows = real.unionByName(ghosts).join(carry, [*keys, "_blk"])
+    rows = join_null_safe(real.unionByName(ghosts), carry, [*keys, "_blk"])
 
     w = Window.partitionBy(*keys, "_blk").orderBy("_ord")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
