@@ -19,3 +19,17 @@ def utc_date_of_iso(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.to_date(F.try_to_timestamp(c))
+
+
+def parse_two_digit_year(col: Column | str, fmt: str = "yy.dd.MM", pivot: int = 69) -> Column:
+    """Parse text with a two-digit year where years ``pivot``..99 mean 19yy and 00..pivot-1
+    mean 20yy (Spark alone reads every two-digit year as 20yy)."""
+    ts = F.try_to_timestamp(F.col(col) if isinstance(col, str) else col, F.lit(fmt))
+    return F.when(F.year(ts) >= 2000 + pivot, F.add_months(F.to_date(ts), -1200)).otherwise(F.to_date(ts))
+
+
+def days_between(later: Column | str, earlier: Column | str) -> Column:
+    """Whole days between the calendar dates of two timestamps."""
+    a = F.col(later) if isinstance(later, str) else later
+    b = F.col(earlier) if isinstance(earlier, str) else earlier
+    return F.datediff(F.to_date(a), F.to_date(b))

@@ -17,6 +17,7 @@ from tablesmith.operators.relational import filter_by_group_extreme
 from tablesmith.operators.stats import exact_quantiles
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table, schema_of
+from tablesmith.sources.files import NULL_MARKER, write_csv
 
 
 def trending(spark: SparkSession, root: str) -> DataFrame:
@@ -263,16 +264,7 @@ def approx_videos_per_channel(spark: SparkSession, root: str, rsd: float = 0.01)
 
 def export_csv_by_country(df: DataFrame, out: str) -> None:
     """Write header-bearing CSV with one folder per country, quoting text so it reads back intact."""
-    (
-        df.write.mode("error")
-        .partitionBy("country")
-        .option("header", True)
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out)
-    )
+    write_csv(df, out, partition_by=["country"])
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -282,8 +274,7 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_MARKER)
         .option("mode", "FAILFAST")
         .csv(path)
     )
