@@ -331,6 +331,19 @@ def loans_model_ready(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/model_ready")
 
 
+
+def loan_default_rate_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Per grade, among final-outcome loans: loans, charged-off loans, the default rate and the
+    mean interest rate; the risk ladder that grade encoding relies on."""
+    rows = loan_rows(spark, root).where(
+        F.col("grade").isNotNull() & F.col("loan_status").isin("Fully Paid", "Charged Off"))
+    return rows.groupBy("grade").agg(
+        F.count(F.lit(1)).alias("n_loans"),
+        F.count_if(F.col("loan_status") == "Charged Off").alias("n_defaults"),
+        F.avg((F.col("loan_status") == "Charged Off").cast("double")).alias("default_rate"),
+        F.avg(percent_to_double("int_rate")).alias("mean_int_rate"),
+    )
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 #: Text columns of the loan export.
@@ -437,3 +450,11 @@ WITH l AS (SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM {_LOAN_ROWS_SQL})
 c AS (SELECT column_name, value, COUNT(*) AS n FROM l GROUP BY ALL)
 SELECT * FROM c WHERE column_name IN (SELECT column_name FROM c GROUP BY 1 HAVING COUNT(*) < 4)
 """
+
+LOAN_DEFAULT_RATE_BY_GRADE_SQL = f"""
+SELECT grade, COUNT(*) AS n_loans, COUNT(*) FILTER (WHERE loan_status = 'Charged Off') AS n_defaults,
+       AVG((loan_status = 'Charged Off')::DOUBLE) AS default_rate,
+       AVG(TRY_CAST(regexp_replace(int_rate, '[\\s%]', '', 'g') AS DOUBLE)) AS mean_int_rate
+FROM {_LOAN_ROWS_SQL} WHERE grade IS NOT NULL AND loan_status IN ('Fully Paid', 'Charged Off')
+GROUP BY 1
+"""

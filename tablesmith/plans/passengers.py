@@ -156,6 +156,14 @@ def ticket_text_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+def survival_by_family_size(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers and survival rate per family size aboard (siblings, spouses, parents,
+    children and the passenger), a derived feature for survival models."""
+    size = (F.col("sib_sp") + F.col("parch") + 1).alias("family_size")
+    return passengers(spark, root).groupBy(size).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("survived").alias("survival_rate"))
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 AGE_FILL_BY_CLASS_SQL = """
@@ -243,3 +251,8 @@ SELECT passenger_id, COALESCE(regexp_full_match(ticket, '\\p{Nd}+'), false) AS i
        length(ticket)::INT AS ticket_len
 FROM t
 """
+
+SURVIVAL_BY_FAMILY_SIZE_SQL = """
+SELECT sib_sp + parch + 1 AS family_size, COUNT(*) AS n, AVG(survived) AS survival_rate
+FROM passengers GROUP BY 1
+"""

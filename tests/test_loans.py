@@ -14,6 +14,7 @@ CASES = [
     ("categorical_profile", ln.CATEGORICAL_PROFILE_SQL),
     ("flat_column_report", ln.FLAT_COLUMN_REPORT_SQL),
     ("loan_low_cardinality_report", ln.LOAN_LOW_CARDINALITY_REPORT_SQL),
+    ("loan_default_rate_by_grade", ln.LOAN_DEFAULT_RATE_BY_GRADE_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     ("fare_vs_class_mean", ps.FARE_VS_CLASS_MEAN_SQL),
     ("passenger_row_slice", ps.PASSENGER_ROW_SLICE_SQL),
     ("ticket_text_features", ps.TICKET_TEXT_FEATURES_SQL),
+    ("survival_by_family_size", ps.SURVIVAL_BY_FAMILY_SIZE_SQL),
 ]
 
 
