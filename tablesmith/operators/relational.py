@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,28 @@ def filter_by_group_extreme(
     ext = df.groupBy(*keys).agg(agg.alias("_ext"))
     joined = join_null_safe(df, ext, keys, "inner")
     return joined.where(F.col(value) == F.col("_ext")).drop("_ext")
+
+
+def row_digest128(columns) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes over every column and its null flag: a 128-bit row key.
+
+    Null flags keep positions apart (the hash skips nulls). Two different rows share a key with
+    probability about n^2 / 2^129 (1e-15 for a trillion rows).
+    """
+    parts = []
+    for c in columns:
+        parts += [F.col(f"`{c}`"), F.isnull(F.col(f"`{c}`"))]
+    return F.xxhash64(F.lit(0x5EED1), *parts), F.xxhash64(F.lit(0x5EED2), *parts)
+
+
+def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Whole-row distinct, returning only ``keep`` columns (all by default).
+
+    With ``keep``, rows are compared by their 128-bit digest, so the shuffle carries the digest
+    and the kept columns instead of every column (wide text never moves). Use it for tables
+    without floating-point columns, whose -0.0 and NaN hash apart while comparing equal.
+    """
+    if keep is None:
+        return df.dropDuplicates()
+    h1, h2 = row_digest128(df.columns)
+    return df.select(h1.alias("_h1"), h2.alias("_h2"), *keep).dropDuplicates(["_h1", "_h2"]).select(*keep)

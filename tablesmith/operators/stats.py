@@ -39,6 +39,9 @@ def value_ranks(
 
     Returns ``by..., _v, _c, _lo, _hi, _n``: each distinct non-null value ``_v`` holds sorted
     positions ``_lo <= pos < _hi`` of its group's ``_n`` values (``_c = _hi - _lo``).
+
+    The (group, value, count) table feeds both the cut points and the numbering through
+    identical subplans, so Spark reuses one shuffle of it rather than recomputing the input.
     """
     keys0 = _keys(by)
     base = df.select(*keys0, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
@@ -47,16 +50,20 @@ def value_ranks(
     base, keys = _with_group_key(base, keys0)
     counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*keys).agg(F.percentile_approx("_v", probs, 10000).alias("_cuts"))
+    cuts = counts.groupBy(*keys).agg(
+        F.percentile_approx("_v", probs, 10000).alias("_cuts"), F.sum("_c").alias("_n"))
     binned = join_null_safe(counts, cuts, keys).withColumn(
         "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
     ).drop("_cuts")
     totals = binned.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    wk = Window.partitionBy(*keys)
-    totals = totals.withColumn(
-        "_off", F.sum("_bc").over(wk.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("_n", F.sum("_bc").over(wk))
-    totals = totals.select(*keys, "_b", F.coalesce("_off", F.lit(0)).alias("_off"), "_n")
+    totals = totals.select(
+        *keys, "_b",
+        F.coalesce(
+            F.sum("_bc").over(Window.partitionBy(*keys).orderBy("_b")
+                              .rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
     ranked = join_null_safe(binned, totals, [*keys, "_b"]).withColumn(
         "_cum",
         F.sum("_c").over(

@@ -8,12 +8,13 @@ planner, which broadcasts them when their measured size allows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablesmith.functions import cut_bins, parse_yy_dd_mm, split_literal, strip_ws, utc_date_of_iso
-from tablesmith.operators.relational import filter_by_group_extreme
+from tablesmith.operators.relational import distinct_rows, filter_by_group_extreme
 from tablesmith.operators.stats import exact_quantiles
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table, schema_of
@@ -24,9 +25,10 @@ def trending(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trending_videos")
 
 
-def trending_distinct(spark: SparkSession, root: str) -> DataFrame:
-    """Trending rows with exact whole-row repeats removed."""
-    return trending(spark, root).dropDuplicates()
+def trending_distinct(spark: SparkSession, root: str, keep=None) -> DataFrame:
+    """Trending rows with exact whole-row repeats removed, keeping only ``keep`` columns (all by
+    default). Rows are compared by a 128-bit digest, so long descriptions are never shuffled."""
+    return distinct_rows(trending(spark, root), keep)
 
 
 def flatten_categories(categories: DataFrame) -> DataFrame:
@@ -48,16 +50,18 @@ def category_lookup_flat(spark: SparkSession, root: str) -> DataFrame:
     return flatten_categories(read_table(spark, root, "video_categories"))
 
 
-def _with_category(spark: SparkSession, root: str) -> DataFrame:
+def _with_category(spark: SparkSession, root: str, keep) -> DataFrame:
     lookup = category_lookup_flat(spark, root).select(
         "country", "category_id", F.col("title").alias("category")
     )
-    return trending_distinct(spark, root).join(lookup, ["country", "category_id"], "inner")
+    rows = trending_distinct(spark, root, ["country", "category_id", *keep])
+    return rows.join(lookup, ["country", "category_id"], "inner")
 
 
 def video_category_views(spark: SparkSession, root: str) -> DataFrame:
     """Whole wrangling job: deduplicate, attach category titles, describe views per category."""
-    joined = _with_category(spark, root).select("category", "views")
+    joined = _with_category(spark, root, ["views"]).select("category", "views").persist(
+        StorageLevel.MEMORY_AND_DISK)
     basic = joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("views").alias("views_sum"),
@@ -81,7 +85,8 @@ def category_join_audit(spark: SparkSession, root: str) -> DataFrame:
 
     Trending rows are counted per key before the join, so the join sees one row per key.
     """
-    counts = trending_distinct(spark, root).groupBy("country", "category_id").agg(
+    counts = trending_distinct(spark, root, ["country", "category_id"]).groupBy(
+        "country", "category_id").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
     lookup = category_lookup_flat(spark, root).select(
@@ -104,7 +109,8 @@ def category_join_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def music_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     """Daily trending rows and total likes for the Music category (absent days stay absent)."""
-    rows = _with_category(spark, root).where(F.col("category") == "Music")
+    rows = _with_category(spark, root, ["video_id", "trending_date", "likes"]).where(
+        F.col("category") == "Music")
     return rows.groupBy(parse_yy_dd_mm("trending_date").alias("trending_day")).agg(
         F.count("video_id").alias("n_rows"), F.sum("likes").alias("likes_sum")
     )
@@ -116,7 +122,7 @@ def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
     Tags are split on the literal ``|`` (empty pieces kept), stripped of surrounding white space,
     then quotes, apostrophes and full stops become blanks (no second strip).
     """
-    tags = trending_distinct(spark, root).select(
+    tags = trending_distinct(spark, root, ["tags"]).select(
         F.explode(split_literal("tags", "|")).alias("raw")
     )
     tag = F.regexp_replace(strip_ws("raw"), "[\"'.]", " ")
@@ -125,7 +131,7 @@ def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def days_to_trend_summary(spark: SparkSession, root: str) -> DataFrame:
     """Describe the days between a video's publication (UTC date) and each day it trends."""
-    rows = trending_distinct(spark, root).select(
+    rows = trending_distinct(spark, root, ["trending_date", "publish_time"]).select(
         F.datediff(parse_yy_dd_mm("trending_date"), utc_date_of_iso("publish_time")).alias("days"),
         utc_date_of_iso("publish_time").isNull().alias("unparsed"),
     )
@@ -156,7 +162,7 @@ VIEW_LEVEL_LABELS = ["some views", "more views", "lots of views"]
 def views_level_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per labelled views level; views of 0 or above ten million get a null level."""
     level = cut_bins("views", VIEW_LEVEL_EDGES, VIEW_LEVEL_LABELS)
-    return trending_distinct(spark, root).groupBy(level.alias("views_level")).agg(
+    return trending_distinct(spark, root, ["views"]).groupBy(level.alias("views_level")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
@@ -164,7 +170,7 @@ def views_level_counts(spark: SparkSession, root: str) -> DataFrame:
 def popular_trending_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows with more than three million views and more than one hundred thousand likes."""
     return (
-        trending_distinct(spark, root)
+        trending_distinct(spark, root, ["video_id", "country", "trending_date", "title", "views", "likes"])
         .where((F.col("views") > 3_000_000) & (F.col("likes") > 100_000))
         .select(
             "video_id", "country", "trending_date", "title", "views", "likes",
@@ -176,7 +182,7 @@ def popular_trending_rows(spark: SparkSession, root: str) -> DataFrame:
 def title_keyword_rows(spark: SparkSession, root: str, keyword: str = "AI") -> DataFrame:
     """Rows whose title contains ``keyword`` case-sensitively, with lower-cased title and length."""
     return (
-        trending_distinct(spark, root)
+        trending_distinct(spark, root, ["video_id", "country", "trending_date", "title"])
         .where(F.col("title").contains(keyword))
         .select(
             "video_id", "country", "trending_date", "title",
@@ -188,7 +194,7 @@ def title_keyword_rows(spark: SparkSession, root: str, keyword: str = "AI") -> D
 
 def top_trending_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` titles on most rows, ties by title; a top-k, so only k rows leave each task."""
-    counts = trending_distinct(spark, root).groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    counts = trending_distinct(spark, root, ["title"]).groupBy("title").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("title").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("title").asc()))
     return top.select(rank.cast("int").alias("rank"), "title", "n")
@@ -204,10 +210,12 @@ def max_views_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_group_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: views spread, first and last title by trending day, most-viewed video."""
-    rows = trending_distinct(spark, root).select(
+    rows = trending_distinct(
+        spark, root, ["channel_title", "video_id", "title", "views", "trending_date"]
+    ).select(
         "channel_title", "video_id", "title", "views",
         parse_yy_dd_mm("trending_date").alias("day"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     day_num = F.datediff("day", F.lit("1970-01-01").cast("date"))
     basic = rows.groupBy("channel_title").agg(
         F.count(F.lit(1)).alias("n"),
@@ -236,7 +244,7 @@ def video_daily_changes(spark: SparkSession, root: str) -> DataFrame:
     partitioned by video and country, so each task holds one video's trending days.
     """
     daily = (
-        trending_distinct(spark, root)
+        trending_distinct(spark, root, ["video_id", "country", "trending_date", "views"])
         .select("video_id", "country", parse_yy_dd_mm("trending_date").alias("trending_day"), "views")
         .groupBy("video_id", "country", "trending_day")
         .agg(F.max("views").alias("views"))
