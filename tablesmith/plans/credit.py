@@ -273,7 +273,7 @@ def credit_mlp(spark: SparkSession, root: str, hidden=(100, 100), max_iter: int
         "a", "p")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 _ALL = [LABEL, *FEATURES]
 

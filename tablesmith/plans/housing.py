@@ -186,7 +186,7 @@ def housing_kmeans_elbow(spark: SparkSession, root: str, k_max: int = 9, seed: i
     return spark.createDataFrame(rows, "k int, mean_distance double")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 _NUM_SQL = ", ".join(NUMERIC)
 _LONG_SQL = f"(SELECT * FROM (SELECT listing_id, {_NUM_SQL} FROM housing_listings) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_NUM_SQL})))"

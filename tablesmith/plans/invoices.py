@@ -323,7 +323,7 @@ def basket_quantity_matrix(
     return wide.toDF("invoice_no", *names)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 LATE_ARRIVAL_REPORT_SQL = """
 SELECT loaded_at::DATE AS arrival_day, COUNT(*) AS n_lines,

@@ -344,7 +344,7 @@ def loan_default_rate_by_grade(spark: SparkSession, root: str) -> DataFrame:
         F.avg(percent_to_double("int_rate")).alias("mean_int_rate"),
     )
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 #: Text columns of the loan export.
 LOAN_TEXT_COLUMNS = [

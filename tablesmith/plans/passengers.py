@@ -164,7 +164,7 @@ def survival_by_family_size(spark: SparkSession, root: str) -> DataFrame:
     return passengers(spark, root).groupBy(size).agg(
         F.count(F.lit(1)).alias("n"), F.avg("survived").alias("survival_rate"))
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 AGE_FILL_BY_CLASS_SQL = """
 SELECT passenger_id, pclass,

@@ -32,7 +32,7 @@ def trending_stream_counts(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.parquet(f"{out}/result")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return once the table has streamed.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return once the table has streamed.
 
 INVOICE_STREAM_INGEST_SQL = """
 SELECT DISTINCT * FROM invoice_lines

@@ -312,7 +312,7 @@ def trending_export_by_country(
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
+# Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 _DISTINCT_TRENDING_SQL = "(SELECT DISTINCT * FROM trending_videos)"
 _CATEGORY_FLAT_SQL = (
