@@ -8,7 +8,6 @@ planner, which broadcasts them when their measured size allows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -60,8 +59,7 @@ def _with_category(spark: SparkSession, root: str, keep) -> DataFrame:
 
 def video_category_views(spark: SparkSession, root: str) -> DataFrame:
     """Whole wrangling job: deduplicate, attach category titles, describe views per category."""
-    joined = _with_category(spark, root, ["views"]).select("category", "views").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    joined = _with_category(spark, root, ["views"]).select("category", "views")
     basic = joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("views").alias("views_sum"),
@@ -215,7 +213,7 @@ def channel_group_stats(spark: SparkSession, root: str) -> DataFrame:
     ).select(
         "channel_title", "video_id", "title", "views",
         parse_yy_dd_mm("trending_date").alias("day"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     day_num = F.datediff("day", F.lit("1970-01-01").cast("date"))
     basic = rows.groupBy("channel_title").agg(
         F.count(F.lit(1)).alias("n"),
