@@ -59,8 +59,12 @@ def _block_search(k: int, d: int, use_exclude: bool, batch: int = 256):
         qex = qdf["x"].to_numpy()
         out_q, out_t, out_d, out_y = [], [], [], []
         for s in range(0, len(qdf), batch):
-            diff = qx[s:s + batch, None, :] - tx[None, :, :]
-            dist = np.sqrt((diff * diff).sum(-1))
+            part = qx[s:s + batch]
+            acc = np.zeros((len(part), len(tx)))
+            for j in range(d):
+                diff = part[:, j, None] - tx[None, :, j]
+                acc += diff * diff
+            dist = np.sqrt(acc)
             if use_exclude:
                 same = qex[s:s + batch, None] == tex[None, :]
                 dist = np.where(same, np.inf, dist)
@@ -111,7 +115,7 @@ def knn(
     train_id: str,
     label: str,
     exclude: str | None = None,
-    block_size: int = 2000,
+    block_size: int = 4096,
     max_blocks: int = 4096,
     query_chunk: int = 2000,
 ) -> DataFrame:
