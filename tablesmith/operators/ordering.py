@@ -42,17 +42,20 @@ def ordinals(
     first order column are used. No task ever holds more than one block of a group.
     """
     order, keys = list(order), list(by)
-    if not keys:
-        df = df.withColumn("_all", F.lit(0))
-        keys = ["_all"]
-    if block is None:
+    if block is not None:
+        df = df.withColumn("_blk", block)
+    elif keys:
         probs = [i / buckets for i in range(1, buckets)]
         cuts = df.groupBy(*keys).agg(F.percentile_approx(order[0], probs, 10000).alias("_cuts"))
         df = join_null_safe(df, cuts, keys).withColumn(
             "_blk", F.size(F.filter("_cuts", lambda c: c < F.col(order[0])))
         ).drop("_cuts")
     else:
-        df = df.withColumn("_blk", block)
+        # one group: its cut list (at most ``buckets`` values) travels as a literal
+        probs = [i / buckets for i in range(1, buckets)]
+        got = df.select(F.percentile_approx(order[0], probs, 10000)).first()[0] or []
+        cut_lit = F.array(*[F.lit(c) for c in sorted(set(got))])
+        df = df.withColumn("_blk", F.size(F.filter(cut_lit, lambda c: c < F.col(order[0]))))
     sizes = df.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_bn"))
     sizes = sizes.withColumn(
         "_off",
@@ -63,10 +66,9 @@ def ordinals(
         ),
     ).drop("_bn")
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
-    out = join_null_safe(df, sizes, [*keys, "_blk"]).withColumn(
+    return join_null_safe(df, sizes, [*keys, "_blk"]).withColumn(
         name, (F.col("_off") + F.row_number().over(w) - 1).cast("long")
     ).drop("_off", "_blk")
-    return out.drop("_all") if "_all" in out.columns else out
 
 
 def exact_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:

@@ -16,22 +16,12 @@ from pyspark.sql.window import Window
 
 from tablesmith.operators.relational import join_null_safe
 
-_G = "_grp"
-
-
 def _keys(by: Sequence[str] | str | None) -> list[str]:
     if by is None:
         return []
     return [by] if isinstance(by, str) else list(by)
 
 
-def _with_group_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
-    """Add a constant key when there are no group columns, so every step stays keyed."""
-    if keys:
-        return df, keys
-    return df.withColumn(_G, F.lit(0)), [_G]
-
-
 def value_ranks(
     df: DataFrame, value: str, by: Sequence[str] | str | None = None, buckets: int = 64
 ) -> DataFrame:
@@ -43,18 +33,27 @@ def value_ranks(
     The (group, value, count) table feeds both the cut points and the numbering through
     identical subplans, so Spark reuses one shuffle of it rather than recomputing the input.
     """
-    keys0 = _keys(by)
-    base = df.select(*keys0, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    keys = _keys(by)
+    base = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if dict(base.dtypes)["_v"] in ("double", "float"):
         base = base.where(~F.isnan("_v"))
-    base, keys = _with_group_key(base, keys0)
     counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*keys).agg(
-        F.percentile_approx("_v", probs, 10000).alias("_cuts"), F.sum("_c").alias("_n"))
-    binned = join_null_safe(counts, cuts, keys).withColumn(
-        "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
-    ).drop("_cuts")
+    if keys:
+        cuts = counts.groupBy(*keys).agg(
+            F.percentile_approx("_v", probs, 10000).alias("_cuts"), F.sum("_c").alias("_n"))
+        binned = join_null_safe(counts, cuts, keys).withColumn(
+            "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
+        ).drop("_cuts")
+    else:
+        # one group: its cut list (at most ``buckets`` values) and size travel as literals
+        row = counts.agg(F.percentile_approx("_v", probs, 10000).alias("cuts"),
+                         F.sum("_c").alias("n")).first()
+        cut_lit = F.array(*[F.lit(c) for c in sorted(set(row["cuts"] or []))])
+        binned = counts.withColumns({
+            "_n": F.lit(row["n"] or 0).cast("long"),
+            "_b": F.size(F.filter(cut_lit, lambda c: c < F.col("_v"))),
+        })
     totals = binned.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     totals = totals.select(
         *keys, "_b",
@@ -80,7 +79,7 @@ def value_ranks(
         (F.col("_off") + F.col("_cum")).alias("_hi"),
         "_n",
     )
-    return out if keys0 else out.drop(_G)
+    return out
 
 
 def exact_quantiles(

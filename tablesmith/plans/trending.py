@@ -140,15 +140,13 @@ def days_to_trend_summary(spark: SparkSession, root: str) -> DataFrame:
         F.stddev_samp("days").alias("std"),
         F.min("days").alias("min"),
         F.max("days").alias("max"),
-        F.lit(0).alias("_k"),
     )
-    quant = exact_quantiles(
-        rows.withColumn("_k", F.lit(0)), "days", [0.25, 0.5, 0.75], "_k", ["p25", "p50", "p75"]
-    ).drop("n")
-    return basic.join(quant, "_k", "left").select(
+    q = exact_quantiles(rows, "days", [0.25, 0.5, 0.75], None, ["p25", "p50", "p75"])
+    qs = q.select(F.struct("p25", "p50", "p75")).scalar()
+    return basic.select(
         "n", "n_unparsed", "mean", F.when(F.col("n") > 1, F.col("std")).alias("std"),
-        F.col("min").cast("int").alias("min"), "p25", "p50", "p75",
-        F.col("max").cast("int").alias("max"),
+        F.col("min").cast("int").alias("min"), qs["p25"].alias("p25"), qs["p50"].alias("p50"),
+        qs["p75"].alias("p75"), F.col("max").cast("int").alias("max"),
     )
 
 
