@@ -95,13 +95,19 @@ def _block_search(k: int, d: int, use_exclude: bool, batch: int = 256):
 
 def _search_blocks(qb: DataFrame, tb: DataFrame, k: int, d: int, query_chunk: int,
                    use_exclude: bool) -> DataFrame:
-    """Cogroup queries assigned to a block (column ``b``) with that block's training points."""
-    per_block = qb.groupBy("b").agg(F.count(F.lit(1)).alias("_nq")).select(
-        "b", F.ceil(F.col("_nq") / query_chunk).cast("int").alias("_nc"))
-    q = qb.join(per_block, "b").withColumn(
-        "c", F.pmod(F.xxhash64("q"), F.col("_nc")).cast("int")).drop("_nc")
-    t = tb.join(per_block, "b").withColumn(
-        "c", F.explode(F.sequence(F.lit(0), F.col("_nc") - 1))).drop("_nc")
+    """Cogroup queries assigned to a block (column ``b``) with that block's training points.
+
+    Queries per block are counted first (one number per block, at most ``max_blocks``); a block
+    with many queries is searched in chunks of about ``query_chunk``, its points copied to each.
+    """
+    per_block = {r["b"]: r["n"] for r in qb.groupBy("b").agg(F.count(F.lit(1)).alias("n")).collect()}
+    chunks = {b: max(1, math.ceil(n / query_chunk)) for b, n in per_block.items()}
+    if not chunks:
+        return qb.sparkSession.createDataFrame([], _OUT)
+    nc = F.create_map(*[x for b, c in sorted(chunks.items()) for x in (F.lit(b), F.lit(c))])
+    q = qb.withColumn("c", F.pmod(F.xxhash64("q"), nc[F.col("b")]).cast("int"))
+    t = tb.where(F.col("b").isin(list(chunks))).withColumn(
+        "c", F.explode(F.sequence(F.lit(0), nc[F.col("b")] - 1)))
     return q.groupBy("b", "c").cogroup(t.groupBy("b", "c")).applyInPandas(
         _block_search(k, d, use_exclude), _OUT)
 
