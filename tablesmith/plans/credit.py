@@ -171,15 +171,17 @@ def _search(spark: SparkSession, root: str, candidates, job: str, out: str | Non
     frame = knn_search_frame(spark, root)
     scores = knn_candidate_scores(frame).cache()
     keep = spark.createDataFrame(candidates, "k int, weights string")
-    table = _ranked(scores.join(keep, ["k", "weights"]))
-    best = {(r["n_neighbors"], r["weights"]): r["mean_f1"] for r in table.collect()}
+    rows = _ranked(scores.join(keep, ["k", "weights"])).collect()
+    best = {(r["n_neighbors"], r["weights"]): r["mean_f1"] for r in rows}
     top = max(best.values())
     k, w = next(c for c in candidates if best[c] == top)
     out = out or run_dir(spark, job)
     spark.createDataFrame([(k, w, top, refit_test_f1(frame, k, w))],
                           "n_neighbors int, weights string, mean_f1 double, test_f1 double"
                           ).write.json(f"{out}/best_candidate")
-    return table
+    scores.unpersist()
+    frame.unpersist()
+    return spark.createDataFrame(rows, "n_neighbors int, weights string, mean_f1 double, rank int")
 
 
 def credit_knn_grid_search(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -103,6 +103,7 @@ def house_price_ols_full(spark: SparkSession, root: str) -> DataFrame:
     terms = [("intercept", float(model.intercept))] + [
         (f, float(c)) for f, c in zip(FEATURES, model.coefficients.toArray())
     ]
+    df.unpersist()
     if any(math.isnan(v) for _, v in terms):
         raise ValueError("singular design: coefficients are not identified")
     return spark.createDataFrame(
@@ -183,6 +184,7 @@ def housing_kmeans_elbow(spark: SparkSession, root: str, k_max: int = 9, seed: i
             _, centers = _kmeans(df, k, seed, 100)
         _, d2 = _nearest(centers)
         rows.append((k, df.select(F.avg(F.sqrt(d2))).first()[0]))
+    df.unpersist()
     return spark.createDataFrame(rows, "k int, mean_distance double")
 
 

@@ -280,6 +280,8 @@ def tree_grid_search(spark: SparkSession, root: str, folds: int = 5, seed: int =
     full = preparation().fit(p.where(F.col("split") == "train"))
     model = _tree(best[0], best[1], best[2]).fit(full.transform(p.where(F.col("split") == "train")))
     test_acc = _accuracy(model.transform(full.transform(p.where(F.col("split") == "test"))))
+    train.unpersist()
+    p.unpersist()
     return table, {"criterion": best[0], "max_depth": best[1], "min_samples_leaf": best[2],
                    "test_accuracy": test_acc}
 
