@@ -122,3 +122,15 @@ def test_quantity_matrix_is_wide_and_zero_filled(spark, tiny):
     assert wide.columns[0] == "invoice_no"
     rows = wide.collect()
     assert rows and all(v is not None for r in rows for v in r)
+
+
+def test_quantity_matrix_matches_brute_force(spark, sf):
+    wide = inv.basket_quantity_matrix(spark, sf).toPandas().set_index("invoice_no")
+    want = duck(sf, """
+        SELECT invoice_no, regexp_replace(description, '^\\s+|\\s+$', '', 'g') AS item, SUM(quantity) AS q
+        FROM invoice_lines WHERE country = 'France' AND description IS NOT NULL
+          AND NOT contains(invoice_no, 'C') GROUP BY ALL""")
+    assert set(wide.index) == set(want.invoice_no)
+    assert wide.to_numpy().sum() == want.q.sum()
+    for row in want.sample(n=min(200, len(want)), random_state=0).itertuples():
+        assert wide.loc[row.invoice_no, row.item] == row.q

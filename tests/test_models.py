@@ -109,3 +109,24 @@ def test_custom_stages_round_trip(spark, tmp_path):
     assert a == b
     assert all(r.port == "a" or r.id == 3 for r in a)
     assert sorted(r.id for r in a) == [1, 2, 4]
+
+
+def test_svm_accuracies_beat_majority(spark, sf):
+    rows = {r.kernel: r for r in sv.survival_svm(spark, sf).collect()}
+    df = sv.svm_frame(spark, sf)
+    test = df.where("split = 'test'").groupBy("survived").count().collect()
+    majority = max(r["count"] for r in test) / sum(r["count"] for r in test)
+    assert set(rows) == {"linear", "rbf"}
+    for r in rows.values():
+        assert r.n_test == sum(x["count"] for x in test)
+        assert r.accuracy > majority and 0 <= r.f1_pos <= 1
+
+
+def test_tree_search_table_and_refit(spark, tiny):
+    table, best = sv.tree_grid_search(spark, tiny)
+    rows = table.collect()
+    assert len(rows) == 72 and len({(r.criterion, r.max_depth, r.min_samples_leaf) for r in rows}) == 72
+    assert all(0 <= r.mean_accuracy <= 1 for r in rows)
+    top = max(r.mean_accuracy for r in rows)
+    assert all((r.rank == 1) == (r.mean_accuracy == top) for r in rows)
+    assert 0 <= best["test_accuracy"] <= 1
