@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from tablesmith.operators.metrics import binary_rule_report, classification_report, weighted_f1
 from tablesmith.operators.neighbors import knn, vote, vote_all
 from tablesmith.operators.scaling import fit_column_stats, minmax, standardize, unstandardize
+from tablesmith.operators.sizing import for_iterations
 from tablesmith.operators.splits import stratified_folds, stratified_split
 from tablesmith.operators.stats import describe_columns, exact_quantiles
 from tablesmith.session import run_dir
@@ -233,8 +234,8 @@ def fit_mlp_early_stopping(train: DataFrame, layers, max_iter: int = 500, seed:
 
     Gradient descent, not L-BFGS: heavy-tailed inputs make L-BFGS line searches diverge."""
     parts = stratified_split(train, "label", "_rid", validation_share, seed, "_part").cache()
-    fit_rows = parts.where(F.col("_part") == "train").select("features", "label").cache()
-    val_rows = parts.where(F.col("_part") == "test").select("features", "label").cache()
+    fit_rows = for_iterations(parts.where(F.col("_part") == "train").select("features", "label"))
+    val_rows = for_iterations(parts.where(F.col("_part") == "test").select("features", "label"))
     weights, best, best_acc, stale, used = None, None, -1.0, 0, 0
     while used < max_iter and stale < patience:
         step = min(round_iter, max_iter - used)

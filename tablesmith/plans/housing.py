@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators import charts, outliers
 from tablesmith.operators.scaling import fit_column_stats, standardize
+from tablesmith.operators.sizing import for_iterations
 from tablesmith.operators.splits import random_split
 from tablesmith.operators.stats import central_moments, corr_pairs, skew_kurt
 from tablesmith.sources import read_table
@@ -145,7 +146,7 @@ def _sq_dist_to(center, cols) -> F.Column:
 
 
 def _kmeans(df: DataFrame, k: int, seed: int, max_iter: int):
-    vec = VectorAssembler(inputCols=FEATURES, outputCol="_x").transform(df)
+    vec = for_iterations(VectorAssembler(inputCols=FEATURES, outputCol="_x").transform(df).select("_x"))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_x",
                 predictionCol="cluster", initMode="k-means||")
     model = km.fit(vec)

@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 
 from tablesmith.operators.metrics import class_scores, classification_report
 from tablesmith.operators.neighbors import knn, vote
+from tablesmith.operators.sizing import for_iterations
 from tablesmith.operators.splits import stratified_folds, stratified_split
 from tablesmith.operators.transformers import MedianImputer, ModeImputer, Standardizer
 from tablesmith.plans.passengers import age_by_class, passengers
@@ -69,7 +70,7 @@ def fit_logistic(train: DataFrame, features, c: float = 1.0):
     n = train.count()
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-10)
-    return lr.fit(_assemble(train, features))
+    return lr.fit(for_iterations(_assemble(train, features).select("features", LABEL), n))
 
 
 def survival_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +108,7 @@ def fit_linear_svm(train: DataFrame, features, c: float = 1.0, col: str = "featu
     n = train.count()
     svc = LinearSVC(featuresCol=col, labelCol=LABEL, regParam=1.0 / (c * n), maxIter=max_iter,
                     tol=1e-6, standardization=False)
-    return svc.fit(_assemble(train, features, col))
+    return svc.fit(for_iterations(_assemble(train, features, col).select(col, LABEL), n))
 
 
 def rff_vector(features, gamma: float, n_components: int = 100, seed: int = 0, out: str = "features"):
@@ -136,8 +137,8 @@ def survival_svm(spark: SparkSession, root: str, c: float = 1.0, max_iter: int =
     out.append(class_scores(lin.transform(_assemble(test, SVM_FEATURES)), LABEL, "prediction")
                .select(F.lit("linear").alias("kernel"), "*"))
     rff = rff_vector(SVM_FEATURES, 1.0 / len(SVM_FEATURES))
-    rtrain = train.select(LABEL, rff).cache()
-    n = rtrain.count()
+    n = train.count()
+    rtrain = for_iterations(train.select(LABEL, rff), n)
     rbf = LinearSVC(featuresCol="features", labelCol=LABEL, regParam=1.0 / (c * n), maxIter=max_iter,
                     tol=1e-6, standardization=False).fit(rtrain)
     rtest = test.select(LABEL, rff)
@@ -180,7 +181,7 @@ def fit_entropy_tree(df: DataFrame, leaf_col: str = "") -> DecisionTreeClassific
                                   minInstancesPerNode=10, maxDepth=30, maxBins=256, seed=0)
     if leaf_col:
         tree = tree.setLeafCol(leaf_col)
-    return tree.fit(_assemble(df, TREE_FEATURES))
+    return tree.fit(for_iterations(_assemble(df, TREE_FEATURES)))
 
 
 def survival_model_save_load(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -260,8 +261,8 @@ def tree_grid_search(spark: SparkSession, root: str, folds: int = 5, seed: int =
         for f in range(folds):
             fit_rows = train.where(F.col("fold") != f)
             prep = preparation().fit(fit_rows)
-            tr = prep.transform(fit_rows).select("features", LABEL).cache()
-            va = prep.transform(train.where(F.col("fold") == f)).select("features", LABEL).cache()
+            tr = for_iterations(prep.transform(fit_rows).select("features", LABEL))
+            va = for_iterations(prep.transform(train.where(F.col("fold") == f)).select("features", LABEL))
 
             def run(g, tr=tr, va=va):
                 return g, _accuracy(_tree(*g).fit(tr).transform(va))
@@ -302,7 +303,7 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     df, features = logistic_frame(spark, root)
     df = df.cache()
     train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
-    xtrain, xtest = _assemble(train, features), _assemble(test, features)
+    xtrain, xtest = for_iterations(_assemble(train, features)), _assemble(test, features)
     results = []
 
     def add(name: str, scored: DataFrame, pred: str = "prediction"):
