@@ -121,7 +121,7 @@ def knn(
     train_id: str,
     label: str,
     exclude: str | None = None,
-    block_size: int = 4096,
+    block_size: int = 16384,
     max_blocks: int = 4096,
     query_chunk: int = 2000,
 ) -> DataFrame:
