@@ -141,3 +141,22 @@ def test_support_of_exactly_seven_in_a_hundred(spark):
         bk.frequent_itemsets(df, 0.07), 100).collect()}
     assert rules[(("x",), ("y",))].confidence == 1.0
     assert rules[(("x",), ("y",))].conviction is None
+
+
+def test_knn_many_blocks_matches_brute_force(spark):
+    from tablesmith.operators.neighbors import knn
+
+    rng = np.random.default_rng(7)
+    n = 600
+    x = rng.normal(size=(n, 3)).round(1)  # rounding makes distance ties
+    x[:30] = x[30:60]  # repeated points: zero distances
+    y = (x[:, 0] > 0).astype(int)
+    df = spark.createDataFrame([(i, *map(float, x[i]), int(y[i])) for i in range(n)],
+                               "id long, a double, b double, c double, y int")
+    got = knn(df, df, ["a", "b", "c"], 4, "id", "id", "y", exclude="id", block_size=50,
+              query_chunk=37).toPandas()
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    for i in range(n):
+        want = list(np.lexsort((np.arange(n), d[i]))[:4])
+        assert list(got[got.id == i].sort_values("rank").neighbor_id) == want
