@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.functions import all_digits, collapse_ws, percent_to_double
+from tablesmith.functions import collapse_ws, percent_to_double
 from tablesmith.operators import profile as pf
 from tablesmith.operators.splits import stratified_split
 from tablesmith.operators.stats import exact_quantiles, mode_of

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tablesmith.plans import credit as cr
 from tablesmith.plans import housing as hs

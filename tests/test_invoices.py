@@ -1,7 +1,6 @@
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablesmith.plans import invoices as inv
 from tests.oracle import assert_same, duck

@@ -4,7 +4,6 @@ leaf sizes, margins) and a save/load round trip of the custom stages."""
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import functions as F
 
 from tablesmith.operators.transformers import (
     IQROutlierRemover, LogTransformer, MedianImputer, ModeImputer, Standardizer, ZeroToNull,
