@@ -36,6 +36,21 @@ LATE_COUNTS = [
 #: Reporting codes in the late-payment counts that mean "unknown", not a count.
 SENTINELS = [96, 98]
 
+#: The jobs of this module, by name.
+JOBS = (
+    "credit_describe",
+    "credit_sentinel_cleanup",
+    "credit_median_impute",
+    "credit_standard_scale",
+    "credit_rule_evaluation",
+    "credit_knn_loo_proba",
+    "credit_knn_grid_search",
+    "credit_knn_random_search",
+    "credit_decision_grid",
+    "credit_mlp",
+)
+
+
 
 def applicants(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "credit_applicants")

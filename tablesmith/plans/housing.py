@@ -26,6 +26,22 @@ NUMERIC = [
 #: The five area features that explain price.
 FEATURES = NUMERIC[:-1]
 
+#: The jobs of this module, by name.
+JOBS = (
+    "housing_corr_matrix",
+    "moment_profile",
+    "housing_zscore_filter",
+    "housing_zscore_cells",
+    "housing_iqr_filter",
+    "housing_long_form",
+    "housing_pair_density",
+    "house_price_ols_full",
+    "house_price_holdout",
+    "housing_kmeans",
+    "housing_kmeans_elbow",
+)
+
+
 
 def listings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "housing_listings")

@@ -19,6 +19,29 @@ from tablesmith.operators.windows import running_stats
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
 
+#: The jobs of this module, by name.
+JOBS = (
+    "late_arrival_report",
+    "customer_running_spend",
+    "approx_price_quantiles",
+    "approx_customers_by_country",
+    "customer_sample",
+    "daily_sales_rollup",
+    "country_month_pivot",
+    "top_items_by_quantity",
+    "invoice_duplicate_report",
+    "sql_country_revenue",
+    "item_description_variants",
+    "customer_key_lookup",
+    "basket_item_lists",
+    "basket_quantity_matrix",
+    "frequent_itemsets_all",
+    "association_rules_all",
+    "basket_rules_by_country",
+    "strong_rule_item_quantities",
+)
+
+
 
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "invoice_lines")

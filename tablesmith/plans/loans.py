@@ -18,6 +18,27 @@ from tablesmith.operators.stats import exact_quantiles, mode_of
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
 
+#: The jobs of this module, by name.
+JOBS = (
+    "loan_status_shares",
+    "loan_null_profile",
+    "categorical_profile",
+    "loan_low_cardinality_report",
+    "flat_column_report",
+    "loan_column_preview",
+    "fico_histogram",
+    "int_rate_by_grade",
+    "employer_title_counts",
+    "loan_fill_defaults",
+    "loans_impute",
+    "loans_stratified_split",
+    "loan_validation_quarantine",
+    "loans_filter_stage",
+    "loans_model_ready",
+    "loan_default_rate_by_grade",
+)
+
+
 
 def loans_raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "loans")

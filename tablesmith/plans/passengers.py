@@ -14,6 +14,23 @@ from tablesmith.operators.splits import stratified_folds
 from tablesmith.operators.stats import central_moments, skew_kurt
 from tablesmith.sources import read_table
 
+#: The jobs of this module, by name.
+JOBS = (
+    "age_fill_by_class",
+    "passenger_box_stats",
+    "age_density",
+    "survival_counts",
+    "passenger_title_counts",
+    "passenger_null_map",
+    "stratified_fold_assignment",
+    "fare_log_deskew",
+    "fare_vs_class_mean",
+    "passenger_row_slice",
+    "ticket_text_features",
+    "survival_by_family_size",
+)
+
+
 
 def passengers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "passengers")

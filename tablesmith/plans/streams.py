@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesmith.session import run_dir
 from tablesmith.streaming import jobs
 
+#: The jobs of this module, by name.
+JOBS = (
+    "invoice_stream_ingest",
+    "invoice_stream_daily_sales",
+    "trending_stream_counts",
+)
+
+
 
 def invoice_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validated, deduplicated invoice lines appended by the streaming ingest."""

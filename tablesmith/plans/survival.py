@@ -35,6 +35,18 @@ from tablesmith.session import run_dir
 
 LABEL = "survived"
 
+#: The jobs of this module, by name.
+JOBS = (
+    "survival_logistic",
+    "survival_svm",
+    "survival_margin_rows",
+    "survival_model_save_load",
+    "tree_leaf_summary",
+    "survival_tree_search",
+    "model_comparison",
+)
+
+
 
 def _assemble(df: DataFrame, features, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)

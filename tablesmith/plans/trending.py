@@ -19,6 +19,26 @@ from tablesmith.session import run_dir
 from tablesmith.sources import read_table, schema_of
 from tablesmith.sources.files import NULL_MARKER, write_csv
 
+#: The jobs of this module, by name.
+JOBS = (
+    "video_category_views",
+    "category_lookup_flat",
+    "category_join_audit",
+    "music_daily_trend",
+    "tag_frequency",
+    "days_to_trend_summary",
+    "views_level_counts",
+    "popular_trending_rows",
+    "title_keyword_rows",
+    "top_trending_titles",
+    "max_views_rows",
+    "channel_group_stats",
+    "video_daily_changes",
+    "approx_videos_per_channel",
+    "trending_export_by_country",
+)
+
+
 
 def trending(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trending_videos")
