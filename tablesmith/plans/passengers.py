@@ -95,41 +95,33 @@ def stratified_fold_assignment(spark: SparkSession, root: str, k: int = 5, seed:
         "passenger_id", "survived", "fold")
 
 
-def _moments_row(df: DataFrame, column: str, prefix: str) -> DataFrame:
+def _shape(df: DataFrame, column: str):
+    """One scalar struct (n, skew, kurt) of a column's population shape; moments are null when
+    n < 2 or the variance is 0, and the struct is null when the column has no value."""
     m = central_moments(df, [column])
     g1, g2 = skew_kurt(F.col("m2"), F.col("m3"), F.col("m4"))
     ok = F.col("n") >= 2
-    return m.select(
-        F.col("n").alias(f"n_{prefix}"),
-        F.when(ok, g1).alias(f"skew_{prefix}"),
-        F.when(ok, g2).alias(f"kurt_{prefix}"),
-    )
+    return m.select(F.struct(
+        F.col("n").alias("n"), F.when(ok, g1).alias("skew"), F.when(ok, g2).alias("kurt"),
+    )).scalar()
 
 
 def fare_log_deskew(spark: SparkSession, root: str) -> DataFrame:
     """Population skewness and excess kurtosis of fare, then of log fare after treating zero fares
     as missing and dropping every incomplete row."""
     p = passengers(spark, root)
-    before = _moments_row(p, "fare", "before")
-    after_rows = (
+    before = _shape(p, "fare")
+    kept = (
         p.withColumn("fare", F.when(F.col("fare") != 0, F.col("fare")))
         .dropna()
         .withColumn("log_fare", F.log("fare"))
     )
-    after = _moments_row(after_rows, "log_fare", "after")
-    empty_before = spark.createDataFrame([(0,)], "n_before bigint")
-    empty_after = spark.createDataFrame([(0,)], "n_after bigint")
-    b = empty_before.join(before, "n_before", "full").agg(
-        F.max("n_before").alias("n_before"), F.max("skew_before").alias("skew_before"),
-        F.max("kurt_before").alias("kurt_before"))
-    a = empty_after.join(after, "n_after", "full").agg(
-        F.max("n_after").alias("n_after"), F.max("skew_after").alias("skew_after"),
-        F.max("kurt_after").alias("kurt_after"))
-    sa = a.select(F.struct("*")).scalar()
-    return b.select(
-        F.col("n_before").cast("long").alias("n_before"), "skew_before", "kurt_before",
-        sa["n_after"].cast("long").alias("n_after"), sa["skew_after"].alias("skew_after"),
-        sa["kurt_after"].alias("kurt_after"),
+    after = _shape(kept, "log_fare")
+    return spark.range(1).select(
+        F.coalesce(before["n"], F.lit(0)).cast("long").alias("n_before"),
+        before["skew"].alias("skew_before"), before["kurt"].alias("kurt_before"),
+        F.coalesce(after["n"], F.lit(0)).cast("long").alias("n_after"),
+        after["skew"].alias("skew_after"), after["kurt"].alias("kurt_after"),
     )
 
 
