@@ -2,8 +2,8 @@
 row ordinals, positional slices and top-k.
 
 Ordinals follow the same plan as exact quantiles: rows are cut into ranges (fixed ranges of a
-uniform hash, or approximate quantile cuts of an order column), range sizes are prefix-summed on
-a small table, and rows are numbered inside each range.
+uniform hash, or range partitions of the order columns with sampled boundaries), range sizes are
+prefix-summed on a small table, and rows are numbered inside each range.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablesmith.operators.relational import join_null_safe
+from tablesmith.operators.stats import _range_pieces
 
 
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
@@ -34,28 +35,20 @@ def ordinals(
     by: Sequence[str] = (),
     block: Column | None = None,
     name: str = "ordinal",
-    buckets: int = 64,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Number rows 0.. in ``order`` within each ``by`` group (order should be unique).
 
-    ``block`` is an order-preserving coarse key; by default approximate quantile cuts of the
-    first order column are used. No task ever holds more than one block of a group.
+    ``block`` is an order-preserving coarse key (such as fixed ranges of a uniform hash); without
+    it, rows are range-partitioned on (group, order) with sampled boundaries into ``pieces``
+    ranges (default: the session's shuffle partitions). Piece sizes are prefix-summed on a small
+    table and rows are numbered inside each piece, so no task holds a whole group.
     """
     order, keys = list(order), list(by)
     if block is not None:
         df = df.withColumn("_blk", block)
-    elif keys:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = df.groupBy(*keys).agg(F.percentile_approx(order[0], probs, 10000).alias("_cuts"))
-        df = join_null_safe(df, cuts, keys).withColumn(
-            "_blk", F.size(F.filter("_cuts", lambda c: c < F.col(order[0])))
-        ).drop("_cuts")
     else:
-        # one group: its cut list (at most ``buckets`` values) travels as a literal
-        probs = [i / buckets for i in range(1, buckets)]
-        got = df.select(F.percentile_approx(order[0], probs, 10000)).first()[0] or []
-        cut_lit = F.array(*[F.lit(c) for c in sorted(set(got))])
-        df = df.withColumn("_blk", F.size(F.filter(cut_lit, lambda c: c < F.col(order[0]))))
+        df = _range_pieces(df, keys, order, pieces).withColumnRenamed("_pid", "_blk")
     sizes = df.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_bn"))
     sizes = sizes.withColumn(
         "_off",

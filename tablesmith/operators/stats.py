@@ -1,15 +1,17 @@
 """Descriptive statistics as distributed aggregates.
 
 Exact quantiles never gather a group's values into one task: values are counted per
-``(group, value)`` (combined map-side), each group's distinct values are cut into ranges at
-approximate quantiles, the range totals are prefix-summed, and values are numbered inside each
-range. A group holding a third of all rows is therefore spread over ``buckets`` tasks.
+``(group, value)`` (combined map-side), the counts are range-partitioned on (group, value) with
+sampled boundaries, piece totals are prefix-summed per group, and values are numbered inside each
+piece. A group holding a third of all rows is therefore spread over many tasks, and the number
+of pieces grows with the cluster's shuffle partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,56 +24,62 @@ def _keys(by: Sequence[str] | str | None) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
+def _range_pieces(df: DataFrame, keys: list[str], order: list[str], pieces: int | None) -> DataFrame:
+    """Range-partition rows by (keys, order) and tag each with its partition id ``_pid``.
+
+    Spark samples the range boundaries, so a group holding a large share of the rows spreads
+    over many partitions; consecutive partitions hold consecutive ranges of each group. The
+    result is persisted: its piece sizes and its rows are read by two branches, which must see
+    one partitioning (a second evaluation would sample its own boundaries). Lost blocks are
+    recomputed from the same shuffle output.
+    """
+    n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(max(1, n), *[F.col(c) for c in keys], *[F.col(c) for c in order]) \
+        .withColumn("_pid", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _piece_offsets(tagged: DataFrame, keys: list[str], weight: str | None) -> DataFrame:
+    """Rows (or summed ``weight``) before each (group, partition) piece, and the group total."""
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    sizes = tagged.groupBy(*keys, "_pid").agg(size.alias("_ps"))
+    wk = Window.partitionBy(*keys)
+    return sizes.select(
+        *keys, "_pid",
+        F.coalesce(F.sum("_ps").over(wk.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+        F.sum("_ps").over(wk).alias("_n"),
+    )
+
+
 def value_ranks(
-    df: DataFrame, value: str, by: Sequence[str] | str | None = None, buckets: int = 64
+    df: DataFrame, value: str, by: Sequence[str] | str | None = None, pieces: int | None = None
 ) -> DataFrame:
     """Distinct values per group with their rank interval.
 
     Returns ``by..., _v, _c, _lo, _hi, _n``: each distinct non-null value ``_v`` holds sorted
     positions ``_lo <= pos < _hi`` of its group's ``_n`` values (``_c = _hi - _lo``).
 
-    The (group, value, count) table feeds both the cut points and the numbering through
-    identical subplans, so Spark reuses one shuffle of it rather than recomputing the input.
+    Values are counted per (group, value) first (combined map-side); the counts are
+    range-partitioned into ``pieces`` ranges (default: the session's shuffle partitions), the
+    piece totals are prefix-summed per group, and values are numbered inside each piece. No task
+    ever holds more than one piece, however large a group is.
     """
     keys = _keys(by)
     base = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if dict(base.dtypes)["_v"] in ("double", "float"):
         base = base.where(~F.isnan("_v"))
     counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    probs = [i / buckets for i in range(1, buckets)]
-    if keys:
-        cuts = counts.groupBy(*keys).agg(
-            F.percentile_approx("_v", probs, 10000).alias("_cuts"), F.sum("_c").alias("_n"))
-        binned = join_null_safe(counts, cuts, keys).withColumn(
-            "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
-        ).drop("_cuts")
-    else:
-        # one group: its cut list (at most ``buckets`` values) and size travel as literals
-        row = counts.agg(F.percentile_approx("_v", probs, 10000).alias("cuts"),
-                         F.sum("_c").alias("n")).first()
-        cut_lit = F.array(*[F.lit(c) for c in sorted(set(row["cuts"] or []))])
-        binned = counts.withColumns({
-            "_n": F.lit(row["n"] or 0).cast("long"),
-            "_b": F.size(F.filter(cut_lit, lambda c: c < F.col("_v"))),
-        })
-    totals = binned.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    totals = totals.select(
-        *keys, "_b",
-        F.coalesce(
-            F.sum("_bc").over(Window.partitionBy(*keys).orderBy("_b")
-                              .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    ranked = join_null_safe(binned, totals, [*keys, "_b"]).withColumn(
+    tagged = _range_pieces(counts, keys, ["_v"], pieces)
+    offsets = _piece_offsets(tagged, keys, "_c")
+    ranked = join_null_safe(tagged, offsets, [*keys, "_pid"]).withColumn(
         "_cum",
         F.sum("_c").over(
-            Window.partitionBy(*keys, "_b")
+            Window.partitionBy(*keys, "_pid")
             .orderBy("_v")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-    out = ranked.select(
+    return ranked.select(
         *keys,
         "_v",
         "_c",
@@ -79,7 +87,6 @@ def value_ranks(
         (F.col("_off") + F.col("_cum")).alias("_hi"),
         "_n",
     )
-    return out
 
 
 def exact_quantiles(
@@ -88,7 +95,7 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] | str | None = None,
     names: Sequence[str] | None = None,
-    buckets: int = 64,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position ``q * (n - 1)`` per group.
 
@@ -97,7 +104,7 @@ def exact_quantiles(
     """
     keys = _keys(by)
     names = list(names) if names else [f"q{int(round(q * 100)):02d}" for q in probs]
-    ranks = value_ranks(df, value, keys, buckets)
+    ranks = value_ranks(df, value, keys, pieces)
     pos = {q: (F.col("_n") - 1) * F.lit(float(q)) for q in probs}
     hits = []
     aggs = []
@@ -263,7 +270,7 @@ def nearest_rank_quantiles(
     probs: Sequence[float],
     by: Sequence[str] | str | None = None,
     names: Sequence[str] | None = None,
-    buckets: int = 64,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Stored values at the 1-based rank nearest ``q * n`` per group (an order statistic, never
     interpolated). Counting is per distinct value, so columns with few distinct values (prices,
@@ -271,7 +278,7 @@ def nearest_rank_quantiles(
     """
     keys = _keys(by)
     names = list(names) if names else [f"q{int(round(q * 100)):02d}" for q in probs]
-    ranks = value_ranks(df, value, keys, buckets)
+    ranks = value_ranks(df, value, keys, pieces)
     idx = {
         q: F.least(F.greatest(F.floor(F.col("_n") * F.lit(float(q)) + 0.5), F.lit(1)), F.col("_n")) - 1
         for q in probs

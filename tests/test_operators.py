@@ -27,7 +27,7 @@ def skewed(spark):
 
 
 def test_exact_quantiles_match_pandas_with_hot_group(spark, skewed):
-    got = {r.grp: r for r in exact_quantiles(skewed, "x", [0.1, 0.5, 0.9], "grp", ["a", "b", "c"], buckets=16).collect()}
+    got = {r.grp: r for r in exact_quantiles(skewed, "x", [0.1, 0.5, 0.9], "grp", ["a", "b", "c"], pieces=16).collect()}
     pdf = skewed.toPandas()
     for g, part in pdf.groupby("grp", dropna=False):
         vals = part.x.dropna()
@@ -54,9 +54,9 @@ def test_mode_ties_go_to_smallest(spark):
 
 
 def test_ordinals_are_dense_and_ordered(spark, skewed):
-    got = ordinals(skewed, ["id"], buckets=7).select("id", "ordinal").toPandas().sort_values("id")
+    got = ordinals(skewed, ["id"], pieces=7).select("id", "ordinal").toPandas().sort_values("id")
     assert list(got.ordinal) == list(range(len(got)))
-    per = ordinals(skewed.where("grp IS NOT NULL"), ["id"], by=["grp"], buckets=5).toPandas()
+    per = ordinals(skewed.where("grp IS NOT NULL"), ["id"], by=["grp"], pieces=5).toPandas()
     for _, part in per.groupby("grp"):
         assert list(part.sort_values("id").ordinal) == list(range(len(part)))
 
