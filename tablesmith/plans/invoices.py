@@ -39,6 +39,7 @@ JOBS = (
     "association_rules_all",
     "basket_rules_by_country",
     "strong_rule_item_quantities",
+    "country_return_rates",
 )
 
 
@@ -346,6 +347,23 @@ def basket_quantity_matrix(
     return wide.toDF("invoice_no", *names)
 
 
+
+def country_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per country: invoices, credit (return) invoices, their share, and units returned
+    (negative quantities on credit invoices), from the lines as stored."""
+    lines = invoice_lines(spark, root).where(F.col("country").isNotNull())
+    credit = F.col("invoice_no").startswith("C")
+    per_invoice = lines.groupBy("country", "invoice_no").agg(
+        F.max(credit.cast("int")).alias("_credit"),
+        F.sum(F.when(credit & (F.col("quantity") < 0), -F.col("quantity")).otherwise(0)).alias("_ret"),
+    )
+    return per_invoice.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_invoices"),
+        F.sum("_credit").cast("long").alias("n_credit_invoices"),
+        F.avg("_credit").alias("credit_share"),
+        F.sum("_ret").cast("long").alias("units_returned"),
+    )
+
 # Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 LATE_ARRIVAL_REPORT_SQL = """
@@ -437,3 +455,12 @@ SELECT country, invoice_no,
        COALESCE(len(list_distinct(list(description) FILTER (WHERE q >= 1 AND description <> 'POSTAGE'))), 0)::INT AS n_items
 FROM q GROUP BY country, invoice_no
 """
+
+COUNTRY_RETURN_RATES_SQL = """
+WITH i AS (SELECT country, invoice_no, MAX(starts_with(invoice_no, 'C')::INT) AS c,
+                  SUM(CASE WHEN starts_with(invoice_no, 'C') AND quantity < 0 THEN -quantity ELSE 0 END) AS r
+           FROM invoice_lines WHERE country IS NOT NULL GROUP BY ALL)
+SELECT country, COUNT(*) AS n_invoices, SUM(c)::BIGINT AS n_credit_invoices, AVG(c) AS credit_share,
+       SUM(r)::BIGINT AS units_returned
+FROM i GROUP BY 1
+"""

@@ -36,6 +36,7 @@ JOBS = (
     "video_daily_changes",
     "approx_videos_per_channel",
     "trending_export_by_country",
+    "category_engagement",
 )
 
 
@@ -328,6 +329,26 @@ def trending_export_by_country(
     )
 
 
+
+def category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per category title: rows, and likes, dislikes and comments per thousand views over rows
+    with views (ratings-disabled rows count towards comments only)."""
+    rows = _with_category(spark, root, ["views", "likes", "dislikes", "comment_count",
+                                        "ratings_disabled"])
+    seen = F.col("views") > 0
+    rated = seen & ~F.col("ratings_disabled")
+
+    def per_k(num: str, cond):
+        total = F.sum(F.when(cond, F.col(num))).cast("double")
+        return F.try_divide(1000.0 * total, F.sum(F.when(cond, F.col("views"))))
+
+    return rows.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"),
+        per_k("likes", rated).alias("likes_per_1k_views"),
+        per_k("dislikes", rated).alias("dislikes_per_1k_views"),
+        per_k("comment_count", seen).alias("comments_per_1k_views"),
+    )
+
 # Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 _DISTINCT_TRENDING_SQL = "(SELECT DISTINCT * FROM trending_videos)"
@@ -441,3 +462,16 @@ SELECT video_id, country, trending_day, views, views - prev AS views_diff,
        CASE WHEN c3 >= 3 THEN s3 END::BIGINT AS views_roll3, cm AS views_cummax
 FROM w
 """
+
+CATEGORY_ENGAGEMENT_SQL = f"""
+SELECT c.title AS category, COUNT(*) AS n,
+       1000.0 * SUM(likes) FILTER (WHERE views > 0 AND NOT ratings_disabled)
+              / SUM(views) FILTER (WHERE views > 0 AND NOT ratings_disabled) AS likes_per_1k_views,
+       1000.0 * SUM(dislikes) FILTER (WHERE views > 0 AND NOT ratings_disabled)
+              / SUM(views) FILTER (WHERE views > 0 AND NOT ratings_disabled) AS dislikes_per_1k_views,
+       1000.0 * SUM(comment_count) FILTER (WHERE views > 0)
+              / SUM(views) FILTER (WHERE views > 0) AS comments_per_1k_views
+FROM {_DISTINCT_TRENDING_SQL} t JOIN {_CATEGORY_FLAT_SQL} c
+  ON t.country = c.country AND t.category_id = c.category_id
+GROUP BY c.title
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("item_description_variants", inv.ITEM_DESCRIPTION_VARIANTS_SQL),
     ("customer_key_lookup", inv.CUSTOMER_KEY_LOOKUP_SQL),
     ("basket_item_lists", inv.BASKET_ITEM_LISTS_SQL),
+    ("country_return_rates", inv.COUNTRY_RETURN_RATES_SQL),
 ]
 
 

@@ -10,12 +10,12 @@ LAZY_JOBS = [
     trending.music_daily_trend, trending.tag_frequency, trending.days_to_trend_summary,
     trending.views_level_counts, trending.popular_trending_rows, trending.title_keyword_rows,
     trending.top_trending_titles, trending.max_views_rows, trending.channel_group_stats,
-    trending.video_daily_changes, trending.approx_videos_per_channel,
+    trending.video_daily_changes, trending.approx_videos_per_channel, trending.category_engagement,
     invoices.late_arrival_report, invoices.customer_running_spend, invoices.approx_price_quantiles,
     invoices.approx_customers_by_country, invoices.customer_sample, invoices.daily_sales_rollup,
     invoices.country_month_pivot, invoices.top_items_by_quantity, invoices.invoice_duplicate_report,
     invoices.sql_country_revenue, invoices.item_description_variants, invoices.customer_key_lookup,
-    invoices.basket_item_lists,
+    invoices.basket_item_lists, invoices.country_return_rates,
     loans.loan_status_shares, loans.loan_null_profile, loans.categorical_profile,
     loans.loan_low_cardinality_report, loans.flat_column_report, loans.loan_column_preview,
     loans.fico_histogram, loans.int_rate_by_grade, loans.employer_title_counts,

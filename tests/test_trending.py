@@ -17,6 +17,7 @@ CASES = [
     ("max_views_rows", tr.MAX_VIEWS_ROWS_SQL),
     ("channel_group_stats", tr.CHANNEL_GROUP_STATS_SQL),
     ("video_daily_changes", tr.VIDEO_DAILY_CHANGES_SQL),
+    ("category_engagement", tr.CATEGORY_ENGAGEMENT_SQL),
 ]
 
 
