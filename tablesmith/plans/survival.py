@@ -257,7 +257,7 @@ def _accuracy(scored: DataFrame) -> float:
 
 
 def tree_grid_search(spark: SparkSession, root: str, folds: int = 5, seed: int = 0,
-                     parallelism: int = 8) -> tuple[DataFrame, dict]:
+                     parallelism: int = 16) -> tuple[DataFrame, dict]:
     """Cross-validated grid search over the prepare-and-tree pipeline.
 
     Preparation is refitted inside each fold (once per fold, shared by all candidates); the
