@@ -135,3 +135,16 @@ def test_aggregates_and_cumulative(spark):
     assert [(r.g, r.n) for r in vc] == [("a", 3), ("b", 2)] and vc[0].share == 0.6
     info = frame.table_info(df).collect()
     assert info[0].n_rows == 5 and sum(r.n_columns for r in info) == 4
+
+
+@pytest.mark.parametrize("name", sorted(__import__("tablesmith.sources", fromlist=["SCHEMAS"]).SCHEMAS))
+def test_declared_schemas_match_tables(spark, sf, name):
+    from pyspark.sql import types as T
+
+    from tablesmith.sources import read_table, schema_of
+
+    stored = read_table(spark, sf, name).schema
+    declared = schema_of(name)
+    assert [(f.name, f.dataType.simpleString()) for f in stored.fields] == \
+        [(f.name, f.dataType.simpleString()) for f in declared.fields]
+    assert isinstance(declared, T.StructType)
