@@ -25,12 +25,21 @@ def python_text(col: Column | str, dtype: T.DataType) -> Column:
     )
     a = F.abs(c)
     sci = s.contains("E") & (a >= F.lit(1e-4)) & (a < F.lit(1e16))
+    # outside that range both write scientific notation: 1.0E16 -> 1e+16, 1.5E-5 -> 1.5e-05
+    pattern = r"^(-?[0-9]+)(\.[0-9]+)?E(-?)([0-9]+)$"
+    frac = F.regexp_extract(s, pattern, 2)
+    mantissa = F.concat(F.regexp_extract(s, pattern, 1), F.when(frac == ".0", F.lit("")).otherwise(frac))
+    sign = F.when(F.regexp_extract(s, pattern, 3) == "-", F.lit("-")).otherwise(F.lit("+"))
+    digits = F.regexp_extract(s, pattern, 4)
+    exponent = F.when(F.length(digits) >= 2, digits).otherwise(F.lpad(digits, 2, "0"))
+    python_sci = F.concat(mantissa, F.lit("e"), sign, exponent)
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(c), F.lit("nan"))
         .when(c == float("inf"), F.lit("inf"))
         .when(c == float("-inf"), F.lit("-inf"))
         .when(sci, plain)
+        .when(s.contains("E"), python_sci)
         .otherwise(s)
     )
 

@@ -74,10 +74,10 @@ def test_numbers(spark):
 
 
 def test_python_text_of_doubles(spark):
-    vals = [1.0, 12345678.5, 0.00012, 1e16, 0.1, -2.5e-05, 57100.0]
+    vals = [1.0, 12345678.5, 0.00012, 1e16, 0.1, -2.5e-05, 57100.0, 1.2345e20, -3e-07, 1e100, 0.0, -0.0]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     got = [r.t for r in df.select(python_text(F.col("v"), df.schema["v"].dataType).alias("t")).collect()]
-    assert got[:3] == [repr(v) for v in vals[:3]] and got[4] == "0.1" and got[6] == "57100.0"
+    assert got == [repr(v) for v in vals]
 
 
 def test_csv_round_trip_with_awkward_text(spark, tmp_path):
