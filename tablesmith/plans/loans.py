@@ -479,3 +479,14 @@ SELECT grade, COUNT(*) AS n_loans, COUNT(*) FILTER (WHERE loan_status = 'Charged
 FROM {_LOAN_ROWS_SQL} WHERE grade IS NOT NULL AND loan_status IN ('Fully Paid', 'Charged Off')
 GROUP BY 1
 """
+
+LOAN_NULL_PROFILE_SQL = """
+WITH t AS (SELECT column_name, column_type FROM (DESCRIBE loans)),
+l AS (SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM loans)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
+SELECT l.column_name,
+       CASE t.column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                          WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int' ELSE lower(t.column_type) END AS dtype,
+       COUNT(*) AS n_rows, COUNT(*) - COUNT(value) AS n_null, COUNT(DISTINCT value) AS n_distinct
+FROM l JOIN t USING (column_name) GROUP BY l.column_name, t.column_type
+"""

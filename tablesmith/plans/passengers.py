@@ -265,3 +265,11 @@ SURVIVAL_BY_FAMILY_SIZE_SQL = """
 SELECT sib_sp + parch + 1 AS family_size, COUNT(*) AS n, AVG(survived) AS survival_rate
 FROM passengers GROUP BY 1
 """
+
+AGE_DENSITY_SQL = """
+WITH a AS (SELECT age FROM passengers WHERE age IS NOT NULL),
+s AS (SELECT COUNT(*) AS n, STDDEV_SAMP(age) * POW(COUNT(*), -0.2) AS h, MIN(age) AS lo, MAX(age) AS hi FROM a),
+g AS (SELECT i::INT AS i, lo + i * (hi - lo) / 199 AS x FROM s, range(200) r(i))
+SELECT g.i, g.x, SUM(EXP(-0.5 * POW((g.x - a.age) / s.h, 2))) / (s.n * s.h * SQRT(2 * PI())) AS density
+FROM g, a, s GROUP BY g.i, g.x, s.n, s.h
+"""

@@ -479,3 +479,7 @@ FROM {_DISTINCT_TRENDING_SQL} t JOIN {_CATEGORY_FLAT_SQL} c
   ON t.country = c.country AND t.category_id = c.category_id
 GROUP BY c.title
 """
+
+TRENDING_EXPORT_BY_COUNTRY_SQL = f"""
+SELECT country, COUNT(*) AS n_rows, COUNT(*) AS n_read_back FROM {_DISTINCT_TRENDING_SQL} GROUP BY 1
+"""
