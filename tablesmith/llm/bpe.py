@@ -23,7 +23,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.words import column
 from tablesmith.sources import read_table
 
 SPLIT = (
@@ -156,8 +155,3 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = Non
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), pieces), 256).alias("decoded_sha256"))
-
-
-def with_tokens(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of each text; an existing column of that name is replaced."""
-    return docs.withColumn(ids_col, encode(column(text_col), share_vocabulary(docs.sparkSession, vocabulary)))
