@@ -12,13 +12,21 @@ def parse_yy_dd_mm(col: Column | str) -> Column:
     return F.to_date(F.try_to_timestamp(c, F.lit("yy.dd.MM")))
 
 
-def utc_date_of_iso(col: Column | str) -> Column:
-    """UTC calendar date of ISO 8601 text such as ``2023-11-11T04:18:09.000Z``; null if bad.
+def utc_date(instant: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(instant) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_instant(clock: Column) -> Column:
+    """The instant at which a UTC clock shows this ``timestamp_ntz``, whatever the session's zone."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), clock).cast("timestamp")
 
-    The session clock is UTC, so the instant's date is its UTC date.
-    """
+
+def utc_date_of_iso(col: Column | str) -> Column:
+    """UTC calendar date of ISO 8601 text such as ``2023-11-11T04:18:09.000Z``; null if bad."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_date(F.try_to_timestamp(c))
+    return utc_date(F.try_to_timestamp(c))
 
 
 def parse_two_digit_year(col: Column | str, fmt: str = "yy.dd.MM", pivot: int = 69) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -110,12 +111,22 @@ def fit_ols(df: DataFrame, features, label: str):
     return lr.fit(vec)
 
 
+def _identified(df: DataFrame, features) -> bool:
+    """Whether no feature is constant or a linear combination of others (one pass of covariances)."""
+    pairs = [F.covar_pop(a, b) for a in features for b in features]
+    cov = np.array(df.agg(*[p.alias(str(i)) for i, p in enumerate(pairs)]).first(), float).reshape(len(features), -1)
+    spread = np.sqrt(np.diag(cov))
+    return bool((spread > 0).all()) and np.linalg.matrix_rank(cov / np.outer(spread, spread), tol=1e-9) == len(features)
+
+
 def house_price_ols_full(spark: SparkSession, root: str) -> DataFrame:
     """Intercept and one coefficient per area feature, least squares over complete listings."""
     df = _complete(spark, root, [*FEATURES, "price"]).cache()
     n = df.count()
     if n <= len(FEATURES):
         raise ValueError("too few complete listings for a least-squares fit")
+    if not _identified(df, FEATURES):
+        raise ValueError("singular design: coefficients are not identified")
     model = fit_ols(df, FEATURES, "price")
     terms = [("intercept", float(model.intercept))] + [
         (f, float(c)) for f, c in zip(FEATURES, model.coefficients.toArray())

@@ -21,6 +21,7 @@ from tablesmith.sources import read_table
 
 #: The jobs of this module, by name.
 JOBS = (
+    "invoice_customer_rfm",
     "late_arrival_report",
     "customer_running_spend",
     "approx_price_quantiles",
@@ -102,12 +103,13 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
                                   ["p50", "p90", "p99"])
 
 
-def approx_customers_by_country(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Exact line count and HyperLogLog++ estimate of distinct customers per country."""
+def approx_customers_by_country(spark: SparkSession, root: str, precision: int = 14) -> DataFrame:
+    """Exact line count and HyperLogLog estimate of distinct customers per country."""
     lines = invoice_lines(spark, root).where(F.col("country").isNotNull())
+    customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(precision)))
     return lines.groupBy("country").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_approx"),
+        F.coalesce(customers, F.lit(0)).cast("double").alias("customers_approx"),
     )
 
 
@@ -319,32 +321,37 @@ def strong_rule_item_quantities(spark: SparkSession, root: str, country: str = "
     )
 
 
-def basket_quantity_matrix(
-    spark: SparkSession, root: str, country: str = "France", max_items: int = 10000,
-) -> DataFrame:
-    """Wide invoice-by-item quantity matrix of one country, zeros for absent items.
+def basket_quantity_matrix(spark: SparkSession, root: str, country: str | None = None) -> DataFrame:
+    """Invoice-by-item quantities as one sparse row per invoice, of one country or of all.
 
-    The item names become columns, so the number of distinct items is checked against
-    ``max_items`` before pivoting; basket mining itself never needs this wide form.
+    ``items`` and ``quantities`` hold the non-zero cells in item order; every other of the
+    ``n_items`` items of the table is zero. A column per item would neither fit a wide catalogue
+    nor keep apart names that differ in case only.
     """
-    lines = bk.clean_lines(invoice_lines(spark, root)).where(F.col("country") == country)
-    items = lines.select("description").distinct()
-    n_items = items.count()
-    if n_items > max_items:
-        raise ValueError(f"{n_items} distinct items exceed max_items={max_items}")
-    names = sorted(r[0] for r in items.collect())
-    code = {name: i for i, name in enumerate(names)}
-    coded = lines.withColumn(
-        "_item", F.create_map(*[x for n, i in code.items() for x in (F.lit(n), F.lit(i))])[
-            F.col("description")]
-    ) if names else lines.withColumn("_item", F.lit(None).cast("int"))
-    wide = coded.groupBy("invoice_no").pivot("_item", list(range(len(names)))).agg(
-        F.sum("quantity")
-    )
-    wide = wide.select(
-        "invoice_no", *[F.coalesce(F.col(str(i)), F.lit(0)).alias(str(i)) for i in range(len(names))]
-    )
-    return wide.toDF("invoice_no", *names)
+    lines = bk.clean_lines(invoice_lines(spark, root))
+    if country is not None:
+        lines = lines.where(F.col("country") == country)
+    cells = lines.groupBy("invoice_no", "description").agg(F.sum("quantity").alias("q"))
+    rows = cells.groupBy("invoice_no").agg(F.sort_array(F.collect_list(F.when(
+        F.col("q") != 0, F.struct("description", "q")))).alias("cells"))
+    n_items = lines.select("description").distinct().count()
+    return rows.select(
+        "invoice_no", F.lit(n_items).cast("long").alias("n_items"), F.col("cells.description").alias("items"), F.col("cells.q").alias("quantities"))
+
+
+def invoice_customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer, credit invoices netted.
+
+    Recency counts calendar days from the latest purchase to the latest invoice of the table; a
+    customer with credits only has none.
+    """
+    lines = invoice_lines(spark, root)
+    latest = lines.agg(F.to_date(F.max("invoice_date")).alias("d")).first()[0]
+    purchase = ~F.col("invoice_no").contains("C")
+    return lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.datediff(F.lit(latest), F.to_date(F.max(F.when(purchase, F.col("invoice_date"))))).alias("recency_days"),
+        F.count_distinct(F.when(purchase, F.col("invoice_no"))).alias("frequency"),
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("monetary"))
 
 
 
@@ -464,3 +471,12 @@ SELECT country, COUNT(*) AS n_invoices, SUM(c)::BIGINT AS n_credit_invoices, AVG
        SUM(r)::BIGINT AS units_returned
 FROM i GROUP BY 1
 """
+
+INVOICE_CUSTOMER_RFM_SQL = """
+SELECT customer_id,
+       date_diff('day', MAX(invoice_date) FILTER (NOT contains(invoice_no, 'C'))::DATE,
+                 (SELECT MAX(invoice_date)::DATE FROM invoice_lines)) AS recency_days,
+       COUNT(DISTINCT invoice_no) FILTER (NOT contains(invoice_no, 'C')) AS frequency,
+       SUM(quantity * unit_price) AS monetary
+FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY 1
+"""

@@ -46,7 +46,7 @@ def loans_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def loan_rows(spark: SparkSession, root: str) -> DataFrame:
     """Loan rows only: banner and footer rows (id not all digits) are set aside."""
-    return loans_raw(spark, root).where(F.col("id").rlike("^[0-9]+$"))
+    return loans_raw(spark, root).where(F.col("id").rlike(r"\A[0-9]+\z"))
 
 
 def loan_status_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +213,7 @@ def loan_rule_failures() -> list[tuple[str, object]]:
     """(rule, failing condition) pairs checked on every raw loan row."""
     c = F.col
     return [
-        ("id_not_numeric", ~F.coalesce(c("id").rlike("^[0-9]+$"), F.lit(False))),
+        ("id_not_numeric", ~F.coalesce(c("id").rlike(r"\A[0-9]+\z"), F.lit(False))),
         ("member_id_null", c("member_id").isNull()),
         ("int_rate_format", ~F.coalesce(c("int_rate").rlike(_RATE), F.lit(False))),
         ("revol_util_format", c("revol_util").isNotNull()

@@ -239,7 +239,7 @@ def preparation() -> Pipeline:
         ModeImputer(inputCols=CATEGORICAL_PREP),
         StringIndexer(inputCols=CATEGORICAL_PREP, outputCols=idx, handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=hot, handleInvalid="keep", dropLast=True),
+        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True),
         VectorAssembler(inputCols=NUMERIC_PREP + hot, outputCol="features"),
     ])
 

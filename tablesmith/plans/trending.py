@@ -21,6 +21,7 @@ from tablesmith.sources.files import NULL_MARKER, write_csv
 
 #: The jobs of this module, by name.
 JOBS = (
+    "trending_channel_streaks",
     "video_category_views",
     "category_lookup_flat",
     "category_join_audit",
@@ -280,17 +281,33 @@ def video_daily_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_videos_per_channel(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct videos per channel with a HyperLogLog++ sketch (mergeable, map-side).
+def approx_videos_per_channel(spark: SparkSession, root: str, precision: int = 14) -> DataFrame:
+    """Approximate distinct videos per channel with a HyperLogLog sketch (mergeable, map-side).
 
-    ``rsd = 0.01`` keeps small channels within a few percent; at 0.02 single channels of about a
-    hundred videos already drift by 10%.
+    The sketch counts small channels exactly and has ``2 ** precision`` registers for large ones.
     """
+    sketch = F.hll_sketch_agg("video_id", F.lit(precision))
     return trending(spark, root).groupBy("channel_title").agg(
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("n_videos_approx")
+        F.hll_sketch_estimate(sketch).cast("double").alias("n_videos_approx")
     )
 
 
+def trending_channel_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive trending days per channel and country; the earliest of equals.
+
+    Days are made distinct before the window, so a channel has a row per day at most.
+    """
+    keys = ["channel_title", "country"]
+    days = trending(spark, root).select(*keys, parse_yy_dd_mm("trending_date").alias("day")).where(
+        F.col("day").isNotNull()).distinct()
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", place)).groupBy(*keys, "run").agg(
+        F.count(F.lit(1)).cast("int").alias("n"), F.min("day").alias("a"), F.max("day").alias("b"))
+    best = runs.groupBy(*keys).agg(F.min(F.struct((-F.col("n")).alias("n"), "a", "b")).alias("r"))
+    return best.select(*keys, (-F.col("r.n")).alias("longest_streak"), F.col("r.a").alias("streak_start"),
+                       F.col("r.b").alias("streak_end"))
+
+
 def export_csv_by_country(df: DataFrame, out: str) -> None:
     """Write header-bearing CSV with one folder per country, quoting text so it reads back intact."""
     write_csv(df, out, partition_by=["country"])
@@ -483,3 +500,12 @@ GROUP BY c.title
 TRENDING_EXPORT_BY_COUNTRY_SQL = f"""
 SELECT country, COUNT(*) AS n_rows, COUNT(*) AS n_read_back FROM {_DISTINCT_TRENDING_SQL} GROUP BY 1
 """
+
+TRENDING_CHANNEL_STREAKS_SQL = """
+WITH days AS (SELECT DISTINCT channel_title, country, strptime(trending_date, '%y.%d.%m')::DATE AS day
+              FROM trending_videos),
+runs AS (SELECT *, day - CAST(ROW_NUMBER() OVER (PARTITION BY channel_title, country ORDER BY day) AS INT) AS run FROM days),
+sizes AS (SELECT channel_title, country, COUNT(*) AS n, MIN(day) AS a, MAX(day) AS b FROM runs GROUP BY 1, 2, run)
+SELECT channel_title, country, n AS longest_streak, a AS streak_start, b AS streak_end FROM sizes
+QUALIFY ROW_NUMBER() OVER (PARTITION BY channel_title, country ORDER BY n DESC, a) = 1
+"""

@@ -12,11 +12,14 @@ digest of the row rather than the row itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.functions import parse_yy_dd_mm
-from tablesmith.sources import SCHEMAS
+from tablesmith.functions.dates import utc_date, utc_instant
+from tablesmith.sources import SCHEMAS, schema_of
 
 INVOICE_COLUMNS = [
     "invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
@@ -53,7 +56,7 @@ def invoice_line_problems() -> Column:
     qty, price = F.col("quantity"), F.col("unit_price")
     credit = F.coalesce(inv.startswith("C"), F.lit(False))
     checks = [
-        ("invoice_no_format", ~F.coalesce(inv.rlike("^C?[0-9]+$"), F.lit(False))),
+        ("invoice_no_format", ~F.coalesce(inv.rlike(r"\AC?[0-9]+\z"), F.lit(False))),
         ("stock_code_missing", code.isNull() | (F.regexp_replace(code, r"(?U)\s", "") == "")),
         ("quantity_zero", F.coalesce(qty == 0, F.lit(False))),
         ("unit_price_negative", F.coalesce(price < 0, F.lit(False))),
@@ -65,30 +68,38 @@ def invoice_line_problems() -> Column:
 
 def ingest_invoice_lines(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    files_per_trigger: int = 1, watermark: str = "1 hour",
+    files_per_trigger: int = 1,
 ) -> None:
-    """Validate invoice lines arriving in ``loaded_at`` order: bad lines go to
-    ``<out>/quarantine`` with their reasons; good lines, without exact repeats of lines already
-    appended, are appended to ``<out>/lines``. Processes what is available, then stops.
+    """Validate arriving invoice lines: bad lines go to ``<out>/quarantine`` with their reasons; good
+    lines, without exact repeats of lines already appended, are appended to ``<out>/lines``.
+    Processes what is available, then stops.
 
-    Exact repeats share ``loaded_at``, so a watermark on it lets the deduplication state forget
-    lines that can no longer repeat.
+    Files may arrive in any order. Exact repeats share ``loaded_at``, so a batch is compared with the
+    appended lines of its own ``loaded_at`` range only, and no line is ever forgotten. A batch
+    that is run again finds what it had appended and adds the rest.
     """
     lines = read_stream(spark, source, "invoice_lines", files_per_trigger).withColumn(
         "_problems", invoice_line_problems())
     bad = lines.where(F.size("_problems") > 0).select(
         *INVOICE_COLUMNS, F.array_join("_problems", ",").alias("reason"))
-    good = (
-        lines.where(F.size("_problems") == 0)
-        .withColumn("_et", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_et", watermark)
-        .dropDuplicates([*INVOICE_COLUMNS, "_et"])
-        .select(*INVOICE_COLUMNS)
-    )
+    good = lines.where(F.size("_problems") == 0).select(*INVOICE_COLUMNS)
+    table = f"{out}/lines"
+    spark.createDataFrame([], schema_of("invoice_lines")).write.mode("append").parquet(table)
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        there = batch.sparkSession.read.schema(SCHEMAS["invoice_lines"]).parquet(table).where(
+            F.col("loaded_at").isNull() | F.col("loaded_at").between(first, last)).alias("there")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"there.{c}")) for c in INVOICE_COLUMNS]
+        batch.dropDuplicates().alias("new").join(there, reduce(Column.__and__, same), "left_anti").write.mode(
+            "append").parquet(table)
+        batch.unpersist()
+
     q_bad = (bad.writeStream.format("parquet").option("path", f"{out}/quarantine")
              .option("checkpointLocation", f"{checkpoint}/quarantine")
              .trigger(availableNow=True).start())
-    q_good = (good.writeStream.format("parquet").option("path", f"{out}/lines")
+    q_good = (good.writeStream.foreachBatch(append_new)
               .option("checkpointLocation", f"{checkpoint}/lines")
               .trigger(availableNow=True).start())
     _run(q_good)
@@ -110,7 +121,7 @@ def stream_daily_sales(
     """
     lines = read_stream(spark, source, "invoice_lines", files_per_trigger)
     dedup = (
-        lines.withColumn("_et", F.col("invoice_date").cast("timestamp"))
+        lines.withColumn("_et", utc_instant(F.col("invoice_date")))
         .withWatermark("_et", lateness)
         .dropDuplicates([*INVOICE_COLUMNS, "_et"])
     )
@@ -121,7 +132,7 @@ def stream_daily_sales(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.select(
-            "country", F.to_date(F.col("w.start")).alias("day"), "n_lines", "revenue",
+            "country", utc_date(F.col("w.start")).alias("day"), "n_lines", "revenue",
         ).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
     q = (daily.writeStream.outputMode("update").foreachBatch(upsert)

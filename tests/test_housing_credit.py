@@ -88,3 +88,14 @@ def test_median_impute_laws(spark, sf):
     raw = duck(sf, "SELECT row_id, monthly_income FROM credit_applicants WHERE monthly_income IS NOT NULL")
     m = df.set_index("row_id").loc[raw.row_id, "monthly_income"].to_numpy()
     assert np.allclose(m, raw.monthly_income.to_numpy())
+
+
+def test_singular_design_is_refused(spark, sf, tmp_path):
+    import pytest
+    from tablesmith.plans import housing
+
+    df = spark.read.parquet(f"{sf}/housing_listings.parquet")
+    doubled = df.withColumn("area_population", 2 * df["avg_area_income"])
+    doubled.write.parquet(str(tmp_path / "housing_listings.parquet"))
+    with pytest.raises(ValueError):
+        housing.house_price_ols_full(spark, str(tmp_path))

@@ -117,20 +117,17 @@ def test_country_rules_respect_thresholds(spark, sf):
         assert r.support >= supp and r.lift >= lift and r.confidence >= conf
 
 
-def test_quantity_matrix_is_wide_and_zero_filled(spark, tiny):
-    wide = inv.basket_quantity_matrix(spark, tiny)
-    assert wide.columns[0] == "invoice_no"
-    rows = wide.collect()
-    assert rows and all(v is not None for r in rows for v in r)
-
-
-def test_quantity_matrix_matches_brute_force(spark, sf):
-    wide = inv.basket_quantity_matrix(spark, sf).toPandas().set_index("invoice_no")
+def test_quantity_matrix_matches_brute_force(spark, sf, tmp_path):
+    inv.basket_quantity_matrix(spark, sf).write.parquet(str(tmp_path / "matrix"))
+    got = spark.read.parquet(str(tmp_path / "matrix")).toPandas()
     want = duck(sf, """
         SELECT invoice_no, regexp_replace(description, '^\\s+|\\s+$', '', 'g') AS item, SUM(quantity) AS q
-        FROM invoice_lines WHERE country = 'France' AND description IS NOT NULL
-          AND NOT contains(invoice_no, 'C') GROUP BY ALL""")
-    assert set(wide.index) == set(want.invoice_no)
-    assert wide.to_numpy().sum() == want.q.sum()
-    for row in want.sample(n=min(200, len(want)), random_state=0).itertuples():
-        assert wide.loc[row.invoice_no, row.item] == row.q
+        FROM invoice_lines WHERE description IS NOT NULL AND NOT contains(invoice_no, 'C') GROUP BY ALL""")
+    cells = {(r.invoice_no, i): q for r in got.itertuples() for i, q in zip(r.items, r.quantities)}
+    assert cells == {(r.invoice_no, r.item): r.q for r in want.itertuples() if r.q != 0}
+    assert set(got.invoice_no) == set(want.invoice_no)
+    assert set(got.n_items) == {want.item.nunique()}
+
+
+def test_customer_rfm(spark, odd):
+    assert_same(inv.invoice_customer_rfm(spark, odd), odd, inv.INVOICE_CUSTOMER_RFM_SQL)

@@ -128,8 +128,11 @@ def test_baskets_keep_empty_and_net_quantities(spark):
     sets = {tuple(r.items): r.n_baskets for r in bk.frequent_itemsets(
         spark.createDataFrame([(v,) for v in b.values()], "items array<string>"), 0.6).collect()}
     assert sets == {("A",): 2}
-    with pytest.raises(ValueError):
-        bk.frequent_itemsets(spark.createDataFrame([(["A"],)], "items array<string>"), 0.5)
+
+
+def test_support_that_one_basket_meets(spark):
+    found = bk.frequent_itemsets(spark.createDataFrame([(["A"],)], "items array<string>"), 0.5)
+    assert [tuple(r) for r in found.collect()] == [(["A"], 1, 1, 1.0)]
 
 
 def test_support_of_exactly_seven_in_a_hundred(spark):

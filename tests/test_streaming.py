@@ -114,3 +114,15 @@ def test_registered_streams_over_one_file(spark, sf):
     assert_same(streams.invoice_stream_ingest(spark, sf), sf, GOOD_LINES_SQL)
     assert_same(streams.invoice_stream_daily_sales(spark, sf), sf, DAILY_SQL)
     assert_same(streams.trending_stream_counts(spark, sf), sf, TRENDING_SQL)
+
+
+def test_ingest_keeps_lines_of_files_in_any_order(spark, odd, workdir):
+    staged, src = workdir / "staged", workdir / "src"
+    staged.mkdir()
+    src.mkdir()
+    files = _split_files(Path(odd) / "invoice_lines.parquet", "loaded_at", 4, staged, "invoice_lines")
+    out, ck = str(workdir / "out"), str(workdir / "ck")
+    for f in reversed(files):  # newest first, with a restart in between
+        _arrive(f, src, "invoice_lines")
+        jobs.ingest_invoice_lines(spark, jobs.table_glob(str(src), "invoice_lines"), out, ck)
+    assert_same(spark.read.parquet(f"{out}/lines"), odd, GOOD_LINES_SQL)

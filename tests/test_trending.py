@@ -44,3 +44,27 @@ def test_approx_videos_per_channel(spark, sf):
 def test_export_reads_back(spark, sf):
     rows = {r.country: (r.n_rows, r.n_read_back) for r in tr.trending_export_by_country(spark, sf).collect()}
     assert rows and all(a == b and a > 0 for a, b in rows.values())
+
+
+def test_channel_streaks(spark, odd):
+    assert_same(tr.trending_channel_streaks(spark, odd), odd, tr.TRENDING_CHANNEL_STREAKS_SQL)
+
+
+def test_small_channels_are_counted_within_five_percent(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(20_000 * 15).select((F.col("id") % 20_000).alias("g"), F.col("id").cast("string").alias("v"))
+    n = rows.groupBy("g").agg(F.hll_sketch_estimate(F.hll_sketch_agg("v", F.lit(14))).alias("n"))
+    assert n.where("abs(n - 15) > 0.75").count() == 0
+
+
+def test_publication_date_is_utc_in_any_session(spark):
+    from tablesmith.functions import utc_date_of_iso
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        df = spark.createDataFrame([("2023-11-11T20:18:09.000Z",)], "t string")
+        assert str(df.select(utc_date_of_iso("t")).first()[0]) == "2023-11-11"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
