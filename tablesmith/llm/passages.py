@@ -159,7 +159,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     places = _stored(ties.groupBy("id", "digest").agg(F.collect_list("at").alias("places")), folder, "places")
     around = texts.join(places, ["id", "digest"]).mapInArrow(
         _surroundings, "id long, digest long, at int, first int, last int, value long, around binary")
-    spread = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # small buckets: a task sorts what it has seen again with every batch
+    spread = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = around.repartition(spread, "value").sortWithinPartitions("id")
     found = buckets.mapInArrow(_repeats, "id long, digest long, start int")
     return found.groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
