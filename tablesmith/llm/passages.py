@@ -129,7 +129,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = flat
         place = np.minimum(np.searchsorted(seen, keys), len(seen) - 1)
         hit = inside & (owner[place] < ids[:, None])
-        row, offset = np.nonzero(hit)
+        inner = np.zeros_like(hit)  # neighbours on both sides cover the same bytes
+        inner[:, 1:-1] = hit[:, :-2] & hit[:, 2:]
+        row, offset = np.nonzero(hit & ~inner)
         yield pa.RecordBatch.from_pydict({
             "id": pa.array(ids[row]), "digest": pa.array(batch.column("digest").to_numpy()[row]),
             "start": pa.array((batch.column("at").to_numpy()[row] - (LENGTH - GRAM) + offset).astype(np.int32))})
