@@ -9,7 +9,7 @@ depend on their order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.llm.words import column, let, plain_words
@@ -27,6 +27,9 @@ FIXED = 0.7
 MOST_DROPPED = 0.5
 
 VARIABLE = "<*>"
+#: White space inside a line other than blanks, and words with a digit.
+OTHER_SPACE = r"[\x09\x0B-\x0D]"
+WITH_DIGIT = r"(?<![^\x20\x0A])[^\x20\x0A0-9]*+[0-9][^\x20\x0A]*+"
 _DOC = ["_id", "_digest"]
 
 
@@ -37,15 +40,15 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A row per line with a word: its document, place, leaf, masked words and their digest."""
-    each = docs.select(
-        column(id_col).alias("_id"), F.xxhash64(column(text_col)).alias("_digest"),
-        F.posexplode(F.split(column(text_col), "\n")).alias("at", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-    words = F.transform(plain_words(F.col("line")), lambda w: F.when(w.rlike("[0-9]"), VARIABLE).otherwise(w))
-    parsed = let(words, lambda w: F.struct(
-        w.alias("words"), F.size(w).alias("n"), F.xxhash64(w).alias("masked"),
-        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf")))
-    return each.select(*_DOC, "at", parsed.alias("p")).select(*_DOC, "at", "p.*")
+    """A row per line with a word: its document, place, number of words, leaf and masked words."""
+    text = F.regexp_replace(F.regexp_replace(column(text_col), OTHER_SPACE, " "), WITH_DIGIT, VARIABLE)
+    lines = F.transform(F.split(text, "\n"), lambda line, at: let(
+        F.array_remove(F.split(line, " "), ""), lambda words: F.struct(
+            at.alias("at"), F.size(words).alias("n"), F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)).alias("leaf"),
+            F.array_join(words, " ").alias("line"))))
+    return docs.select(
+        column(id_col).alias("_id"), F.xxhash64(column(text_col)).alias("_digest"), F.inline(lines)).where("n > 0").withColumn(
+        "masked", F.xxhash64("line"))
 
 
 def recurring_lines(
@@ -54,15 +57,15 @@ def recurring_lines(
     """A row per document and recurring line: ``_id, _digest, at, n`` (line from 0, its words) and
     ``template``."""
     folder = run_dir(docs.sparkSession, "line-templates")
-    lines = _lines(docs, id_col, text_col)
-    leaves = lines.select("leaf", *_DOC).distinct().groupBy("leaf").count().where(F.col("count") >= min_docs)
+    every = _stored(_lines(docs, id_col, text_col), folder, "every")  # texts are parsed once
+    leaves = every.select("leaf", *_DOC).distinct().groupBy("leaf").count().where(F.col("count") >= min_docs)
     leaves = _stored(leaves.select("leaf"), folder, "leaves")
-    lines = _stored(lines.join(leaves, "leaf", "left_semi"), folder, "lines")
+    lines = _stored(every.join(leaves, "leaf", "left_semi"), folder, "lines")
     # equal lines are one row from here on, with the number of documents that have them
-    masked = lines.select("leaf", "masked", "words", *_DOC).distinct().groupBy("leaf", "masked", "words").agg(
+    masked = lines.select("leaf", "masked", "line", *_DOC).distinct().groupBy("leaf", "masked", "line").agg(
         F.count(F.lit(1)).alias("docs"))
     masked = _stored(masked, folder, "masked")
-    places = masked.select("leaf", "masked", "docs", F.posexplode("words").alias("place", "word"))
+    places = masked.select("leaf", "masked", "docs", F.posexplode(F.split("line", " ")).alias("place", "word"))
     fixed = places.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(
         F.sum("docs").alias("_docs")).where(F.col("_docs") >= min_docs).drop("_docs")
     templates = places.join(fixed.withColumn("fixed", F.lit(True)), ["leaf", "place", "word"], "left").groupBy("leaf", "masked").agg(
@@ -75,25 +78,17 @@ def recurring_lines(
     return found.join(shared.select("template", "leaf"), ["template", "leaf"], "left_semi").select(*_DOC, "at", "n", "template")
 
 
-def lines_to_drop(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
-    """One row per document that loses lines: ``_id, _digest`` and ``lines``, their places from 0."""
-    n_words = F.size(plain_words(column(text_col)))
-    found = recurring_lines(docs, id_col, text_col, min_docs).distinct().groupBy(*_DOC).agg(
-        F.sort_array(F.collect_list("at")).alias("lines"), F.sum("n").alias("n"))
-    sizes = docs.select(column(id_col).alias("_i"), F.xxhash64(column(text_col)).alias("_d"), n_words.alias("n_words")).distinct()
-    return found.join(sizes, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_digest") == F.col("_d"))).where(
-        F.col("n") <= MOST_DROPPED * F.col("n_words")).select(*_DOC, "lines")
-
-
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs`` documents or more.
 
     Every row and column stays; only texts change. Null and empty texts, and documents that are
     mostly recurring lines, are returned as they are.
     """
-    drop = lines_to_drop(docs, id_col, text_col, min_docs)
-    rest = F.filter(F.split(column(text_col), "\n"), lambda line, i: ~F.array_contains("lines", i))
-    text = F.when(F.col("lines").isNull(), column(text_col)).otherwise(F.array_join(rest, "\n"))
+    drop = recurring_lines(docs, id_col, text_col, min_docs).distinct().groupBy(*_DOC).agg(
+        F.collect_list("at").alias("_lines"), F.sum("n").alias("_n"))
+    rest = F.filter(F.split(column(text_col), "\n"), lambda line, i: ~F.array_contains("_lines", i))
+    mostly = F.col("_n") > MOST_DROPPED * F.size(plain_words(column(text_col)))
+    text = F.when(F.col("_lines").isNull() | mostly, column(text_col)).otherwise(F.array_join(rest, "\n"))
     joined = docs.join(drop, column(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(column(text_col)) == F.col("_digest")), "left")
     return joined.select(*[text.alias(c) if c == text_col else column(c) for c in docs.columns])
 
