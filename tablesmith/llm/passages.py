@@ -5,7 +5,8 @@ smaller id. Sorting all suffixes would take a row per byte, so a cover sample is
 positions chosen by content, at the same places in equal stretches, at least one in every stretch.
 Suffixes whose sample is unique can't tie with another document and are left out. The others are
 sorted bucket by bucket, one sample value and one offset at a time, and only up to ``LENGTH`` bytes;
-a task holds the distinct stretches of its buckets, never their copies.
+a task holds the distinct stretches of its buckets, never their copies. Exact copies of a whole text are
+found by digest: they are removed as a whole, and only the first of them is compared with other texts.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tablesmith.sources import read_table
 
 LENGTH = 50
 #: Bytes that a sample's value depends on, and how many stretches can hold one sample.
-GRAM = 20
+GRAM = 16
 REACH = LENGTH - GRAM + 1
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -83,15 +84,25 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(np.repeat(part.column("id").to_numpy(zero_copy_only=False), counts), pa.int64()),
                 "digest": pa.array(np.repeat(part.column("digest").to_numpy(zero_copy_only=False), counts), pa.int64()),
-                "at": pa.array(np.concatenate([at for at, _ in found]).astype(np.int32)),
-                "value": pa.array(np.concatenate([value for _, value in found]).view(np.int64))})
+                "value": pa.array(np.concatenate([value for _, value in found]).view(np.int64)),
+                "at": pa.array(np.concatenate([at for at, _ in found]).astype(np.int32))})
+
+
+def _own_stretches(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last offset (exclusive) of the stretches around a sample whose least hash it is."""
+    hashes = window_hashes(around, GRAM)
+    own = REACH - 1
+    less = hashes < hashes[:, own:own + 1]
+    before, after = less[:, own::-1], less[:, own:]
+    first = np.where(before.any(axis=1), REACH - before.argmax(axis=1), 0)
+    return first, np.where(after.any(axis=1), after.argmax(axis=1), REACH)
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each tying sample, the bytes that stretches around it may cover (zeros beyond the text)."""
+    """For each tying sample, the bytes of the stretches that it stands for (zeros elsewhere)."""
     span = np.arange(2 * LENGTH - GRAM)
     for batch in batches:
-        for row in range(batch.num_rows):
+        for row in np.flatnonzero(batch.column("places").is_valid().to_numpy(zero_copy_only=False)).tolist():
             data = np.frombuffer(batch.column("data")[row].as_buffer(), np.uint8)
             at = batch.column("places")[row].values.to_numpy()
             edge = np.zeros(LENGTH - GRAM, np.uint8)
@@ -100,14 +111,16 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 some = at[start:start + 20_000]
                 around = np.ascontiguousarray(padded[some[:, None] + span])
                 n = len(some)
-                first = np.maximum(0, LENGTH - GRAM - some)
-                last = np.minimum(REACH, len(data) - LENGTH - some + REACH)
+                value = window_hashes(around[:, LENGTH - GRAM:LENGTH], GRAM)[:, 0]
+                first, last = _own_stretches(around)
+                first = np.maximum(first, LENGTH - GRAM - some)
+                last = np.minimum(last, len(data) - LENGTH - some + REACH)
+                around[(span < first[:, None]) | (span >= last[:, None] + LENGTH - 1)] = 0
                 yield pa.RecordBatch.from_pydict({
                     "id": pa.array(np.full(n, batch.column("id")[row].as_py())),
                     "digest": pa.array(np.full(n, batch.column("digest")[row].as_py())),
-                    "at": pa.array(some.astype(np.int32)), "first": pa.array(first.astype(np.int32)),
-                    "last": pa.array(last.astype(np.int32)),
-                    "value": pa.array(window_hashes(around[:, LENGTH - GRAM:LENGTH], GRAM)[:, 0].view(np.int64)),
+                    "value": pa.array(value.view(np.int64)), "at": pa.array(some.astype(np.int32)),
+                    "first": pa.array(first.astype(np.int32)), "last": pa.array(last.astype(np.int32)),
                     "around": pa.FixedSizeBinaryArray.from_buffers(
                         pa.binary(len(span)), n, [None, pa.py_buffer(around)]).cast(pa.binary())})
 
@@ -145,6 +158,25 @@ def _runs(starts: Column) -> Column:
         r["a"].alias("start"), (r["b"] + LENGTH).alias("end")))
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every row of ``docs`` as ``id, digest, data``. Both joins with texts start from this very table,
+    so Spark shuffles the texts once for the two of them."""
+    return docs.select(
+        column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("digest"),
+        F.encode(F.coalesce(column(text_col), F.lit("")), "UTF-8").alias("data"))
+
+
+def _copies(texts: DataFrame, folder: str) -> DataFrame:
+    """Exact copies of a text with a smaller id, each with one run over all of its bytes."""
+    same = ["digest", "other", "n"]
+    each = texts.select("id", "digest", F.xxhash64(F.lit(1), "data").alias("other"), F.length("data").alias("n"))
+    each = _stored(each, folder, "digests")
+    first = each.groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    run = F.struct(F.lit(0).alias("start"), F.col("n").alias("end"))
+    return each.join(first, same).where("id > first").select(
+        F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.array(run).alias("runs")).distinct()
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document that loses bytes: ``_id, _digest`` and ``runs`` (start and end in UTF-8 bytes).
 
@@ -152,21 +184,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     share an id are not compared with each other.
     """
     folder = run_dir(docs.sparkSession, "passages")
-    texts = docs.where(column(id_col).isNotNull() & (F.octet_length(column(text_col)) >= LENGTH)).select(
-        column(id_col).cast("long").alias("id"), F.xxhash64(column(text_col)).alias("digest"),
-        F.encode(column(text_col), "UTF-8").alias("data"))
-    samples = texts.mapInArrow(_samples, "id long, digest long, at int, value long")
+    every = _texts(docs, id_col, text_col)
+    texts = every.where((F.length("data") >= LENGTH) & F.col("id").isNotNull()).withColumn("id", F.col("id").cast("long"))
+    samples = texts.mapInArrow(_samples, "id long, digest long, value long, at int").repartition("value")
+    first = samples.withColumn("first", F.min("id").over(Window.partitionBy("value", "digest"))).where("id = first")
     same = Window.partitionBy("value")
-    ties = samples.withColumn("a", F.min("id").over(same)).withColumn("b", F.max("id").over(same)).where("a < b")
+    ties = first.withColumn("a", F.min("id").over(same)).withColumn("b", F.max("id").over(same)).where("a < b")
     places = _stored(ties.groupBy("id", "digest").agg(F.collect_list("at").alias("places")), folder, "places")
-    around = texts.join(places, ["id", "digest"]).mapInArrow(
-        _surroundings, "id long, digest long, at int, first int, last int, value long, around binary")
+    around = every.join(places, ["id", "digest"], "left").select(F.col("id").cast("long"), "digest", "data", "places").mapInArrow(
+        _surroundings, "id long, digest long, value long, at int, first int, last int, around binary")
     # small buckets: a task sorts what it has seen again with every batch
     spread = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = around.repartition(spread, "value").sortWithinPartitions("id")
     found = buckets.mapInArrow(_repeats, "id long, digest long, start int")
-    return found.groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
+    parts = found.groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
         F.sort_array(F.collect_set("start")).alias("starts")).select("_id", "_digest", _runs(F.col("starts")).alias("runs"))
+    return parts.union(_copies(texts, folder))
 
 
 def cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,10 +208,10 @@ def cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Data
     A cut may part a character; cast ``kept`` to string where that is harmless.
     """
     found = repeated_passages(docs, id_col, text_col)
-    data = F.encode(F.coalesce(column(text_col), F.lit("")), "UTF-8")
-    rows = docs.join(found, (column(id_col) == F.col("_id")) & (F.xxhash64(column(text_col)) == F.col("_digest")), "left")
+    rows = _texts(docs, id_col, text_col).join(
+        found, (F.col("id") == F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
     runs = F.coalesce("runs", F.array().cast("array<struct<start:int,end:int>>"))
-    rows = rows.select(column(id_col), runs.alias("runs"), data.alias("data"))
+    rows = rows.select(F.col("id").alias(id_col), runs.alias("runs"), "data")
     edges = F.concat(F.array(F.lit(0)), F.col("runs")["end"])
     pieces = F.transform(edges, lambda a, i: F.substring(
         F.col("data"), a + 1, F.coalesce(F.get("runs", i)["start"], F.length("data")) - a))
