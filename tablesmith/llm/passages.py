@@ -98,38 +98,89 @@ def _own_stretches(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.where(after.any(axis=1), after.argmax(axis=1), REACH)
 
 
+def _remember(seen: np.ndarray, owner: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys met so far and the id that each was first met in."""
+    seen, at = np.unique(np.concatenate([seen, keys]), return_index=True)
+    return seen, np.concatenate([owner, ids])[at]
+
+
+def _around_ties(batch: pa.RecordBatch, block: int = 20_000) -> Iterator[list[np.ndarray]]:
+    """The bytes around tying samples, their places, rows of the batch and lengths of text, in blocks."""
+    span = np.arange(2 * LENGTH - GRAM)
+    edge = np.zeros(LENGTH - GRAM, np.uint8)
+    parts, n = [], 0
+    for row in np.flatnonzero(batch.column("places").is_valid().to_numpy(zero_copy_only=False)).tolist():
+        data = np.frombuffer(batch.column("data")[row].as_buffer(), np.uint8)
+        places = np.sort(batch.column("places")[row].values.to_numpy())
+        padded = np.concatenate([edge, data, edge])
+        for start in range(0, len(places), block):
+            at = places[start:start + block]
+            parts.append((padded[at[:, None] + span], at, np.full(len(at), row), np.full(len(at), len(data))))
+            n += len(at)
+            if n >= block:
+                yield [np.concatenate(x) for x in zip(*parts)]
+                parts, n = [], 0
+    if parts:
+        yield [np.concatenate(x) for x in zip(*parts)]
+
+
+def _covering(row: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few stretches (row and start) that cover the same bytes as all that start from ``first`` to ``last``."""
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (first[1:] > last[:-1] + LENGTH)
+    runs = np.flatnonzero(new)
+    if not len(runs):
+        return row, first
+    a, b = first[runs], np.maximum.reduceat(last, runs)
+    n = -(-(b - a) // LENGTH) + 1
+    step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(row[runs], n), np.minimum(np.repeat(a, n) + LENGTH * step, np.repeat(b, n))
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each tying sample, the bytes of the stretches that it stands for (zeros elsewhere)."""
+    """For each tying sample, the bytes of the stretches that it stands for (zeros elsewhere).
+
+    Where this task has met the very same bytes in a smaller id, the stretches are repeats already:
+    they are passed on as starts without bytes, dealt out by id. So a passage that many documents
+    share reaches its bucket about once per task, not once per document.
+    """
+    seen, owner = np.empty(0, np.uint64), np.empty(0, np.int64)
     span = np.arange(2 * LENGTH - GRAM)
     for batch in batches:
-        for row in np.flatnonzero(batch.column("places").is_valid().to_numpy(zero_copy_only=False)).tolist():
-            data = np.frombuffer(batch.column("data")[row].as_buffer(), np.uint8)
-            at = batch.column("places")[row].values.to_numpy()
-            edge = np.zeros(LENGTH - GRAM, np.uint8)
-            padded = np.concatenate([edge, data, edge])
-            for start in range(0, len(at), 20_000):
-                some = at[start:start + 20_000]
-                around = np.ascontiguousarray(padded[some[:, None] + span])
-                n = len(some)
-                value = window_hashes(around[:, LENGTH - GRAM:LENGTH], GRAM)[:, 0]
-                first, last = _own_stretches(around)
-                first = np.maximum(first, LENGTH - GRAM - some)
-                last = np.minimum(last, len(data) - LENGTH - some + REACH)
-                around[(span < first[:, None]) | (span >= last[:, None] + LENGTH - 1)] = 0
-                yield pa.RecordBatch.from_pydict({
-                    "id": pa.array(np.full(n, batch.column("id")[row].as_py())),
-                    "digest": pa.array(np.full(n, batch.column("digest")[row].as_py())),
-                    "value": pa.array(value.view(np.int64)), "at": pa.array(some.astype(np.int32)),
-                    "first": pa.array(first.astype(np.int32)), "last": pa.array(last.astype(np.int32)),
-                    "around": pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(len(span)), n, [None, pa.py_buffer(around)]).cast(pa.binary())})
+        every_id, digest = (batch.column(c).fill_null(0).to_numpy() for c in ("id", "digest"))
+        for around, at, row, size in _around_ties(batch):
+            ids = every_id[row]
+            first, last = _own_stretches(around)
+            first = np.maximum(first, LENGTH - GRAM - at)
+            last = np.minimum(last, size - LENGTH - at + REACH)
+            around[(span < first[:, None]) | (span >= last[:, None] + LENGTH - 1)] = 0
+            whole = window_hashes(around, len(span))[:, 0] + (first * len(span) + last).astype(np.uint64)
+            seen, owner = _remember(seen, owner, whole, ids)
+            known = owner[np.searchsorted(seen, whole)] < ids
+            begin = at - (LENGTH - GRAM)
+            hit, start = _covering(row[known], (begin + first)[known], (begin + last - 1)[known])
+            new = ~known
+            n, bare = int(new.sum()), np.zeros(len(hit), np.int32)
+            bytes_ = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(len(span)), n, [None, pa.py_buffer(np.ascontiguousarray(around[new]))]).cast(pa.binary())
+            yield pa.RecordBatch.from_pydict({
+                "id": pa.array(np.concatenate([ids[new], every_id[hit]])),
+                "digest": pa.array(np.concatenate([digest[row[new]], digest[hit]])),
+                "at": pa.array(np.concatenate([at[new], start]).astype(np.int32)),
+                "first": pa.array(np.concatenate([first[new], bare]).astype(np.int32)),
+                "last": pa.array(np.concatenate([last[new], bare]).astype(np.int32)),
+                "around": pa.concat_arrays([bytes_, pa.nulls(len(hit), pa.binary())])})
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches met before in a smaller id; rows come in the order of ids."""
+    """Stretches met before in a smaller id; rows come in the order of ids. Rows without bytes are
+    known to be repeats."""
     seen, owner = np.empty(0, np.uint64), np.empty(0, np.int64)
     offsets = np.arange(REACH, dtype=np.uint64)
     for batch in batches:
+        known = batch.filter(batch.column("around").is_null())
+        yield pa.RecordBatch.from_arrays([known.column(c) for c in ("id", "digest", "at")], ["id", "digest", "start"])
+        batch = batch.filter(batch.column("around").is_valid())
         if not batch.num_rows:
             continue
         ids = batch.column("id").to_numpy()
@@ -137,9 +188,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = window_hashes(around, LENGTH)
         keys = keys * np.uint64(0x9FB21C651E98DF25) + offsets  # one offset of a bucket at a time
         inside = (offsets >= batch.column("first").to_numpy()[:, None]) & (offsets < batch.column("last").to_numpy()[:, None])
-        flat, at = np.unique(np.concatenate([seen, keys[inside]]), return_index=True)
-        owner = np.concatenate([owner, np.broadcast_to(ids[:, None], keys.shape)[inside]])[at]
-        seen = flat
+        seen, owner = _remember(seen, owner, keys[inside], np.broadcast_to(ids[:, None], keys.shape)[inside])
         place = np.minimum(np.searchsorted(seen, keys), len(seen) - 1)
         hit = inside & (owner[place] < ids[:, None])
         inner = np.zeros_like(hit)  # neighbours on both sides cover the same bytes
@@ -192,10 +241,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ties = first.withColumn("a", F.min("id").over(same)).withColumn("b", F.max("id").over(same)).where("a < b")
     places = _stored(ties.groupBy("id", "digest").agg(F.collect_list("at").alias("places")), folder, "places")
     around = every.join(places, ["id", "digest"], "left").select(F.col("id").cast("long"), "digest", "data", "places").mapInArrow(
-        _surroundings, "id long, digest long, value long, at int, first int, last int, around binary")
+        _surroundings, "id long, digest long, at int, first int, last int, around binary")
+    sample = F.coalesce(F.substring("around", LENGTH - GRAM + 1, GRAM), F.col("id").cast("string").cast("binary"))
     # small buckets: a task sorts what it has seen again with every batch
     spread = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = around.repartition(spread, "value").sortWithinPartitions("id")
+    buckets = around.repartition(spread, sample).sortWithinPartitions("id")
     found = buckets.mapInArrow(_repeats, "id long, digest long, start int")
     parts = found.groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
         F.sort_array(F.collect_set("start")).alias("starts")).select("_id", "_digest", _runs(F.col("starts")).alias("runs"))
