@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.llm import bpe, contamination, lines, near_duplicates, quality
+from tablesmith.llm.tables import stored
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
 
@@ -54,7 +55,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "corpus-pipeline")
     docs = read_table(spark, root, "documents")
     for i, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{i}"
-        stage(spark, docs, root).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, root), folder, str(i))
     return docs

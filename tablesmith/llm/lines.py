@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.llm.tables import stored
 from tablesmith.llm.words import column, let, plain_words
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
@@ -33,12 +34,6 @@ WITH_DIGIT = r"(?<![^\x20\x0A])[^\x20\x0A0-9]*+[0-9][^\x20\x0A]*+"
 _DOC = ["_id", "_digest"]
 
 
-def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """``df`` written and read again: computed once, and of known size when joins are planned."""
-    df.write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.parquet(f"{folder}/{name}")
-
-
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """A row per line with a word: its document, place, number of words, leaf and masked words."""
     text = F.regexp_replace(F.regexp_replace(column(text_col), OTHER_SPACE, " "), WITH_DIGIT, VARIABLE)
@@ -57,14 +52,14 @@ def recurring_lines(
     """A row per document and recurring line: ``_id, _digest, at, n`` (line from 0, its words) and
     ``template``."""
     folder = run_dir(docs.sparkSession, "line-templates")
-    every = _stored(_lines(docs, id_col, text_col), folder, "every")  # texts are parsed once
+    every = stored(_lines(docs, id_col, text_col), folder, "every")  # texts are parsed once
     leaves = every.select("leaf", *_DOC).distinct().groupBy("leaf").count().where(F.col("count") >= min_docs)
-    leaves = _stored(leaves.select("leaf"), folder, "leaves")
-    lines = _stored(every.join(leaves, "leaf", "left_semi"), folder, "lines")
+    leaves = stored(leaves.select("leaf"), folder, "leaves")
+    lines = stored(every.join(leaves, "leaf", "left_semi"), folder, "lines")
     # equal lines are one row from here on, with the number of documents that have them
     masked = lines.select("leaf", "masked", "line", *_DOC).distinct().groupBy("leaf", "masked", "line").agg(
         F.count(F.lit(1)).alias("docs"))
-    masked = _stored(masked, folder, "masked")
+    masked = stored(masked, folder, "masked")
     places = masked.select("leaf", "masked", "docs", F.posexplode(F.split("line", " ")).alias("place", "word"))
     fixed = places.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(
         F.sum("docs").alias("_docs")).where(F.col("_docs") >= min_docs).drop("_docs")
@@ -72,7 +67,7 @@ def recurring_lines(
         F.sort_array(F.collect_list(F.struct("place", F.when(F.col("fixed"), F.col("word")).otherwise(VARIABLE).alias("w")))).alias("t"),
         F.avg(F.when(F.col("fixed"), 1).otherwise(0)).alias("share")).where(F.col("share") >= FIXED).select(
         "leaf", "masked", F.array_join(F.transform("t", lambda x: x["w"]), " ").alias("template"))
-    found = _stored(lines.select(*_DOC, "at", "n", "leaf", "masked").join(templates, ["leaf", "masked"]), folder, "found")
+    found = stored(lines.select(*_DOC, "at", "n", "leaf", "masked").join(templates, ["leaf", "masked"]), folder, "found")
     shared = found.select("template", "leaf", *_DOC).distinct().groupBy("template", "leaf").count().where(
         F.col("count") >= min_docs)
     return found.join(shared.select("template", "leaf"), ["template", "leaf"], "left_semi").select(*_DOC, "at", "n", "template")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.llm.tables import stored
 from tablesmith.llm.words import ascii_lower, column, let, plain_words, shingle_hashes
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
@@ -115,12 +116,6 @@ class PrefixTree:
         return linked
 
 
-def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """``df`` written and read again: computed once, and of known size when joins are planned."""
-    df.write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.parquet(f"{folder}/{name}")
-
-
 def components(edges: DataFrame, folder: str) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a, b``); the component is its smallest node.
 
@@ -128,7 +123,7 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     the smallest neighbour, until only stars are left. Each step is two joins over the edges, with
     minima combined before the shuffle; the state is a table in the shared folder.
     """
-    edges = _stored(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), folder, "edges-0")
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), folder, "edges-0")
     state, step = None, 0
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -137,7 +132,7 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
         below = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(below, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         step += 1
-        edges = _stored(small.union(below).distinct(), folder, f"edges-{step}")
+        edges = stored(small.union(below).distinct(), folder, f"edges-{step}")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break
@@ -174,7 +169,7 @@ def _ordered_sets(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     common = each.groupBy("h").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = each.join(common, "h").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("s"))
     spare = _most_unshared(F.col("n")) - (F.col("n") - F.size("s")) + 1
-    kept = _stored(shared.withColumn("spare", spare.cast("int")).where("spare > 0"), folder, "ordered")
+    kept = stored(shared.withColumn("spare", spare.cast("int")).where("spare > 0"), folder, "ordered")
     rare = kept.select("id", F.explode(F.slice("s", F.lit(1), F.col("spare"))["h"]).alias("h"))
     return kept.select("id", "n", "s"), rare
 
@@ -233,13 +228,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sets = sets_of(docs)
     alone = _may_have_partner(sets)
-    sizes = _stored(sets.select("id", F.size("shingles").alias("n")), folder, "sizes")
+    sizes = stored(sets.select("id", F.size("shingles").alias("n")), folder, "sizes")
     open_ = sizes.where("n > 0 and id is not null").join(alone, "id", "left").where(
         F.coalesce("alone", F.lit(0)) <= _most_unshared(F.col("n")))
-    open_ = _stored(open_.select(F.col("id").alias("_open")).distinct(), folder, "open")
+    open_ = stored(open_.select(F.col("id").alias("_open")).distinct(), folder, "open")
     left = sets_of(docs.join(open_, column(id_col) == F.col("_open"), "left_semi"))
     left = left.select("id", F.size("shingles").alias("n"), F.sort_array("shingles").alias("shingles"))
-    left = _stored(left.withColumn("key", F.xxhash64(F.lit(1), "shingles")).withColumn("key2", F.xxhash64(F.lit(2), "shingles")), folder, "sets")
+    left = stored(left.withColumn("key", F.xxhash64(F.lit(1), "shingles")).withColumn("key2", F.xxhash64(F.lit(2), "shingles")), folder, "sets")
     classes = left.groupBy("n", "key", "key2").agg(F.min("id").alias("first"))
     copies = left.select("id", "n", "key", "key2").join(classes, ["n", "key", "key2"]).select(F.col("first").alias("a"), F.col("id").alias("b"))
     firsts = left.join(classes.select(F.col("first").alias("_first")), F.col("id") == F.col("_first"), "left_semi")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesmith.llm.tables import stored
 from tablesmith.llm.words import column
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
@@ -69,12 +70,6 @@ def cover_sample(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
-def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """``df`` written and read again: computed once, and of known size when joins are planned."""
-    df.write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.parquet(f"{folder}/{name}")
-
-
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
@@ -109,7 +104,7 @@ def _around_ties(batch: pa.RecordBatch, block: int = 20_000) -> Iterator[list[np
     span = np.arange(2 * LENGTH - GRAM)
     edge = np.zeros(LENGTH - GRAM, np.uint8)
     parts, n = [], 0
-    for row in np.flatnonzero(batch.column("places").is_valid().to_numpy(zero_copy_only=False)).tolist():
+    for row in range(batch.num_rows):
         data = np.frombuffer(batch.column("data")[row].as_buffer(), np.uint8)
         places = np.sort(batch.column("places")[row].values.to_numpy())
         padded = np.concatenate([edge, data, edge])
@@ -147,7 +142,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     seen, owner = np.empty(0, np.uint64), np.empty(0, np.int64)
     span = np.arange(2 * LENGTH - GRAM)
     for batch in batches:
-        every_id, digest = (batch.column(c).fill_null(0).to_numpy() for c in ("id", "digest"))
+        every_id, digest = (batch.column(c).to_numpy() for c in ("id", "digest"))
         for around, at, row, size in _around_ties(batch):
             ids = every_id[row]
             first, last = _own_stretches(around)
@@ -208,8 +203,7 @@ def _runs(starts: Column) -> Column:
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every row of ``docs`` as ``id, digest, data``. Both joins with texts start from this very table,
-    so Spark shuffles the texts once for the two of them."""
+    """Every row of ``docs`` as ``id, digest, data``."""
     return docs.select(
         column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("digest"),
         F.encode(F.coalesce(column(text_col), F.lit("")), "UTF-8").alias("data"))
@@ -219,7 +213,7 @@ def _copies(texts: DataFrame, folder: str) -> DataFrame:
     """Exact copies of a text with a smaller id, each with one run over all of its bytes."""
     same = ["digest", "other", "n"]
     each = texts.select("id", "digest", F.xxhash64(F.lit(1), "data").alias("other"), F.length("data").alias("n"))
-    each = _stored(each, folder, "digests")
+    each = stored(each, folder, "digests")
     first = each.groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     run = F.struct(F.lit(0).alias("start"), F.col("n").alias("end"))
     return each.join(first, same).where("id > first").select(
@@ -233,14 +227,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     share an id are not compared with each other.
     """
     folder = run_dir(docs.sparkSession, "passages")
-    every = _texts(docs, id_col, text_col)
-    texts = every.where((F.length("data") >= LENGTH) & F.col("id").isNotNull()).withColumn("id", F.col("id").cast("long"))
+    texts = _texts(docs, id_col, text_col).where((F.length("data") >= LENGTH) & F.col("id").isNotNull()).withColumn("id", F.col("id").cast("long"))
     samples = texts.mapInArrow(_samples, "id long, digest long, value long, at int").repartition("value")
     first = samples.withColumn("first", F.min("id").over(Window.partitionBy("value", "digest"))).where("id = first")
     same = Window.partitionBy("value")
     ties = first.withColumn("a", F.min("id").over(same)).withColumn("b", F.max("id").over(same)).where("a < b")
-    places = _stored(ties.groupBy("id", "digest").agg(F.collect_list("at").alias("places")), folder, "places")
-    around = every.join(places, ["id", "digest"], "left").select(F.col("id").cast("long"), "digest", "data", "places").mapInArrow(
+    places = stored(ties.groupBy("id", "digest").agg(F.collect_list("at").alias("places")), folder, "places")
+    around = texts.join(places, ["id", "digest"]).select("id", "digest", "data", "places").mapInArrow(
         _surroundings, "id long, digest long, at int, first int, last int, around binary")
     sample = F.coalesce(F.substring("around", LENGTH - GRAM + 1, GRAM), F.col("id").cast("string").cast("binary"))
     # small buckets: a task sorts what it has seen again with every batch
@@ -249,7 +242,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = buckets.mapInArrow(_repeats, "id long, digest long, start int")
     parts = found.groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
         F.sort_array(F.collect_set("start")).alias("starts")).select("_id", "_digest", _runs(F.col("starts")).alias("runs"))
-    return parts.union(_copies(texts, folder))
+    return stored(parts.union(_copies(texts, folder)), folder, "runs")
 
 
 def cut(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
