@@ -3,8 +3,9 @@
 Lines are parsed at fixed depth: by their number of words, then by their leading words, words with
 a digit counting as variable. Within a leaf, a word stays part of the template where enough
 documents have it at its place; the other places are variable fields. Lines whose template recurs
-across documents are boilerplate. Unlike a parser that meets lines one by one, the result does not
-depend on their order.
+across documents are boilerplate.
+Copies and near copies of a document count once, since they share all their lines. Unlike a parser
+that meets lines one by one, the result does not depend on their order.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.llm.near_duplicates import near_duplicates
 from tablesmith.llm.tables import stored
-from tablesmith.llm.words import column, let, plain_words
+from tablesmith.llm.words import column, let
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
 
@@ -23,9 +25,6 @@ DEPTH = 3
 MIN_DOCS = 10
 #: Least share of a template's places that are fixed words.
 FIXED = 0.7
-#: A document with a larger share of its words in recurring lines is a copy rather than a page with
-#: boilerplate; it stays whole, for the removal of near duplicates to judge.
-MOST_DROPPED = 0.5
 
 VARIABLE = "<*>"
 #: White space inside a line other than blanks, and words with a digit.
@@ -46,44 +45,66 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "masked", F.xxhash64("line"))
 
 
+def _copy_groups(docs: DataFrame, digests: DataFrame, text_col: str, folder: str) -> DataFrame:
+    """``_digest, group, length`` of the texts in ``digests``: near copies share a group, and
+    ``length`` is that of the shortest text in it."""
+    texts = docs.select(F.xxhash64(column(text_col)).alias("_digest"), column(text_col).alias("text")).join(
+        digests, "_digest", "left_semi").dropDuplicates(["_digest"])
+    texts = stored(texts, folder, "texts")
+    groups = near_duplicates(texts, "_digest", "text").select("_digest", F.col("component_id").alias("group"))
+    groups = stored(groups.join(texts.select("_digest", F.length("text").alias("length")), "_digest"), folder, "groups")
+    return groups.drop("length").join(groups.groupBy("group").agg(F.min("length").alias("length")), "group")
+
+
 def recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS,
 ) -> DataFrame:
     """A row per document and recurring line: ``_id, _digest, at, n`` (line from 0, its words) and
-    ``template``."""
+    ``template``.
+
+    One occurrence of each template is left out, so that no text is lost: the one in the shortest
+    document, and in copies of it.
+    """
     folder = run_dir(docs.sparkSession, "line-templates")
+    enough = F.lit(min_docs)
     every = stored(_lines(docs, id_col, text_col), folder, "every")  # texts are parsed once
-    leaves = every.select("leaf", *_DOC).distinct().groupBy("leaf").count().where(F.col("count") >= min_docs)
+    leaves = every.select("leaf", "n", "_digest").distinct().groupBy("leaf", "n").count().where(F.col("count") >= enough)
     leaves = stored(leaves.select("leaf"), folder, "leaves")
     lines = stored(every.join(leaves, "leaf", "left_semi"), folder, "lines")
-    # equal lines are one row from here on, with the number of documents that have them
-    masked = lines.select("leaf", "masked", "line", *_DOC).distinct().groupBy("leaf", "masked", "line").agg(
+    # equal lines are one row from here on, with the number of texts that have them
+    masked = lines.select("leaf", "n", "masked", "line", "_digest").distinct().groupBy("leaf", "n", "masked", "line").agg(
         F.count(F.lit(1)).alias("docs"))
     masked = stored(masked, folder, "masked")
-    places = masked.select("leaf", "masked", "docs", F.posexplode(F.split("line", " ")).alias("place", "word"))
-    fixed = places.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(
-        F.sum("docs").alias("_docs")).where(F.col("_docs") >= min_docs).drop("_docs")
+    places = masked.select("leaf", "n", "masked", "docs", F.posexplode(F.split("line", " ")).alias("place", "word"))
+    fixed = places.where(F.col("word") != VARIABLE).groupBy("leaf", "n", "place", "word").agg(
+        F.sum("docs").alias("_docs")).where(F.col("_docs") >= enough).drop("_docs", "n")
     templates = places.join(fixed.withColumn("fixed", F.lit(True)), ["leaf", "place", "word"], "left").groupBy("leaf", "masked").agg(
         F.sort_array(F.collect_list(F.struct("place", F.when(F.col("fixed"), F.col("word")).otherwise(VARIABLE).alias("w")))).alias("t"),
         F.avg(F.when(F.col("fixed"), 1).otherwise(0)).alias("share")).where(F.col("share") >= FIXED).select(
         "leaf", "masked", F.array_join(F.transform("t", lambda x: x["w"]), " ").alias("template"))
-    found = stored(lines.select(*_DOC, "at", "n", "leaf", "masked").join(templates, ["leaf", "masked"]), folder, "found")
-    shared = found.select("template", "leaf", *_DOC).distinct().groupBy("template", "leaf").count().where(
-        F.col("count") >= min_docs)
-    return found.join(shared.select("template", "leaf"), ["template", "leaf"], "left_semi").select(*_DOC, "at", "n", "template")
+    found = stored(lines.join(templates, ["leaf", "masked"]).select(*_DOC, "at", "n", "leaf", "template"), folder, "found")
+    key = ["template", "leaf"]
+    texts = found.select(*key, "n", "_digest").distinct()
+    shared = texts.groupBy(*key, "n").count().where(F.col("count") >= enough)
+    texts = stored(texts.join(shared.select(*key), key, "left_semi"), folder, "shared")
+    groups = _copy_groups(docs, texts.select("_digest").distinct(), text_col, folder)
+    texts = stored(texts.join(groups, "_digest"), folder, "grouped")
+    recurring = texts.groupBy(*key, "n", "group", "length").agg(F.lit(1)).groupBy(*key, "n").agg(
+        F.count(F.lit(1)).alias("count"), F.min(F.struct("length", "group")).alias("first")).where(F.col("count") >= enough)
+    recurring = stored(recurring.select(*key, F.col("first.group").alias("group")), folder, "recurring")
+    first = stored(texts.join(recurring, [*key, "group"], "left_semi").select(*key, "_digest"), folder, "first")
+    return found.join(recurring, key, "left_semi").join(first, [*key, "_digest"], "left_anti").select(*_DOC, "at", "n", "template")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
-    """``docs`` without the lines whose template recurs in ``min_docs`` documents or more.
+    """``docs`` without the lines that recur in ``min_docs`` documents or more; the shortest
+    document with such a line keeps it.
 
-    Every row and column stays; only texts change. Null and empty texts, and documents that are
-    mostly recurring lines, are returned as they are.
+    Every row and column stays; only texts change. Null and empty texts are returned as they are.
     """
-    drop = recurring_lines(docs, id_col, text_col, min_docs).distinct().groupBy(*_DOC).agg(
-        F.collect_list("at").alias("_lines"), F.sum("n").alias("_n"))
+    drop = recurring_lines(docs, id_col, text_col, min_docs).groupBy(*_DOC).agg(F.collect_set("at").alias("_lines"))
     rest = F.filter(F.split(column(text_col), "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    mostly = F.col("_n") > MOST_DROPPED * F.size(plain_words(column(text_col)))
-    text = F.when(F.col("_lines").isNull() | mostly, column(text_col)).otherwise(F.array_join(rest, "\n"))
+    text = F.when(F.col("_lines").isNull(), column(text_col)).otherwise(F.array_join(rest, "\n"))
     joined = docs.join(drop, column(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(column(text_col)) == F.col("_digest")), "left")
     return joined.select(*[text.alias(c) if c == text_col else column(c) for c in docs.columns])
 
