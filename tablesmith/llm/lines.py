@@ -23,6 +23,8 @@ from tablesmith.sources import read_table
 DEPTH = 3
 #: Documents that must share a template, and a word of it.
 MIN_DOCS = 10
+#: Lines of more words are passages, which no two documents share by chance: two are enough.
+LONG = 50
 #: Least share of a template's places that are fixed words.
 FIXED = 0.7
 
@@ -66,7 +68,7 @@ def recurring_lines(
     document, and in copies of it.
     """
     folder = run_dir(docs.sparkSession, "line-templates")
-    enough = F.lit(min_docs)
+    enough = F.when(F.col("n") > LONG, min(2, min_docs)).otherwise(min_docs)
     every = stored(_lines(docs, id_col, text_col), folder, "every")  # texts are parsed once
     leaves = every.select("leaf", "n", "_digest").distinct().groupBy("leaf", "n").count().where(F.col("count") >= enough)
     leaves = stored(leaves.select("leaf"), folder, "leaves")
@@ -97,8 +99,8 @@ def recurring_lines(
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
-    """``docs`` without the lines that recur in ``min_docs`` documents or more; the shortest
-    document with such a line keeps it.
+    """``docs`` without the lines that recur in ``min_docs`` documents or more, or in two if they have
+    over ``LONG`` words; the shortest document with such a line keeps it.
 
     Every row and column stays; only texts change. Null and empty texts are returned as they are.
     """
