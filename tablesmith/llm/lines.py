@@ -3,7 +3,7 @@
 Lines are parsed at fixed depth: by their number of words, then by their leading words, words with
 a digit counting as variable. Within a leaf, a word stays part of the template where enough
 documents have it at its place; the other places are variable fields. Lines whose template recurs
-across documents are boilerplate.
+across documents are boilerplate, and so are lines that recur word for word, digits included.
 Copies and near copies of a document count once, since they share all their lines. Unlike a parser
 that meets lines one by one, the result does not depend on their order.
 """
@@ -36,12 +36,18 @@ _DOC = ["_id", "_digest"]
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A row per line with a word: its document, place, number of words, leaf and masked words."""
-    text = F.regexp_replace(F.regexp_replace(column(text_col), OTHER_SPACE, " "), WITH_DIGIT, VARIABLE)
-    lines = F.transform(F.split(text, "\n"), lambda line, at: let(
-        F.array_remove(F.split(line, " "), ""), lambda words: F.struct(
-            at.alias("at"), F.size(words).alias("n"), F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)).alias("leaf"),
-            F.array_join(words, " ").alias("line"))))
+    """A row per line with a word: its document, place, number of words, leaf and masked words, and
+    its own words as ``verbatim`` where some are masked."""
+    def words(line: Column) -> Column:
+        return F.array_remove(F.split(line, " "), "")
+
+    text = F.regexp_replace(column(text_col), OTHER_SPACE, " ")
+    masked = F.split(F.regexp_replace(text, WITH_DIGIT, VARIABLE), "\n")
+    lines = let(F.split(text, "\n"), lambda own: F.transform(masked, lambda line, at: let(
+        words(line), lambda w: F.struct(
+            at.alias("at"), F.size(w).alias("n"), F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"),
+            F.array_join(w, " ").alias("line"),
+            F.when(F.array_contains(w, VARIABLE), F.array_join(words(F.get(own, at)), " ")).alias("verbatim")))))
     return docs.select(
         column(id_col).alias("_id"), F.xxhash64(column(text_col)).alias("_digest"), F.inline(lines)).where("n > 0").withColumn(
         "masked", F.xxhash64("line"))
@@ -84,7 +90,8 @@ def recurring_lines(
         F.sort_array(F.collect_list(F.struct("place", F.when(F.col("fixed"), F.col("word")).otherwise(VARIABLE).alias("w")))).alias("t"),
         F.avg(F.when(F.col("fixed"), 1).otherwise(0)).alias("share")).where(F.col("share") >= FIXED).select(
         "leaf", "masked", F.array_join(F.transform("t", lambda x: x["w"]), " ").alias("template"))
-    found = stored(lines.join(templates, ["leaf", "masked"]).select(*_DOC, "at", "n", "leaf", "template"), folder, "found")
+    either = F.explode(F.array_compact(F.array("template", "verbatim"))).alias("template")
+    found = stored(lines.join(templates, ["leaf", "masked"], "left").select(*_DOC, "at", "n", "leaf", either), folder, "found")
     key = ["template", "leaf"]
     texts = found.select(*key, "n", "_digest").distinct()
     shared = texts.groupBy(*key, "n").count().where(F.col("count") >= enough)
