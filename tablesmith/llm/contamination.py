@@ -51,6 +51,14 @@ def find_contamination(
     the documents, never more memory. Null texts have no words; repeated rows and null ids keep
     their rows; an empty benchmark hits nothing.
     """
+    return _per_row(docs, items, window, id_col, text_col, item_id_col, item_text_col, block_rows).drop("_digest")
+
+
+def _per_row(
+    docs: DataFrame, items: DataFrame, window: int, id_col: str, text_col: str, item_id_col: str = "item_id",
+    item_text_col: str = "text", block_rows: int = 20_000,
+) -> DataFrame:
+    """The rows of ``find_contamination`` with ``_digest`` of the text, to tell rows apart that share an id."""
     windows = item_windows(items, window, item_id_col, item_text_col)
     blocks = max(1, -(-windows.count() // block_rows))
     block_of = F.pmod(F.xxhash64("window"), F.lit(blocks))
@@ -61,7 +69,7 @@ def find_contamination(
         F.collect_set("_span").alias("_spans"), F.collect_set("items").alias("_items"))
     # each block sees every row of the documents once, repeated rows included
     return per_doc.select(
-        F.col("_id").alias(id_col), F.col("n_words").cast("long"),
+        F.col("_id").alias(id_col), "_digest", F.col("n_words").cast("long"),
         covered(F.col("_spans")).cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten("_items"))).alias("items"),
         F.explode(F.array_repeat(F.lit(0), (F.col("_seen") / blocks).cast("int"))).alias("_copy"),
@@ -97,6 +105,7 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage; all columns unchanged."""
-    hit = find_contamination(docs, items, id_col=id_col, text_col=text_col).where("n_hit > 0")
-    flagged = hit.select(column(id_col).alias("_hit_id")).distinct()
-    return docs.join(flagged, column(id_col).eqNullSafe(F.col("_hit_id")), "left_anti")
+    hit = _per_row(docs, items, 10, id_col, text_col).where("n_hit > 0")
+    flagged = hit.select(column(id_col).alias("_hit_id"), F.col("_digest").alias("_hit_digest")).distinct()
+    same = column(id_col).eqNullSafe(F.col("_hit_id")) & (F.xxhash64(column(text_col)) == F.col("_hit_digest"))
+    return docs.join(flagged, same, "left_anti")
