@@ -104,7 +104,8 @@ def scan_new(
         column(id_col).alias("_id"), F.coalesce(column(text_col), F.lit("")).alias("text"),
         blob_of(column(text_col)).alias("_blob"))
     texts = texts.join(due.hint("shuffle_hash"), (F.col("_blob") == F.col("blob")) & F.col("_id").eqNullSafe(F.col("id")))
-    found = _matches(texts.select("blob", "due", "text"), rules).groupBy("blob").agg(
+    texts = texts.select("blob", "due", "text").dropDuplicates(["blob"])  # repeated rows share id and text
+    found = _matches(texts, rules).groupBy("blob").agg(
         F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind", "rule"))).alias("findings"))
     return due.join(found, "blob", "left").select(
         "blob", F.col("due").alias("rules"), F.coalesce("findings", F.array().cast(_FINDINGS)).alias("findings"))
