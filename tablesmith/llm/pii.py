@@ -44,11 +44,21 @@ _WOMAN, _MAN = r"Mrs|Ms|Miss|Frau|Mme|Sra|Señora|Madame", r"Mr|Herr|M|Sr|Señor
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: A stretch that may hold numbers of interest, and what they look like within it.
-DIGITS = re.compile(r"\+?\d[\d ().-]{5,}\d")
+DIGITS = re.compile(r"[+(]?\d[\d ().-]{5,}\d")
 NUMBER = re.compile(
     rf"(?P<ip>(?<![\d.]){_BYTE}\.{_BYTE}\.{_BYTE}\.{_BYTE}(?![\d]|\.\d))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d))"
-    r"|(?P<card>(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?![\w-]))")
+    r"|(?P<phone>(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"  # North America
+    r"|[1-9]\d{0,2}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d){5,13})(?!\d)"
+    r"|(?<![\w+.-])(?:1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+    # an area code or the like with its leading zero, but no date
+    r"|(?<![\w+.-])(?!\d\d([ .-])\d\d\3\d{4}(?!\d))(?:\(0\d{1,4}\) ?|0\d{1,4}[ .-])\d(?:[ .-]?\d){5,8}(?![\w-]))")
+#: Usual groupings of card numbers. Four by four digits are taken as they are, others with a right check digit.
+FOUR_BY_FOUR = re.compile(r"(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?![\w-])")
+CARDS = (
+    re.compile(r"(?<![\w-])\d{13,19}(?![\w-])"),
+    re.compile(r"(?<![\w-])\d{4}[ -]\d{6}[ -]\d{4,5}(?![\w-])"),
+    re.compile(r"(?<![\w-])\d{4}(?:[ -]\d{4}){2,3}[ -]\d{1,3}(?![\w-])"),
+)
 NAME = regex.compile(
     rf"\b(?:{_WOMAN}|{_MAN}|Dr)\.? (?P<name>\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?)")
 _TITLE = re.compile(rf"(?:{_WOMAN}|{_MAN}|Dr)\.? ")
@@ -123,8 +133,16 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
             new = _letters(new, key)
         return _fill(value, new)
     if kind == "phone":
-        country = len(value[1:].split(" ")[0].split("-")[0].split("(")[0]) if " " in value or "-" in value else 1
-        return _fill(value, digits[:country] + _letters(digits[country:], key))
+        if value[0] == "+":
+            first = re.split(r"[ .(-]", value[1:])[0]
+            country = len(first) if len(first) < len(value) - 1 else 1
+        else:
+            country = int(len(digits) == 11 and digits[0] == "1")
+        rest = digits[country:]
+        new = _letters(rest, key)
+        while (new[0] == "0") != (rest[0] == "0"):  # a leading zero marks an area code
+            new = _letters(new, key)
+        return _fill(value, digits[:country] + new)
     if kind == "email":
         local, _, domain = value.partition("@")
         host, _, top = domain.rpartition(".")
@@ -143,11 +161,16 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of every entity, from left to right without overlap."""
     found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
     for zone in DIGITS.finditer(text):
-        found += [(m.lastgroup, *m.span()) for m in NUMBER.finditer(text, zone.start(), min(zone.end() + 1, len(text)))]
+        span = zone.start(), min(zone.end() + 1, len(text))
+        found += [("ip" if m["ip"] else "phone", *m.span()) for m in NUMBER.finditer(text, *span)]
+        if zone.end() - zone.start() >= 13:
+            found += [("card", *m.span()) for m in FOUR_BY_FOUR.finditer(text, *span)]
+            found += [("card", *m.span()) for form in CARDS for m in form.finditer(text, *span)
+                      if _checks_out("".join(filter(str.isdigit, m[0])))]
     if _TITLE.search(text):
         found += [("name", *m.span("name")) for m in NAME.finditer(text)]
     apart: list[tuple[str, int, int]] = []
-    for each in sorted(found, key=lambda f: f[1:]):
+    for each in sorted(found, key=lambda f: (f[1], -f[2])):
         if not apart or each[1] >= apart[-1][2]:
             apart.append(each)
     return apart
