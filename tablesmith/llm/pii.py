@@ -1,6 +1,7 @@
 """Personal data replaced by surrogates.
 
-Addresses, phone and card numbers and titled names are found by pattern. A surrogate is a keyed
+Addresses, phone and card numbers and titled names are found by pattern; a name found with a title is
+also replaced where the document mentions it without one. A surrogate is a keyed
 permutation of the entity's own characters: digits give digits, vowels vowels of the same script and
 case, so type and format stay, and given names are exchanged for names of the same gender and
 script. One entity has one surrogate everywhere. Permutations keep different entities apart; a pass
@@ -157,6 +158,17 @@ def _name(part: str, key: bytes) -> str:
     return _letters(part, key)
 
 
+def _names(text: str) -> list[tuple[str, int, int]]:
+    """Names with a title, and every other mention of these full names and surnames."""
+    titled = [m.span("name") for m in NAME.finditer(text)]
+    names = {text[a:b] for a, b in titled}
+    names |= {name.split(" ")[-1] for name in names}
+    if not names:
+        return []
+    mention = regex.compile(r"\b(?:\L<names>)\b", names=sorted(names))
+    return [("name", *span) for span in {*titled, *(m.span() for m in mention.finditer(text))}]
+
+
 def find_entities(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of every entity, from left to right without overlap."""
     found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
@@ -168,7 +180,7 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
             found += [("card", *m.span()) for form in CARDS for m in form.finditer(text, *span)
                       if _checks_out("".join(filter(str.isdigit, m[0])))]
     if _TITLE.search(text):
-        found += [("name", *m.span("name")) for m in NAME.finditer(text)]
+        found += _names(text)
     apart: list[tuple[str, int, int]] = []
     for each in sorted(found, key=lambda f: (f[1], -f[2])):
         if not apart or each[1] >= apart[-1][2]:
