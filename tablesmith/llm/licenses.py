@@ -67,11 +67,35 @@ def _prefixes(templates: DataFrame, counts: DataFrame) -> DataFrame:
         "label", "phrase", "words", "tokens", "need", F.col("_p.word").alias("rare"))
 
 
-def _best_run(near: Column, pos: Column, words: Column, tokens: Column) -> Column:
-    """The most template words in any run of the template's length that holds place ``pos``."""
-    length = F.size(words)
-    starts = F.sequence(F.greatest(pos - length + 2, F.lit(1)), pos + 1)
-    return F.array_max(F.transform(starts, lambda s: F.size(F.array_intersect(F.slice(near, s, length), tokens))))
+def _runs(pair: dict[str, Column]) -> Column:
+    """Every run of the template's length that holds place ``at`` of ``near`` and has enough of its words.
+
+    ``missed`` and ``moved`` count the words that the run lacks and the places where it differs.
+    """
+    near, words, tokens, length = pair["near"], pair["words"], pair["tokens"], F.size(pair["words"])
+    starts = F.sequence(F.greatest(pair["at"] - length + 2, F.lit(1)), pair["at"] + 1)
+
+    def run(start: Column) -> Column:
+        part = F.slice(near, start, length)
+        met = F.size(F.array_intersect(part, tokens))
+        return F.when(met >= pair["need"], F.struct(
+            (F.size(tokens) - met).alias("missed"),
+            F.size(F.filter(F.zip_with(part, words, lambda a, b: a.eqNullSafe(b)), lambda same: ~same)).alias("moved"),
+            (pair["first"] + start - 1).cast("long").alias("start"), (pair["first"] + start - 1 + F.size(part)).cast("long").alias("end"),
+            F.xxhash64(words).alias("template"), pair["label"].alias("label"), (met / F.size(tokens)).alias("score")))
+
+    return F.array_compact(F.transform(starts, run))
+
+
+def _blocks(runs: Column) -> Column:
+    """The best runs of each template that don't overlap, as ``start, end, label, score``."""
+    def add(kept: Column, run: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["template"] == run["template"]) & (k["start"] < run["end"]) & (run["start"] < k["end"]))
+        return F.when(taken, kept).otherwise(F.array_append(kept, run))
+
+    best = F.aggregate(F.array_sort(runs), F.slice(runs, 1, 0), add)
+    return F.array_sort(F.array_distinct(F.transform(best, lambda r: F.struct(
+        r["start"].alias("start"), r["end"].alias("end"), r["label"].alias("label"), r["score"].alias("score")))))
 
 
 def find_licenses(
@@ -79,8 +103,9 @@ def find_licenses(
     phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
 ) -> DataFrame:
     """One row per document: ``id_col``, ``n_words``, ``places`` (start word and label of every
-    phrase), ``labels`` (all labels found, sorted) and ``score`` (largest share of a template's words
-    found in one run; 0 without a match).
+    phrase), ``notices`` (start word, end, label and score of every block of text that matches a notice;
+    the score is the share of the notice's words found), ``labels`` (all labels found, sorted) and ``score`` (the highest of a notice, 1 with a
+    phrase, 0 without a match).
 
     Null texts have no words; repeated rows and null ids keep their rows.
     """
@@ -97,28 +122,29 @@ def find_licenses(
         "start", F.when(F.col("phrase"), F.col("pos") - F.array_position("words", F.col("rare")).cast("int") + 1))
     exact = F.when(F.col("start") >= F.col("first"), F.slice(
         "near", F.col("start") - F.col("first") + 1, F.size("words")) == F.col("words"))
-    met = F.when(F.size("near") >= F.col("need"), _best_run(F.col("near"), at, F.col("words"), F.col("tokens")))
-    share = F.when(F.col("phrase"), F.when(exact, 1.0)).when(met >= F.col("need"), met / F.size("tokens"))
-    found = pairs.withColumn("share", share)
+    pair = {name: F.col(name) for name in ("near", "first", "words", "tokens", "need", "label")} | {"at": at}
+    found = pairs.withColumn("runs", F.when(~F.col("phrase") & (F.size("near") >= F.col("need")), _runs(pair)))
     per_doc = found.groupBy("_id", "_digest").agg(
         F.count(F.when(F.col("word").isNull(), 1)).cast("int").alias("_copies"),
         F.max(F.when(F.col("word").isNull(), F.col("pos"))).cast("long").alias("n_words"),
-        F.collect_set(F.when(F.col("share").isNotNull() & F.col("phrase"), F.struct(
+        F.collect_set(F.when(F.col("phrase") & exact, F.struct(
             F.col("start").cast("long").alias("start"), "label"))).alias("places"),
-        F.collect_set(F.when(F.col("share").isNotNull(), F.col("label"))).alias("labels"),
-        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"))
+        F.array_distinct(F.flatten(F.collect_list("runs"))).alias("_runs")).withColumn("notices", _blocks(F.col("_runs")))
+    labels = F.array_union(F.col("places")["label"], F.col("notices")["label"])
+    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.col("notices")["score"]), F.lit(0.0)))
     return per_doc.select(
-        F.col("_id").alias(id_col), "n_words", F.sort_array("places").alias("places"),
-        F.sort_array("labels").alias("labels"), "score",
+        F.col("_id").alias(id_col), "n_words", F.sort_array("places").alias("places"), "notices",
+        F.sort_array(labels).alias("labels"), score.alias("score"),
         F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """For every document, where licence phrases stand and which licences its notices name."""
+    """For every document, where licence phrases and notices stand and which licences they name."""
     found = find_licenses(read_table(spark, root, "documents"))
     starts = F.transform("places", lambda p: p["start"])
     labels = F.sort_array(F.array_distinct(F.transform("places", lambda p: p["label"])))
     return found.select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-        F.array_join(labels, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+        F.array_join(labels, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+        F.array_join(F.transform("notices", lambda b: F.concat_ws(":", b["label"], b["start"], b["end"], F.round(b["score"], 3))), ",").alias("notices"))
