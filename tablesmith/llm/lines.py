@@ -4,8 +4,9 @@ Lines are parsed at fixed depth: by their number of words, then by their leading
 a digit counting as variable. Within a leaf, a word stays part of the template where enough
 documents have it at its place; the other places are variable fields. Lines whose template recurs
 across documents are boilerplate, and so are lines that recur word for word, digits included.
-Copies and near copies of a document count once, since they share all their lines. Unlike a parser
-that meets lines one by one, the result does not depend on their order.
+Copies and near copies of a document count once: each line belongs to the shortest document that has
+it, and a document that owes two thirds of its words to one other document counts as that one.
+Unlike a parser that meets lines one by one, the result does not depend on their order.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.near_duplicates import near_duplicates
-from tablesmith.llm.tables import stored
+from tablesmith.llm.tables import discard, stored
 from tablesmith.llm.words import column, let
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
@@ -27,6 +27,8 @@ MIN_DOCS = 10
 LONG = 50
 #: Least share of a template's places that are fixed words.
 FIXED = 0.7
+#: Least share of a document's words in lines of one other document that makes it a copy of that one.
+COPIED = 2 / 3
 
 VARIABLE = "<*>"
 #: White space inside a line other than blanks, and words with a digit.
@@ -36,8 +38,8 @@ _DOC = ["_id", "_digest"]
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A row per line with a word: its document, place, number of words, leaf and masked words, and
-    its own words as ``verbatim`` where some are masked."""
+    """A row per line with a word: its document and the length of that, place, number of words, leaf and
+    masked words, and its own words as ``verbatim`` where some are masked."""
     def words(line: Column) -> Column:
         return F.array_remove(F.split(line, " "), "")
 
@@ -49,19 +51,19 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             F.array_join(w, " ").alias("line"),
             F.when(F.array_contains(w, VARIABLE), F.array_join(words(F.get(own, at)), " ")).alias("verbatim")))))
     return docs.select(
-        column(id_col).alias("_id"), F.xxhash64(column(text_col)).alias("_digest"), F.inline(lines)).where("n > 0").withColumn(
+        column(id_col).alias("_id"), F.xxhash64(column(text_col)).alias("_digest"), F.length(column(text_col)).alias("length"),
+        F.inline(lines)).where("n > 0").withColumn(
         "masked", F.xxhash64("line"))
 
 
-def _copy_groups(docs: DataFrame, digests: DataFrame, text_col: str, folder: str) -> DataFrame:
-    """``_digest, group, length`` of the texts in ``digests``: near copies share a group, and
-    ``length`` is that of the shortest text in it."""
-    texts = docs.select(F.xxhash64(column(text_col)).alias("_digest"), column(text_col).alias("text")).join(
-        digests, "_digest", "left_semi").dropDuplicates(["_digest"])
-    texts = stored(texts, folder, "texts")
-    groups = near_duplicates(texts, "_digest", "text").select("_digest", F.col("component_id").alias("group"))
-    groups = stored(groups.join(texts.select("_digest", F.length("text").alias("length")), "_digest"), folder, "groups")
-    return groups.drop("length").join(groups.groupBy("group").agg(F.min("length").alias("length")), "group")
+def _copy_groups(every: DataFrame) -> DataFrame:
+    """``_digest, group`` of each text: the ``length, _digest`` of the text it copies, or its own."""
+    me = F.struct("length", "_digest")
+    owners = every.groupBy("masked").agg(F.min(me).alias("owner"))
+    owed = every.join(owners, "masked").groupBy("_digest", "length", "owner").agg(F.sum("n").alias("words"))
+    most = owed.groupBy("_digest", "length").agg(F.max(F.struct("words", "owner")).alias("most"), F.sum("words").alias("words"))
+    copied = F.col("most.words") >= COPIED * F.col("words")
+    return most.select("_digest", F.when(copied, F.col("most.owner")).otherwise(me).alias("group"))
 
 
 def recurring_lines(
@@ -73,7 +75,8 @@ def recurring_lines(
     One occurrence of each template is left out, so that no text is lost: the one in the shortest
     document, and in copies of it.
     """
-    folder = run_dir(docs.sparkSession, "line-templates")
+    spark = docs.sparkSession
+    folder = run_dir(spark, "line-templates")
     enough = F.when(F.col("n") > LONG, min(2, min_docs)).otherwise(min_docs)
     every = stored(_lines(docs, id_col, text_col), folder, "every")  # texts are parsed once
     leaves = every.select("leaf", "n", "_digest").distinct().groupBy("leaf", "n").count().where(F.col("count") >= enough)
@@ -95,13 +98,14 @@ def recurring_lines(
     key = ["template", "leaf"]
     texts = found.select(*key, "n", "_digest").distinct()
     shared = texts.groupBy(*key, "n").count().where(F.col("count") >= enough)
-    texts = stored(texts.join(shared.select(*key), key, "left_semi"), folder, "shared")
-    groups = _copy_groups(docs, texts.select("_digest").distinct(), text_col, folder)
-    texts = stored(texts.join(groups, "_digest"), folder, "grouped")
-    recurring = texts.groupBy(*key, "n", "group", "length").agg(F.lit(1)).groupBy(*key, "n").agg(
-        F.count(F.lit(1)).alias("count"), F.min(F.struct("length", "group")).alias("first")).where(F.col("count") >= enough)
-    recurring = stored(recurring.select(*key, F.col("first.group").alias("group")), folder, "recurring")
+    groups = stored(_copy_groups(every), folder, "groups")
+    texts = stored(texts.join(shared.select(*key), key, "left_semi").join(groups, "_digest"), folder, "grouped")
+    recurring = texts.groupBy(*key, "n", "group").agg(F.lit(1)).groupBy(*key, "n").agg(
+        F.count(F.lit(1)).alias("count"), F.min("group").alias("group")).where(F.col("count") >= enough)
+    recurring = stored(recurring.select(*key, "group"), folder, "recurring")
     first = stored(texts.join(recurring, [*key, "group"], "left_semi").select(*key, "_digest"), folder, "first")
+    for name in ("every", "leaves", "lines", "masked", "groups", "grouped"):
+        discard(spark, folder, name)
     return found.join(recurring, key, "left_semi").join(first, [*key, "_digest"], "left_anti").select(*_DOC, "at", "n", "template")
 
 

@@ -1,11 +1,13 @@
 """Near-duplicate documents by an exact n-gram Jaccard join over prefix trees.
 
 A document is the set of its five-word shingles. Two link when their sets have a Jaccard similarity
-of at least 0.75, and linked documents form components. A set can only have a partner if three
-quarters of its shingles occur elsewhere, which rules most documents out after one count. The rest
-are ordered globally by frequency, grouped by the rare shingles that partners must share, and
-joined inside each group: sets are stored in a prefix tree, a search carries the overlap down shared
-paths, and leaves out subtrees that are too short to reach the similarity or already linked.
+of at least 0.75, and linked documents form components. Texts with the same words count as one from
+the start. A set can only have a partner if three quarters of its shingles occur in other texts,
+which rules most texts out after a count over part of the shingles. That part comes first in a
+global order, rare shingles before common ones; partners must share one of the first shingles, so
+sets are grouped by these and joined inside each group: sets are stored in a prefix tree, a search
+carries the overlap down shared paths, and leaves out subtrees that are too short to reach the
+similarity or already linked.
 """
 
 from __future__ import annotations
@@ -13,20 +15,21 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.tables import stored
+from tablesmith.llm.tables import discard, stored
 from tablesmith.llm.words import ascii_lower, column, let, plain_words, shingle_hashes
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
 
 SHINGLE = 5
-#: Share of the hash space that the first count looks at.
-FIRST_COUNT = 0.4
-#: Documents that one task joins with each other; larger groups are joined block by block.
-BLOCK = 4000
+#: Share of all shingles that are counted.
+COUNTED = 0.4
+#: Sets, and shingles in them, that one task joins with each other; larger groups are joined block by block.
+BLOCK, BLOCK_SHINGLES = 4000, 4_000_000
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -133,6 +136,7 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
         small = large.join(below, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         step += 1
         edges = stored(small.union(below).distinct(), folder, f"edges-{step}")
+        discard(edges.sparkSession, folder, f"edges-{step - 1}")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break
@@ -141,13 +145,26 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
+def _words(text: Column) -> Column:
+    return plain_words(ascii_lower(text))
+
+
+def _key(text: Column) -> Column:
+    """A hash of the lower-cased words of a text, null without words."""
+    return let(_words(text), lambda words: F.when(F.size(words) > 0, F.xxhash64(words)))
+
+
 def shingle_set(text: Column) -> Column:
     """The distinct shingles of a text as hashes. A shorter text is one shingle, an empty one has none."""
     def shingles(words: Column) -> Column:
         whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<long>"))
         return F.when(F.size(words) < SHINGLE, whole).otherwise(F.array_distinct(shingle_hashes(words, SHINGLE)))
 
-    return let(plain_words(ascii_lower(text)), shingles)
+    return let(_words(text), shingles)
+
+
+def _is_counted(shingle: Column) -> Column:
+    return F.pmod(shingle, F.lit(1000)) < int(1000 * COUNTED)
 
 
 def _most_unshared(n: Column) -> Column:
@@ -155,94 +172,111 @@ def _most_unshared(n: Column) -> Column:
     return n - F.ceil(n * 0.75)
 
 
-def _may_have_partner(sets: DataFrame) -> DataFrame:
-    """Ids of sets that a count over part of the hash space doesn't rule out."""
-    part = F.filter("shingles", lambda h: F.pmod(h, F.lit(1000)) < int(1000 * FIRST_COUNT))
-    owners = sets.select("id", F.explode(part).alias("h")).groupBy("h").agg(F.min("id").alias("id"), F.max("id").alias("other"))
-    return owners.where("id = other").groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
+def _open_texts(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Keys of the texts that may have a partner: few enough of the counted shingles are theirs alone."""
+    each = texts.select("key", F.explode(F.filter(shingle_set(F.col("text")), _is_counted)).alias("h"))
+    owners = each.groupBy("h").agg(F.min("key").alias("key"), F.max("key").alias("other"))
+    alone = owners.where("key = other").groupBy("key").agg(F.count(F.lit(1)).alias("alone"))
+    return rows.where("key is not null").select("key", "n").distinct().join(alone, "key", "left").where(
+        F.coalesce("alone", F.lit(0)) <= _most_unshared(F.col("n"))).select("key")
+
 
+def _first_shingles(sets: DataFrame) -> DataFrame:
+    """``key, h``: of each set, the first shingles in the global order, one of which any partner shares.
 
-def _ordered_sets(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Sets that can have a partner, their shared shingles from common to rare, and rows
-    ``id, h`` of the rare shingles of which partners must share one."""
-    each = sets.select("id", "n", F.explode("shingles").alias("h"))
+    Counted shingles come first, by the number of sets that have them; the others follow by their hash.
+    """
+    sets = sets.withColumn("counted", F.size(F.filter("shingles", _is_counted)))
+    length = (_most_unshared(F.col("n")) + 1).cast("int")
+    each = sets.select("key", "n", "counted", F.explode(F.filter("shingles", _is_counted)).alias("h"))
     common = each.groupBy("h").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    shared = each.join(common, "h").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("s"))
-    spare = _most_unshared(F.col("n")) - (F.col("n") - F.size("s")) + 1
-    kept = stored(shared.withColumn("spare", spare.cast("int")).where("spare > 0"), folder, "ordered")
-    rare = kept.select("id", F.explode(F.slice("s", F.lit(1), F.col("spare"))["h"]).alias("h"))
-    return kept.select("id", "n", "s"), rare
+    shared = each.join(common, "h").groupBy("key", "n", "counted").agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("s"))
+    left = length - (F.col("counted") - F.size("s"))  # shingles of one set only are the rarest
+    inside = shared.where(left > 0).select("key", F.explode(F.slice("s", F.lit(1), left)["h"]).alias("h"))
+    others = F.slice(F.filter("shingles", lambda h: ~_is_counted(h)), F.lit(1), length - F.col("counted"))
+    return inside.union(sets.where(length > F.col("counted")).select("key", F.explode(others).alias("h")))
 
 
 def _join_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links among the sets of one block, or between its two halves."""
-    tree, ids, later = PrefixTree(), [], []
+    """Links among the sets of one block, or between two blocks."""
+    keys: list[int] = []
+    later: list[bool] = []
+    sets: list[np.ndarray] = []
+    for batch in batches:
+        keys += batch["key"].to_pylist()
+        later += batch["second"].to_pylist()
+        sets += [value.values.to_numpy() for value in batch["shingles"]]
+    # places in the order of the tree, common shingles first; those of one set only lead nowhere
+    each, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.empty(len(each), np.int64)
+    order[np.argsort(-count, kind="stable")] = np.arange(len(each))
+    shared = int((count > 1).sum())
+    tree, ids = PrefixTree(), []
     a: list[int] = []
     b: list[int] = []
-    for batch in batches:
-        rows = zip(*(batch.column(name).to_pylist() for name in ("id", "n", "second", "df", "h")))
-        for i, n, second, df, h in rows:
-            tokens = tuple(sorted(t - (f << 64) for f, t in zip(df, h)))  # common ones first
-            if second:
-                later.append((i, n, tokens))
+    ends = np.cumsum([len(tokens) for tokens in sets])
+    for second in (False, True):
+        for key, is_second, size, end in zip(keys, later, map(len, sets), ends):
+            if is_second != second:
                 continue
-            for k in tree.add(tokens, n):
-                a.append(i)
-                b.append(ids[k])
-            ids.append(i)
-    for i, n, tokens in later:
-        for k in tree.link(tokens, n):
-            a.append(i)
-            b.append(ids[k])
+            tokens = np.sort(order[place[end - size:end]])
+            tokens = tuple(tokens[:np.searchsorted(tokens, shared)].tolist())
+            linked = tree.link(tokens, size) if second else tree.add(tokens, size)
+            a += [key] * len(linked)
+            b += [ids[k] for k in linked]
+            if not second:
+                ids.append(key)
     yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def similar_sets(sets: DataFrame, folder: str) -> DataFrame:
-    """Links ``a, b`` between sets (``id, n, shingles``) that join every component of similar sets."""
-    ordered, rare = _ordered_sets(sets, folder)
-    # sets that share a rare shingle belong together: each shingle ties its sets to the smallest id
-    first = rare.groupBy("h").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
-    groups = components(rare.join(first, "h").select("a", F.col("id").alias("b")), f"{folder}/groups")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = ordered.join(groups, F.col("id") == F.col("node")).join(sizes, "component").withColumn(
-        "mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    """Links ``a, b`` between the keys of sets (``key, n, shingles``) that join every component of similar sets."""
+    first = stored(_first_shingles(sets), folder, "first")
+    # sets that share such a shingle belong together: each shingle ties its sets to the smallest key
+    ties = first.groupBy("h").agg(F.min("key").alias("a"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
+    groups = components(first.join(ties, "h").select("a", F.col("key").alias("b")), f"{folder}/groups")
+    discard(sets.sparkSession, folder, "first")
+    # only the ids of sets are joined to the long ones, and never broadcast, as they grow with the input
+    placed = sets.join(groups.hint("merge"), F.col("key") == F.col("node"))
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    sizes = sets.select("key", "n").join(groups, F.col("key") == F.col("node")).groupBy("component").agg(blocks.alias("blocks"))
+    placed = placed.join(sizes, "component").withColumn("mine", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
         F.least(k, "mine").alias("i"), F.greatest(k, "mine").alias("j")))
-    tasks = placed.select("component", "id", "n", "s", "mine", F.explode(others).alias("t")).select(
-        "component", "t.i", "t.j", "id", "n", (F.col("t.i") < F.col("mine")).alias("second"),
-        F.col("s")["df"].alias("df"), F.col("s")["h"].alias("h"))
+    tasks = placed.select("component", "key", "shingles", "mine", F.explode(others).alias("t")).select(
+        "component", "t.i", "t.j", "key", (F.col("t.i") < F.col("mine")).alias("second"), "shingles")
     return tasks.groupBy("component", "i", "j").applyInArrow(_join_group, "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per row of ``docs``: ``id``, ``key``, ``n`` shingles and ``group``, a key that the texts of a
+    component share; key and group are null for texts without words."""
+    spark = docs.sparkSession
+    folder = run_dir(spark, "near-duplicates")
+    texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text"), _key(column(text_col)).alias("key"))
+    rows = stored(texts.select("id", "key", F.size(shingle_set(F.col("text"))).alias("n")), folder, "rows")
+    open_ = stored(_open_texts(texts, rows), folder, "open")
+    # copies go in their own task already, so a text that many documents have is sent once a task
+    left = texts.where("key is not null").groupBy("key").agg(F.first("text").alias("text")).join(open_.hint("merge"), "key", "left_semi")
+    sets = stored(left.select("key", F.array_sort(shingle_set(F.col("text"))).alias("shingles")).withColumn("n", F.size("shingles")), folder, "sets")
+    linked = stored(components(similar_sets(sets, folder), f"{folder}/links"), folder, "linked")
+    for name in ("open", "sets", "groups", "links"):
+        discard(spark, folder, name)
+    return rows.join(linked, F.col("key") == F.col("node"), "left").select("id", "key", "n", F.coalesce("component", "key").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``n_shingles`` and ``component_id``, the smallest id it
     reaches over links.
 
-    Ids are whole numbers. Documents without words, and those without an id, link with nothing; rows
-    that share an id count as one document with the shingles of all of them.
+    Ids are whole numbers. Documents without words link with nothing. Rows without an id are linked,
+    but lend no id to a component, and texts that share an id are documents of their own.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "near-duplicates")
-    def sets_of(rows: DataFrame) -> DataFrame:
-        return rows.select(column(id_col).cast("long").alias("id"), shingle_set(column(text_col)).alias("shingles"))
-
-    sets = sets_of(docs)
-    alone = _may_have_partner(sets)
-    sizes = stored(sets.select("id", F.size("shingles").alias("n")), folder, "sizes")
-    open_ = sizes.where("n > 0 and id is not null").join(alone, "id", "left").where(
-        F.coalesce("alone", F.lit(0)) <= _most_unshared(F.col("n")))
-    open_ = stored(open_.select(F.col("id").alias("_open")).distinct(), folder, "open")
-    left = sets_of(docs.join(open_, column(id_col) == F.col("_open"), "left_semi"))
-    left = left.select("id", F.size("shingles").alias("n"), F.sort_array("shingles").alias("shingles"))
-    left = stored(left.withColumn("key", F.xxhash64(F.lit(1), "shingles")).withColumn("key2", F.xxhash64(F.lit(2), "shingles")), folder, "sets")
-    classes = left.groupBy("n", "key", "key2").agg(F.min("id").alias("first"))
-    copies = left.select("id", "n", "key", "key2").join(classes, ["n", "key", "key2"]).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    firsts = left.join(classes.select(F.col("first").alias("_first")), F.col("id") == F.col("_first"), "left_semi")
-    links = similar_sets(firsts.select("id", "n", "shingles"), folder)
-    linked = components(copies.union(links), f"{folder}/links")
-    return sizes.join(linked, F.col("id") == F.col("node"), "left").select(
+    rows = _grouped(docs, id_col, text_col)
+    least = rows.where("group is not null").groupBy("group").agg(F.min("id").alias("least"))
+    return rows.join(least, "group", "left").select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
-        F.coalesce("component", "id").alias("component_id"))
+        F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("least")).alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -251,6 +285,15 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each component of near duplicates; columns unchanged."""
-    later = near_duplicates(docs, id_col, text_col).where(F.col("component_id") != column(id_col))
-    return docs.join(later.select(column(id_col).alias("_later")), column(id_col) == F.col("_later"), "left_anti")
+    """``docs`` with one row of each component of near duplicates, that with the smallest id; columns unchanged.
+
+    A row without an id stays only if none of the component has one, and of texts that share the
+    smallest id one stays. Texts without words are no duplicates of each other and all stay. Rows
+    that repeat both id and words can't be told apart, so they stay or go together.
+    """
+    rows = _grouped(docs, id_col, text_col).where("group is not null")
+    best = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("b"))
+    later = rows.join(best, "group").where(~(F.col("id").eqNullSafe(F.col("b.id")) & (F.col("key") == F.col("b.key")))).select(
+        F.col("id").alias("_later"), F.col("key").alias("_key")).distinct()
+    same = column(id_col).cast("long").eqNullSafe(F.col("_later")) & (_key(column(text_col)) == F.col("_key"))
+    return docs.join(later, same, "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Whether Spark removes the shuffle files of a query when it ends.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,3 +23,9 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     finally:
         conf.set(CLEAN_UP, before)
     return df.sparkSession.read.parquet(f"{folder}/{name}")
+
+
+def discard(spark: SparkSession, folder: str, name: str) -> None:
+    """Remove a table that ``stored`` wrote into this run's folder, once nothing reads it any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
