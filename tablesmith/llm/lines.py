@@ -50,10 +50,10 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             at.alias("at"), F.size(w).alias("n"), F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"),
             F.array_join(w, " ").alias("line"),
             F.when(F.array_contains(w, VARIABLE), F.array_join(words(F.get(own, at)), " ")).alias("verbatim")))))
-    return docs.select(
-        column(id_col).alias("_id"), F.xxhash64(column(text_col)).alias("_digest"), F.length(column(text_col)).alias("length"),
-        F.inline(lines)).where("n > 0").withColumn(
-        "masked", F.xxhash64("line"))
+    # a text is measured once, not once a line
+    each = docs.select(column(id_col).alias("_id"), F.xxhash64(column(text_col)).alias("_digest"),
+                       F.length(column(text_col)).alias("length"), lines.alias("_lines"))
+    return each.select(*_DOC, "length", F.inline("_lines")).where("n > 0").withColumn("masked", F.xxhash64("line"))
 
 
 def _copy_groups(every: DataFrame) -> DataFrame:
@@ -118,7 +118,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     drop = recurring_lines(docs, id_col, text_col, min_docs).groupBy(*_DOC).agg(F.collect_set("at").alias("_lines"))
     rest = F.filter(F.split(column(text_col), "\n"), lambda line, i: ~F.array_contains("_lines", i))
     text = F.when(F.col("_lines").isNull(), column(text_col)).otherwise(F.array_join(rest, "\n"))
-    joined = docs.join(drop, column(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(column(text_col)) == F.col("_digest")), "left")
+    # the lines grow with the documents, so they are not broadcast
+    joined = docs.join(drop.hint("merge"), column(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(column(text_col)) == F.col("_digest")), "left")
     return joined.select(*[text.alias(c) if c == text_col else column(c) for c in docs.columns])
 
 

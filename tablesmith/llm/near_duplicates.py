@@ -296,4 +296,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     later = rows.join(best, "group").where(~(F.col("id").eqNullSafe(F.col("b.id")) & (F.col("key") == F.col("b.key")))).select(
         F.col("id").alias("_later"), F.col("key").alias("_key")).distinct()
     same = column(id_col).cast("long").eqNullSafe(F.col("_later")) & (_key(column(text_col)) == F.col("_key"))
-    return docs.join(later, same, "left_anti")
+    return docs.join(later.hint("merge"), same, "left_anti")
