@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.ordering import ordinals
-from tablesmith.operators.relational import join_null_safe
+from tablesmith.operators.relational import join_group_figures, join_null_safe
 from tablesmith.operators.stats import exact_quantiles
 
 
@@ -20,15 +20,17 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), fac
     """Per column and group: n, q1, median, q3 (linear interpolation), whiskers at the most
     extreme values within ``factor`` IQR of the quartiles, and the count of values outside."""
     keys = list(by)
-    long = df.select(*keys, F.explode(F.array(*[
+    row = F.xxhash64(*keys, *columns).alias("_row")
+    cells = df.select(*keys, row, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns
-    ])).alias("_kv")).select(*keys, "_kv.*").where(F.col("x").isNotNull())
+    ])).alias("_kv")).select(*keys, "_row", "_kv.*").where(F.col("x").isNotNull())
+    long = cells.drop("_row")
     g = ["column_name", *keys]
     q = exact_quantiles(long, "x", [0.25, 0.5, 0.75], g, ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*g, "n", "q1", "median", "q3",
                       (F.col("q1") - factor * iqr).alias("_lo"), (F.col("q3") + factor * iqr).alias("_hi"))
-    j = join_null_safe(long, fences.select(*g, "_lo", "_hi"), g)
+    j = join_group_figures(cells, fences.select(*g, "_lo", "_hi"), g, part=F.col("_row"))
     inside = (F.col("x") >= F.col("_lo")) & (F.col("x") <= F.col("_hi"))
     w = j.groupBy(*g).agg(
         F.min(F.when(inside, F.col("x"))).alias("whisker_low"),

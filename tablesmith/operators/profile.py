@@ -1,12 +1,14 @@
 """Table profiles: types, null and distinct counts, frequent values and dominated columns.
 
-Every profile unpivots the columns once into ``(column_name, value)`` pairs and counts them in one
-grouped aggregate (combined map-side), instead of running one job per column.
+Every profile unfolds the columns of each type into ``(column, value)`` pairs and counts them in one
+grouped aggregate (combined map-side), instead of running one job per column. Values are counted in
+their own type; only the distinct ones become text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,12 +75,8 @@ def null_profile(df: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n_null"))
                             for i, c, _ in types])).alias("_kv"),
     ).select("n_rows", "_kv.*")
-    distinct = (
-        long_text(df)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value").agg(F.lit(1).alias("_one"))
-        .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    )
+    distinct = value_counts_long(df, df.columns).where(F.col("value").isNotNull()).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_distinct"))
     return (
         meta.join(null_long, "column_name")
         .join(distinct, "column_name", "left")
@@ -88,10 +86,17 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def value_counts_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, value, n)`` for every value of every column, null counted as a value."""
-    return long_text(df, columns).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    """``(column_name, value, n)`` for every value of every column as text, null counted as a value."""
+    by_type: dict[T.DataType, list[str]] = {}
+    for c in columns:
+        by_type.setdefault(df.schema[c].dataType, []).append(c)
+    counts = []
+    for dtype, names in by_type.items():
+        cells = df.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in names])).alias("at", "value"))
+        counted = cells.groupBy("at", "value").agg(F.count(F.lit(1)).alias("n"))
+        name = F.get(F.array(*map(F.lit, names)), F.col("at"))
+        counts.append(counted.select(name.alias("column_name"), python_text("value", dtype).alias("value"), "n"))
+    return reduce(DataFrame.union, counts)
 
 
 def top_values(counts: DataFrame, null_last: bool = True) -> DataFrame:

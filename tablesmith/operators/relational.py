@@ -30,18 +30,37 @@ def join_null_safe(
     return joined.select(*keys, *rest)
 
 
+#: Tasks that the rows of one group are spread over when figures of the group are joined to them.
+SPREAD = 32
+
+
+def join_group_figures(
+    rows: DataFrame, figures: DataFrame, on: Sequence[str], how: str = "inner", part: Column | None = None
+) -> DataFrame:
+    """Null-safe join of ``rows`` with ``figures``, a table with one row per group, for groups that may
+    be few and large.
+
+    The rows of a group are dealt over ``SPREAD`` parts, each with its own copy of the figures, so no
+    task gets a whole group. ``part`` is a whole number that deals the rows; by default a hash of
+    the row, which deals equal rows alike, also when a task is repeated.
+    """
+    part = F.pmod(F.xxhash64(*[f"`{c}`" for c in rows.columns]) if part is None else part, F.lit(SPREAD)).cast("int")
+    copies = figures.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return join_null_safe(rows.withColumn("_part", part), copies, [*on, "_part"], how).drop("_part")
+
+
 def attach_group_stat(
     df: DataFrame, by: Sequence[str] | str, value: str, func: str = "avg", name: str | None = None
 ) -> DataFrame:
     """Attach each group's statistic of ``value`` to its rows.
 
-    An aggregate joined back on the group key: partial aggregation bounds the shuffle, and a hot
-    group costs one row in the statistic table instead of one window task holding the group.
+    An aggregate joined back on the group key: partial aggregation bounds the first shuffle, and the
+    rows of a large group are spread over tasks for the join.
     """
     keys = [by] if isinstance(by, str) else list(by)
     name = name or f"{value}_{func}"
     stat = df.groupBy(*keys).agg(getattr(F, func)(value).alias(name))
-    return join_null_safe(df, stat, keys, "left")
+    return join_group_figures(df, stat, keys, "left")
 
 
 def filter_by_group_extreme(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablesmith.operators.relational import join_null_safe
+from tablesmith.operators.relational import join_group_figures, join_null_safe
 
 def _keys(by: Sequence[str] | str | None) -> list[str]:
     if by is None:
@@ -199,17 +199,17 @@ def central_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] | s
     """
     keys = _keys(by)
     long = df.select(
-        *keys,
+        *keys, F.xxhash64(*keys, *columns).alias("_row"),
         F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x"))
             for c in columns
         ])).alias("_kv"),
-    ).select(*keys, "_kv.column_name", "_kv.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
+    ).select(*keys, "_row", "_kv.column_name", "_kv.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
     means = long.groupBy(*keys, "column_name").agg(
         F.count("x").alias("n"), F.avg("x").alias("mean")
     )
     d = F.col("x") - F.col("mean")
-    sums = join_null_safe(long, means, [*keys, "column_name"]).groupBy(*keys, "column_name").agg(
+    sums = join_group_figures(long, means, [*keys, "column_name"], part=F.col("_row")).groupBy(*keys, "column_name").agg(
         F.first("n").alias("n"),
         F.first("mean").alias("mean"),
         F.avg(d * d).alias("m2"),

@@ -4,9 +4,11 @@ evaluation, neighbour-vote classifiers with model search, and a perceptron class
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -48,6 +50,7 @@ JOBS = (
     "credit_knn_random_search",
     "credit_decision_grid",
     "credit_mlp",
+    "credit_mlp_weights",
 )
 
 
@@ -241,17 +244,17 @@ def credit_decision_grid(spark: SparkSession, root: str, k: int = 7, steps: int
 
 def fit_mlp_early_stopping(train: DataFrame, layers, max_iter: int = 500, seed: int = 101,
                            validation_share: float = 0.1, round_iter: int = 20, patience: int = 5,
-                           tol: float = 1e-4, step_size: float = 1.0):
+                           tol: float = 1e-3, step_size: float = 1.0):
     """Perceptron trained by full-batch gradient descent in rounds of ``round_iter``
-    iterations, each warm-started from the previous weights, keeping the model with the best
-    accuracy on a stratified validation slice of the training rows; stops after ``patience``
+    iterations, each warm-started from the previous weights, keeping the model with the least
+    log-loss on a stratified validation slice of the training rows; stops after ``patience``
     rounds without an improvement above ``tol`` or after ``max_iter`` iterations in all.
 
     Gradient descent, not L-BFGS: heavy-tailed inputs make L-BFGS line searches diverge."""
     parts = stratified_split(train, "label", "_rid", validation_share, seed, "_part").cache()
     fit_rows = for_iterations(parts.where(F.col("_part") == "train").select("features", "label"))
     val_rows = for_iterations(parts.where(F.col("_part") == "test").select("features", "label"))
-    weights, best, best_acc, stale, used = None, None, -1.0, 0, 0
+    weights, best, least, stale, used = None, None, float("inf"), 0, 0
     while used < max_iter and stale < patience:
         step = min(round_iter, max_iter - used)
         mlp = MultilayerPerceptronClassifier(layers=list(layers), maxIter=step, seed=seed,
@@ -262,35 +265,57 @@ def fit_mlp_early_stopping(train: DataFrame, layers, max_iter: int = 500, seed:
         model = mlp.fit(fit_rows)
         used += step
         weights = model.weights
-        acc = model.transform(val_rows).select(
-            F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        if acc > best_acc + tol:
-            best_acc, best, stale = acc, model, 0
+        chance = F.get(vector_to_array("probability"), F.col("label").cast("int"))
+        loss = model.transform(val_rows).select(F.avg(-F.log(F.greatest(chance, F.lit(1e-12))))).first()[0]
+        if best is None or loss < least - tol:
+            least, best, stale = loss, model, 0
         else:
             stale += 1
     return best
 
 
-def credit_mlp(spark: SparkSession, root: str, hidden=(100, 100), max_iter: int = 500,
-               seed: int = 101, test_share: float = 0.3) -> DataFrame:
-    """Two-hidden-layer perceptron on standardised features (training statistics), reported as
-    precision, recall and F1 per class on a held-out stratified split.
-
-    MLlib's perceptron has sigmoid hidden layers; it is trained by gradient descent with
-    validation-based early stopping, which keeps it from fitting noise in the rare class.
-    """
+def _fitted_mlp(spark: SparkSession, root: str, hidden=(100, 100), max_iter: int = 500, seed: int = 101, test_share: float = 0.3):
+    """The perceptron of the credit jobs, and the held-out applicants with standardised features."""
     a = stratified_split(complete_applicants(spark, root), LABEL, "row_id", test_share, seed)
     a = _standardized(a, a.where(F.col("split") == "train")).cache()
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = vec.transform(a.where(F.col("split") == "train")).select(
         F.col("row_id").alias("_rid"), "features", F.col(LABEL).cast("double").alias("label"))
     model = fit_mlp_early_stopping(train, [len(FEATURES), *hidden, 2], max_iter, seed)
-    scored = model.transform(vec.transform(a.where(F.col("split") == "test")))
+    return model, vec.transform(a.where(F.col("split") == "test"))
+
+
+def credit_mlp(spark: SparkSession, root: str) -> DataFrame:
+    """Two-hidden-layer perceptron on standardised features (training statistics), reported as
+    precision, recall and F1 per class on a held-out stratified split.
+
+    MLlib's perceptron has sigmoid hidden layers; it is trained by gradient descent with
+    validation-based early stopping, which keeps it from fitting noise in the rare class.
+    """
+    model, held_out = _fitted_mlp(spark, root)
     return classification_report(
-        scored.select(F.col(LABEL).cast("int").alias("a"), F.col("prediction").cast("int").alias("p")),
+        model.transform(held_out).select(F.col(LABEL).cast("int").alias("a"), F.col("prediction").cast("int").alias("p")),
         "a", "p")
 
 
+def layer_weights(weights: Sequence[float], layers: Sequence[int]) -> list[tuple[int, int, int, float]]:
+    """The weight vector of a perceptron as rows ``layer, unit, input, value``, counted from 1; input 0 is
+    the unit's bias. Each layer's weights come first, all units of an input together, then its biases."""
+    rows, at = [], 0
+    for layer, (n_in, n_out) in enumerate(zip(layers, layers[1:]), 1):
+        for i in [*range(1, n_in + 1), 0]:
+            rows += [(layer, unit, i, float(weights[at + unit - 1])) for unit in range(1, n_out + 1)]
+            at += n_out
+    return rows
+
+
+def credit_mlp_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Every weight and bias of the perceptron that ``credit_mlp`` fits, one per row."""
+    model, _ = _fitted_mlp(spark, root)
+    rows = layer_weights(model.weights.toArray(), model.getLayers())
+    return spark.createDataFrame(rows, "layer int, unit int, input int, value double")
+
+
 # Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 _ALL = [LABEL, *FEATURES]

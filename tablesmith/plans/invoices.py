@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions import strip_ws
 from tablesmith.operators import baskets as bk
+from tablesmith.operators.asof import asof_join
 from tablesmith.operators.ordering import exact_sample, top_k
 from tablesmith.operators.stats import nearest_rank_quantiles
 from tablesmith.operators.windows import running_stats
@@ -41,6 +42,8 @@ JOBS = (
     "basket_rules_by_country",
     "strong_rule_item_quantities",
     "country_return_rates",
+    "item_companions",
+    "return_purchase_match",
 )
 
 
@@ -67,7 +70,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per customer, invoice totals in time order with running total, running maximum,
-    three-invoice rolling sum and whole days since the previous invoice."""
+    three-invoice rolling sum and calendar days since the previous invoice."""
     lines = invoice_lines(spark, root).where(F.col("customer_id").isNotNull())
     invoices = lines.groupBy("customer_id", "invoice_no").agg(
         F.min("invoice_date").alias("invoice_date"),
@@ -77,9 +80,7 @@ def customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
         invoices, ["customer_id"], ["invoice_date", "invoice_no"], "_day", "total",
         rolling=3, lag_cols=["invoice_date"],
     )
-    gap_days = F.floor(
-        (_micros("invoice_date") - _micros("prev_invoice_date")) / F.lit(86_400_000_000.0)
-    ).cast("int")
+    gap_days = F.datediff(F.to_date("invoice_date"), F.to_date("prev_invoice_date"))
     return stats.select(
         "customer_id", "invoice_no", "invoice_date", "total",
         F.col("running_sum").alias("running_total"),
@@ -176,6 +177,29 @@ def invoice_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def item_companions(spark: SparkSession, root: str) -> DataFrame:
+    """For every item of the catalogue, the ten items most often found in the same baskets."""
+    lines = bk.clean_lines(invoice_lines(spark, root))
+    return bk.companions(bk.build_baskets(lines, ["invoice_no"], exclude=["POSTAGE", "DOTCOM POSTAGE"]))
+
+
+def return_purchase_match(spark: SparkSession, root: str) -> DataFrame:
+    """Every returned item with the purchase it most likely came from: the customer's latest invoice
+    with that item dated no later than the return."""
+    by = ["invoice_no", "customer_id", "stock_code"]
+    lines = invoice_lines(spark, root).where(F.col("customer_id").isNotNull())
+    credit = F.col("invoice_no").contains("C")
+    returns = lines.where(credit & (F.col("quantity") < 0)).groupBy(*by).agg(
+        F.min("invoice_date").alias("return_date"), (-F.sum("quantity")).alias("units_returned"))
+    bought = lines.where(~credit & (F.col("quantity") > 0)).groupBy(*by).agg(
+        F.min("invoice_date").alias("purchase_date"), F.sum("quantity").alias("units_bought"))
+    matched = asof_join(returns, bought.withColumnRenamed("invoice_no", "purchase_invoice"), ["customer_id", "stock_code"],
+                        "return_date", "purchase_date", ["purchase_invoice"])
+    return matched.select(
+        *by, "return_date", "units_returned", "purchase_invoice", "purchase_date", "units_bought",
+        F.datediff(F.to_date("return_date"), F.to_date("purchase_date")).alias("days_between"))
+
+
 #: SQL text run by :func:`sql_country_revenue` against the registered ``invoice_lines`` view.
 COUNTRY_REVENUE_SQL = (
     "SELECT country, COUNT(DISTINCT invoice_no) AS n_invoices, "
@@ -397,7 +421,7 @@ w AS (SELECT *,
       FROM inv)
 SELECT customer_id, invoice_no, invoice_date, total, running_total, running_max,
        CASE WHEN c3 >= 3 THEN s3 END AS roll3,
-       FLOOR((epoch_us(invoice_date) - epoch_us(prev)) / 86400000000.0)::INT AS prev_gap_days
+       (invoice_date::DATE - prev::DATE)::INT AS prev_gap_days
 FROM w
 """
 
@@ -480,3 +504,27 @@ SELECT customer_id,
        SUM(quantity * unit_price) AS monetary
 FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY 1
 """
+
+ITEM_COMPANIONS_SQL = """
+WITH clean AS (SELECT invoice_no, regexp_replace(description, '^\\s+|\\s+$', '', 'g') AS item, quantity FROM invoice_lines
+               WHERE description IS NOT NULL AND NOT contains(invoice_no, 'C')),
+b AS (SELECT invoice_no, item FROM clean WHERE item NOT IN ('POSTAGE', 'DOTCOM POSTAGE') GROUP BY ALL HAVING SUM(quantity) >= 1),
+n AS (SELECT item, COUNT(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.item, y.item AS companion, COUNT(*) AS n_both FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.item <> y.item GROUP BY ALL),
+r AS (SELECT p.*, i.n AS n_item, c.n AS n_companion,
+             ROW_NUMBER() OVER (PARTITION BY p.item ORDER BY n_both DESC, c.n, companion) AS place
+      FROM p JOIN n i ON i.item = p.item JOIN n c ON c.item = companion)
+SELECT item, place::INT AS place, companion, n_both, n_both / n_item AS confidence,
+       (n_both / n_item) / (n_companion / (SELECT COUNT(DISTINCT invoice_no) FROM clean)) AS lift
+FROM r WHERE place <= 10
+"""
+
+RETURN_PURCHASE_MATCH_SQL = """
+WITH r AS (SELECT invoice_no, customer_id, stock_code, MIN(invoice_date) AS return_date, -SUM(quantity)::BIGINT AS units_returned
+           FROM invoice_lines WHERE customer_id IS NOT NULL AND contains(invoice_no, 'C') AND quantity < 0 GROUP BY ALL),
+p AS (SELECT invoice_no, customer_id, stock_code, MIN(invoice_date) AS purchase_date, SUM(quantity)::BIGINT AS units_bought
+      FROM invoice_lines WHERE customer_id IS NOT NULL AND NOT contains(invoice_no, 'C') AND quantity > 0 GROUP BY ALL)
+SELECT r.*, p.invoice_no AS purchase_invoice, purchase_date, units_bought, (return_date::DATE - purchase_date::DATE)::INT AS days_between
+FROM r LEFT JOIN p ON p.customer_id = r.customer_id AND p.stock_code = r.stock_code AND purchase_date <= return_date
+QUALIFY ROW_NUMBER() OVER (PARTITION BY r.invoice_no, r.customer_id, r.stock_code ORDER BY purchase_date DESC NULLS LAST, p.invoice_no DESC) = 1
+"""

@@ -206,7 +206,7 @@ def loans_stratified_split(
 
 # Validation -----------------------------------------------------------------------------------
 
-_RATE = r"^\s*[0-9]+(\.[0-9]+)?%$"
+_RATE = r"^\s*[0-9]+(\.[0-9]+)?%\z"
 
 
 def loan_rule_failures() -> list[tuple[str, object]]:
@@ -312,7 +312,7 @@ def emp_length_years(col: str = "emp_length"):
     c = F.col(col)
     return (
         F.when(c.isin("< 1 year", "n/a"), F.lit(0))
-        .when(c.rlike(r"^[0-9]+\+? years?$"), F.regexp_extract(c, r"^([0-9]+)", 1).cast("int"))
+        .when(c.rlike(r"^[0-9]+\+? years?\z"), F.regexp_extract(c, r"^([0-9]+)", 1).cast("int"))
     )
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablesmith.functions import cut_bins, parse_yy_dd_mm, split_literal, strip_ws, utc_date_of_iso
+from tablesmith.operators.frame import concat_columns
 from tablesmith.operators.relational import distinct_rows, filter_by_group_extreme
 from tablesmith.operators.stats import exact_quantiles
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table, schema_of
-from tablesmith.sources.files import NULL_MARKER, write_csv
+from tablesmith.sources.files import NULL_MARKER, read_json_documents, write_csv
+from tablesmith.sources.inference import read_cells, typed
 
 #: The jobs of this module, by name.
 JOBS = (
@@ -38,6 +40,8 @@ JOBS = (
     "approx_videos_per_channel",
     "trending_export_by_country",
     "category_engagement",
+    "video_tag_index",
+    "us_gb_trending_by_day",
 )
 
 
@@ -370,6 +374,50 @@ def category_engagement(spark: SparkSession, root: str) -> DataFrame:
         per_k("comment_count", seen).alias("comments_per_1k_views"),
     )
 
+def video_tag_index(spark: SparkSession, root: str) -> DataFrame:
+    """One row per country, video and cleaned tag; a video without any tag has one row with a null tag.
+
+    Tags are gathered per video, a set that only its own tags can fill, before they are unfolded.
+    """
+    rows = trending(spark, root).select("country", "video_id", "tags")
+    pieces = F.when(F.col("tags") != "[none]", split_literal("tags", "|"))
+    cleaned = F.transform(pieces, lambda raw: F.regexp_replace(strip_ws(raw), "[\"'.]", " "))
+    tags = F.filter(cleaned, lambda tag: strip_ws(tag) != "")
+    each = rows.select("country", "video_id", F.explode_outer(tags).alias("tag")).groupBy("country", "video_id")
+    return each.agg(F.collect_set("tag").alias("tags")).select("country", "video_id", F.explode_outer("tags").alias("tag"))
+
+
+def us_gb_trending_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Videos and views per trending day in the US and GB tables, side by side."""
+    rows = trending_distinct(spark, root, ["country", "video_id", "trending_date", "views"]).withColumn(
+        "trending_day", parse_yy_dd_mm("trending_date")).where(F.col("trending_day").isNotNull())
+    markets = [
+        rows.where(F.col("country") == country.upper()).groupBy("trending_day").agg(
+            F.count_distinct("video_id").alias(f"{country}_videos"), F.sum("views").alias(f"{country}_views"))
+        for country in ("us", "gb")]
+    return concat_columns(markets, "trending_day")
+
+
+def load_country_files(spark: SparkSession, videos: str, categories: str, table: str) -> DataFrame:
+    """Stack one trending export per country into the Parquet ``table``, with category titles.
+
+    ``videos`` holds a folder ``country=XX`` of CSV files for each country and ``categories`` one of JSON
+    documents. Missing-value words become null in every column; other text stays as it is. A category is the
+    title of the country's element with the row's id (the smallest if it has several), so no row is
+    lost or multiplied.
+    """
+    cells = read_cells(spark, videos)
+    types = {f.name: f.dataType.simpleString() for f in schema_of("trending_videos")}
+    rows = typed(cells, types, keep=["country"])
+    documents = read_json_documents(spark, categories, schema_of("video_categories"))
+    lookup = flatten_categories(documents).groupBy("country", "category_id").agg(F.min("title").alias("category"))
+    stacked = rows.join(lookup, ["country", "category_id"], "left").select(
+        "country", "video_id", parse_yy_dd_mm("trending_date").alias("trending_day"), "title", "channel_title", "category_id", "category",
+        *[c for c in rows.columns if c not in ("country", "video_id", "trending_date", "title", "channel_title", "category_id")])
+    stacked.write.parquet(table)
+    return spark.read.parquet(table)
+
+
 # Equivalent SQL (DuckDB dialect) stating what the jobs above return; tests compare against it.
 
 _DISTINCT_TRENDING_SQL = "(SELECT DISTINCT * FROM trending_videos)"
@@ -509,3 +557,19 @@ sizes AS (SELECT channel_title, country, COUNT(*) AS n, MIN(day) AS a, MAX(day)
 SELECT channel_title, country, n AS longest_streak, a AS streak_start, b AS streak_end FROM sizes
 QUALIFY ROW_NUMBER() OVER (PARTITION BY channel_title, country ORDER BY n DESC, a) = 1
 """
+
+VIDEO_TAG_INDEX_SQL = """
+WITH pieces AS (SELECT country, video_id, UNNEST(string_split(tags, '|')) AS raw FROM trending_videos WHERE tags <> '[none]'),
+t AS (SELECT DISTINCT country, video_id, regexp_replace(regexp_replace(raw, '^\\s+|\\s+$', '', 'g'), '["''.]', ' ', 'g') AS tag FROM pieces),
+k AS (SELECT * FROM t WHERE NOT regexp_full_match(tag, '\\s*'))
+SELECT v.country, v.video_id, k.tag FROM (SELECT DISTINCT country, video_id FROM trending_videos) v LEFT JOIN k
+ON k.country = v.country AND k.video_id = v.video_id
+"""
+
+US_GB_TRENDING_BY_DAY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM trending_videos),
+g AS (SELECT strptime('20' || trending_date, '%Y.%d.%m')::DATE AS trending_day, country, COUNT(DISTINCT video_id) AS videos, SUM(views)::BIGINT AS views
+      FROM d GROUP BY ALL)
+SELECT COALESCE(u.trending_day, b.trending_day) AS trending_day, u.videos AS us_videos, u.views AS us_views, b.videos AS gb_videos, b.views AS gb_views
+FROM (FROM g WHERE country = 'US') u FULL JOIN (FROM g WHERE country = 'GB') b ON u.trending_day = b.trending_day
+"""

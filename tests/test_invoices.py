@@ -17,6 +17,8 @@ CASES = [
     ("customer_key_lookup", inv.CUSTOMER_KEY_LOOKUP_SQL),
     ("basket_item_lists", inv.BASKET_ITEM_LISTS_SQL),
     ("country_return_rates", inv.COUNTRY_RETURN_RATES_SQL),
+    ("item_companions", inv.ITEM_COMPANIONS_SQL),
+    ("return_purchase_match", inv.RETURN_PURCHASE_MATCH_SQL),
 ]
 
 
@@ -131,3 +133,29 @@ def test_quantity_matrix_matches_brute_force(spark, sf, tmp_path):
 
 def test_customer_rfm(spark, odd):
     assert_same(inv.invoice_customer_rfm(spark, odd), odd, inv.INVOICE_CUSTOMER_RFM_SQL)
+
+
+def test_days_between_invoices_ignore_the_time_of_day(spark, tmp_path):
+    spark.sql("""SELECT id AS invoice_no, 'x' AS stock_code, 'X' AS description, 1L AS quantity, at AS invoice_date, 1.0D AS unit_price, 5L AS customer_id,
+        'France' AS country, at AS loaded_at FROM VALUES ('1', timestamp_ntz'2023-01-02 18:00:00'), ('2', timestamp_ntz'2023-01-03 09:00:00'),
+        ('3', timestamp_ntz'2023-01-03 23:00:00') AS t(id, at)""").write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    got = {r.invoice_no: r.prev_gap_days for r in inv.customer_running_spend(spark, str(tmp_path)).collect()}
+    assert got == {"1": None, "2": 1, "3": 0}
+
+
+def test_companions_of_large_baskets(spark):
+    from collections import Counter
+
+    from tablesmith.operators.baskets import companions
+
+    baskets = [[f"i{j}" for j in range(30) if j % (b + 1) == 0] for b in range(6)] + [[], ["alone"], ["i0", "alone"]]
+    sold = Counter(i for b in baskets for i in b)
+    both = Counter((x, y) for b in baskets for x in b for y in b if x != y)
+    want = set()
+    for item in sold:
+        near = sorted((-n, sold[y], y) for (x, y), n in both.items() if x == item)[:4]
+        want |= {(item, p, y, -n) for p, (n, _, y) in enumerate(near, 1)}
+    for chunk in (200, 4):
+        got = companions(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), k=4, chunk=chunk).collect()
+        assert {tuple(r)[:4] for r in got} == want and len(got) == len(want)
+        assert all(abs(r.lift - r.n_both / sold[r.item] / (sold[r.companion] / len(baskets))) < 1e-9 for r in got)

@@ -80,3 +80,13 @@ def test_column_preview(spark, sf):
     first = {r.column_name: r for r in rows}
     assert first["id"].first_value == "1000000"
     assert first["loan_amnt"].dtype == "double"
+
+
+@pytest.mark.parametrize("job", ["loan_null_profile", "loan_low_cardinality_report", "flat_column_report", "categorical_profile"])
+def test_profiles_compile(spark, tiny, job):
+    before = spark.conf.get("spark.sql.codegen.fallback")
+    spark.conf.set("spark.sql.codegen.fallback", False)
+    try:
+        assert getattr(ln, job)(spark, tiny).count() > 0
+    finally:
+        spark.conf.set("spark.sql.codegen.fallback", before)

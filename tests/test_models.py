@@ -129,3 +129,24 @@ def test_tree_search_table_and_refit(spark, tiny):
     top = max(r.mean_accuracy for r in rows)
     assert all((r.rank == 1) == (r.mean_accuracy == top) for r in rows)
     assert 0 <= best["test_accuracy"] <= 1
+
+
+def test_weight_rows_reproduce_the_predictions(spark):
+    import numpy as np
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.linalg import Vectors
+
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(60, 3))
+    train = spark.createDataFrame([(Vectors.dense(r), float(r.sum() > 0)) for r in x], ["features", "label"])
+    model = MultilayerPerceptronClassifier(layers=[3, 5, 4, 2], maxIter=15, seed=1).fit(train)
+    rows = cr.layer_weights(model.weights.toArray(), [3, 5, 4, 2])
+    assert len(rows) == len(model.weights) == 5 * 4 + 4 * 6 + 2 * 5
+    value = {(layer, unit, i): v for layer, unit, i, v in rows}
+    out = x
+    for layer, (n_in, n_out) in enumerate([(3, 5), (5, 4), (4, 2)], 1):
+        w = np.array([[value[layer, u, i] for i in range(1, n_in + 1)] for u in range(1, n_out + 1)])
+        z = out @ w.T + [value[layer, u, 0] for u in range(1, n_out + 1)]
+        out = np.exp(z) / np.exp(z).sum(1, keepdims=True) if layer == 3 else 1 / (1 + np.exp(-z))
+    want = np.array([r.probability.toArray() for r in model.transform(train).select("probability").collect()])
+    assert np.allclose(out, want)

@@ -163,3 +163,23 @@ def test_knn_many_blocks_matches_brute_force(spark):
     for i in range(n):
         want = list(np.lexsort((np.arange(n), d[i]))[:4])
         assert list(got[got.id == i].sort_values("rank").neighbor_id) == want
+
+
+def test_figures_of_a_large_group_reach_its_rows_from_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from tablesmith.operators.relational import attach_group_stat
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        rows = spark.range(4000).select("id", F.when(F.col("id") % 100 == 0, F.lit(None)).otherwise("a").alias("g"), (F.col("id") * 1.0).alias("v"))
+        got = attach_group_stat(rows, "g", "v", "max", "top").withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in got.where("g = 'a'").groupBy("task").count().collect()]
+        assert sum(sizes) == 3960 and max(sizes) < 2000
+        assert {tuple(r) for r in got.select("g", "top").distinct().collect()} == {("a", 3999.0), (None, 3900.0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -18,6 +18,8 @@ CASES = [
     ("channel_group_stats", tr.CHANNEL_GROUP_STATS_SQL),
     ("video_daily_changes", tr.VIDEO_DAILY_CHANGES_SQL),
     ("category_engagement", tr.CATEGORY_ENGAGEMENT_SQL),
+    ("video_tag_index", tr.VIDEO_TAG_INDEX_SQL),
+    ("us_gb_trending_by_day", tr.US_GB_TRENDING_BY_DAY_SQL),
 ]
 
 
