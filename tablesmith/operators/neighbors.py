@@ -1,115 +1,133 @@
 """Exact k-nearest-neighbour search without a cross join.
 
-Points are projected onto the training set's first principal direction ``u``. For any two
-points, ``|u.a - u.b| <= |a - b|``, so a query only needs the training points whose projection
-lies within its current k-th neighbour distance. The plan:
-
-1. Cut the training set into ``B`` blocks by approximate quantiles of the projection
-   (``B`` is capped by ``max_blocks``, so the cut list sent to tasks has a proven size).
-2. Search each query's own block: its local k-th distance is an upper bound ``r`` on the true one.
-3. Search every other block whose projection range meets ``[p - r, p + r]``.
-4. Keep the k best candidates per query, ordered by (distance, training id).
-
-Block searches are cogrouped Arrow batches evaluated with NumPy. Queries sent to one block are
-split into chunks of at most ``query_chunk`` (the block is copied to each chunk), so no task
-holds an unbounded group. Training points whose ``exclude`` value equals the query's are never
-neighbours (the query itself in leave-one-out, or the query's own fold in cross-validation).
+The training points are cut into boxes: each box is halved at the median of the feature that spreads
+most in it, until boxes are small enough. The plan:
+
+1. Search each query's own box: its k-th distance there is an upper bound on the true one.
+2. Search every other box that isn't farther away than this bound; all others are skipped.
+3. Keep the k best candidates per query, ordered by (distance, training id).
+
+Box searches are cogrouped batches evaluated with NumPy. Queries sent to one box are split into
+chunks of at most ``query_chunk`` (the box is copied to each chunk), so no task holds an unbounded
+group. Tasks get the cuts and bounds of all boxes, one small row for every ``box_size`` points.
+Training points whose ``exclude`` value equals the query's are never neighbours (the query itself in
+leave-one-out, or the query's own fold in cross-validation).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 _OUT = "q long, t long, d double, y double"
-
-
-def principal_direction(df: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Unit vector of the first principal component (from a distributed covariance)."""
-    if len(features) == 1:
-        return np.ones(1)
-    vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(df.select(*features))
-    pc = PCA(k=1, inputCol="_v", outputCol="_pc").fit(vec).pc.toArray()[:, 0]
-    norm = float(np.linalg.norm(pc))
-    if not np.isfinite(norm) or norm == 0:
-        u = np.ones(len(features))
-        return u / np.linalg.norm(u)
-    return pc / norm
-
-
-def _block_search(k: int, d: int, use_exclude: bool, batch: int = 256):
+#: Distances from queries to boxes that a task works out at a time.
+CELLS = 4_000_000
+
+
+class Boxes:
+    """A tree of cuts. Node 1 is the whole space; node i is cut into nodes 2i and 2i + 1."""
+
+    def __init__(self, n_features: int):
+        self.n_features, self.depth = n_features, 0
+        self.features, self.cuts = np.zeros(1, np.int64), np.full(1, np.inf)
+
+    def place(self, points: np.ndarray) -> np.ndarray:
+        """The box of each point."""
+        node = np.ones(len(points), np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + (points[np.arange(len(points)), self.features[node]] > self.cuts[node])
+        return node
+
+    def halve(self, points: DataFrame, names: Sequence[str]) -> None:
+        """Cut every box at the median of its widest feature (5th to 95th percentile), or, where all
+        features are narrow, leave it whole as its first half."""
+        spread = [F.percentile_approx(name, [0.05, 0.5, 0.95], 1000).alias(name) for name in names]
+        extent = [F.max(name).alias(f"_{name}") for name in names]
+        rows = points.groupBy(self.column(names).alias("box")).agg(*spread, *extent).collect()
+        features, cuts = np.zeros(2 << self.depth, np.int64), np.full(2 << self.depth, np.inf)
+        features[:len(self.features)], cuts[:len(self.cuts)] = self.features, self.cuts
+        for row in rows:
+            # a cut at the largest value would leave one half empty
+            width = [high - low if middle < row[f"_{name}"] else -1.0 for name in names for low, middle, high in [row[name]]]
+            widest = int(np.argmax(width))
+            if width[widest] >= 0:
+                features[row.box], cuts[row.box] = widest, row[names[widest]][1]
+        self.features, self.cuts, self.depth = features, cuts, self.depth + 1
+
+    def column(self, names: Sequence[str]) -> Column:
+        """The box of each row of a table with these feature columns."""
+        @F.pandas_udf("long")
+        def box(*features: pd.Series) -> pd.Series:
+            return pd.Series(self.place(np.column_stack([f.to_numpy(dtype=float) for f in features])))
+
+        return box(*names)
+
+
+def within_reach(low: np.ndarray, high: np.ndarray, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Which boxes (bounds ``low`` to ``high``) are no farther from each point than its ``reach``."""
+    square = np.zeros((len(points), len(low)))
+    for lower, upper, x in zip(low.T, high.T, points.T):
+        gap = np.maximum(np.maximum(lower - x[:, None], x[:, None] - upper), 0)
+        square += gap * gap
+    return np.sqrt(square) <= reach[:, None] * (1 + 1e-9)
+
+
+def _other_boxes(ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> Callable[..., Column]:
+    """The boxes that a query has to look at besides its own, from its own box, reach and features."""
+    @F.pandas_udf("array<long>")
+    def others(own: pd.Series, reach: pd.Series, *features: pd.Series) -> pd.Series:
+        points = np.column_stack([f.to_numpy(dtype=float) for f in features])
+        radius, mine, found = reach.to_numpy(dtype=float), own.to_numpy(), []
+        step = max(1, CELLS // len(ids))
+        for at in range(0, len(points), step):
+            near = within_reach(low, high, points[at:at + step], radius[at:at + step])
+            found += [ids[row & (ids != box)] for row, box in zip(near, mine[at:at + step])]
+        return pd.Series(found)
+
+    return others
+
+
+def _box_search(k: int, d: int, use_exclude: bool, batch: int = 256):
     fcols = [f"f{i}" for i in range(d)]
 
     def search(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or tdf.empty:
-            return pd.DataFrame({"q": [], "t": [], "d": [], "y": []})
-        tx = tdf[fcols].to_numpy(dtype=float)
-        tid = tdf["t"].to_numpy()
-        ty = tdf["y"].to_numpy(dtype=float)
-        tex = tdf["x"].to_numpy()
-        qx = qdf[fcols].to_numpy(dtype=float)
-        qid = qdf["q"].to_numpy()
-        qex = qdf["x"].to_numpy()
-        out_q, out_t, out_d, out_y = [], [], [], []
-        for s in range(0, len(qdf), batch):
-            part = qx[s:s + batch]
-            acc = np.zeros((len(part), len(tx)))
+        found = []
+        tx, tid, ty, tex = tdf[fcols].to_numpy(dtype=float), tdf["t"].to_numpy(), tdf["y"].to_numpy(dtype=float), tdf["x"].to_numpy()
+        qx, qid, qex, reach = qdf[fcols].to_numpy(dtype=float), qdf["q"].to_numpy(), qdf["x"].to_numpy(), qdf["r"].to_numpy(dtype=float)
+        for at in range(0, len(qdf) if len(tdf) else 0, batch):
+            part = qx[at:at + batch]
+            square = np.zeros((len(part), len(tx)))
             for j in range(d):
                 diff = part[:, j, None] - tx[None, :, j]
-                acc += diff * diff
-            dist = np.sqrt(acc)
+                square += diff * diff
+            distance = np.sqrt(square)
             if use_exclude:
-                same = qex[s:s + batch, None] == tex[None, :]
-                dist = np.where(same, np.inf, dist)
-            for row in range(dist.shape[0]):
-                dr = dist[row]
-                ok = np.isfinite(dr)
-                if not ok.any():
-                    continue
-                idx = np.flatnonzero(ok)
-                if len(idx) > k:
-                    kth = np.partition(dr[idx], k - 1)[k - 1]
-                    idx = idx[dr[idx] <= kth]
-                order = np.lexsort((tid[idx], dr[idx]))[:k]
-                pick = idx[order]
-                out_q.append(np.full(len(pick), qid[s + row]))
-                out_t.append(tid[pick])
-                out_d.append(dr[pick])
-                out_y.append(ty[pick])
-        if not out_q:
-            return pd.DataFrame({"q": [], "t": [], "d": [], "y": []})
-        return pd.DataFrame({
-            "q": np.concatenate(out_q).astype("int64"), "t": np.concatenate(out_t).astype("int64"),
-            "d": np.concatenate(out_d), "y": np.concatenate(out_y),
-        })
+                distance[qex[at:at + batch, None] == tex[None, :]] = np.inf
+            for row, query, radius in zip(distance, qid[at:at + batch], reach[at:at + batch]):
+                near = np.flatnonzero((row <= radius * (1 + 1e-9)) & (row < np.inf))
+                if len(near) > k:
+                    near = near[row[near] <= np.partition(row[near], k - 1)[k - 1]]
+                near = near[np.lexsort((tid[near], row[near]))[:k]]
+                found.append((np.full(len(near), query), tid[near], row[near], ty[near]))
+        columns = [np.concatenate(each) for each in zip(*found)] if found else [np.zeros(0)] * 4
+        return pd.DataFrame(dict(zip(("q", "t", "d", "y"), columns)))
 
     return search
 
 
-def _search_blocks(qb: DataFrame, tb: DataFrame, k: int, d: int, query_chunk: int,
-                   use_exclude: bool) -> DataFrame:
-    """Cogroup queries assigned to a block (column ``b``) with that block's training points.
-
-    Queries per block are counted first (one number per block, at most ``max_blocks``); a block
-    with many queries is searched in chunks of about ``query_chunk``, its points copied to each.
-    """
-    per_block = {r["b"]: r["n"] for r in qb.groupBy("b").agg(F.count(F.lit(1)).alias("n")).collect()}
-    chunks = {b: max(1, math.ceil(n / query_chunk)) for b, n in per_block.items()}
-    if not chunks:
-        return qb.sparkSession.createDataFrame([], _OUT)
-    nc = F.create_map(*[x for b, c in sorted(chunks.items()) for x in (F.lit(b), F.lit(c))])
-    q = qb.withColumn("c", F.pmod(F.xxhash64("q"), nc[F.col("b")]).cast("int"))
-    t = tb.where(F.col("b").isin(list(chunks))).withColumn(
-        "c", F.explode(F.sequence(F.lit(0), nc[F.col("b")] - 1)))
-    return q.groupBy("b", "c").cogroup(t.groupBy("b", "c")).applyInPandas(
-        _block_search(k, d, use_exclude), _OUT)
+def _search_boxes(queries: DataFrame, points: DataFrame, k: int, d: int, query_chunk: int, use_exclude: bool) -> DataFrame:
+    """The best points of each box (column ``b``) for the queries sent to it; the points of a box with many
+    queries are copied to each chunk of about ``query_chunk`` of them."""
+    chunks = queries.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / query_chunk).cast("int").alias("chunks"))
+    q = queries.join(chunks, "b").withColumn("c", F.pmod(F.xxhash64("q"), F.col("chunks")).cast("int")).drop("chunks")
+    t = points.join(chunks, "b").withColumn("c", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks")
+    return q.groupBy("b", "c").cogroup(t.groupBy("b", "c")).applyInPandas(_box_search(k, d, use_exclude), _OUT)
 
 
 def knn(
@@ -121,71 +139,41 @@ def knn(
     train_id: str,
     label: str,
     exclude: str | None = None,
-    block_size: int = 16384,
-    max_blocks: int = 4096,
+    box_size: int = 2048,
     query_chunk: int = 2000,
 ) -> DataFrame:
     """The ``k`` nearest training points of every query by Euclidean distance over ``features``;
     ties at equal distance go to the smaller training id.
 
-    Returns ``query_id, rank (1..k), neighbor_id, distance, neighbor_label``.
+    Returns ``query_id, rank (1..k), neighbor_id, distance, neighbor_label``. Ids and ``exclude`` are
+    whole numbers, and features have no missing values.
     """
-    d = len(features)
-    u = principal_direction(train, features)
-    proj = sum((F.col(f).cast("double") * F.lit(float(w)) for f, w in zip(features, u)), F.lit(0.0))
-    fsel = [F.col(f).cast("double").alias(f"f{i}") for i, f in enumerate(features)]
-    ex = (lambda: F.col(exclude).cast("string")) if exclude else (lambda: F.lit(None).cast("string"))
-    t = train.select(F.col(train_id).cast("long").alias("t"), *fsel,
-                     F.col(label).cast("double").alias("y"), ex().alias("x"), proj.alias("p"))
-    q = queries.select(F.col(query_id).cast("long").alias("q"), *fsel, ex().alias("x"),
-                       proj.alias("p"))
-    t = t.cache()
-    n = t.count()
-    blocks = max(1, min(max_blocks, math.ceil(n / block_size)))
-    cuts: list[float] = []
-    if blocks > 1:
-        got = t.select(F.percentile_approx("p", [i / blocks for i in range(1, blocks)], 10000)).first()[0]
-        cuts = sorted(set(float(c) for c in got))
-    cut_arr = F.array(*[F.lit(c) for c in cuts]) if cuts else None
-    nb = len(cuts) + 1
-
-    def block_of(col):
-        if cut_arr is None:
-            return F.lit(0)
-        return F.size(F.filter(cut_arr, lambda c: c < col))
-
-    tb = t.withColumn("b", block_of(F.col("p"))).drop("p")
-    q = q.withColumn("own", block_of(F.col("p")))
-    fq = [f"f{i}" for i in range(d)]
-    first = _search_blocks(q.select("q", *fq, "x", F.col("own").alias("b")), tb, k, d, query_chunk,
-                           exclude is not None)
-    if nb > 1:
-        first = first.cache()
-        radius = first.groupBy("q").agg(
-            F.count(F.lit(1)).alias("_m"), F.max("d").alias("_r"))
-        r = F.when(F.col("_m") >= k, F.col("_r")).otherwise(F.lit(float("inf")))
-        eps = F.lit(1e-9) * (F.lit(1.0) + F.abs("p") + r)
-        rest = (
-            q.join(radius, "q", "left")
-            .withColumn("_r", F.coalesce(r, F.lit(float("inf"))))
-            .withColumn("_lo", F.when(F.col("_r") == float("inf"), F.lit(0))
-                        .otherwise(block_of(F.col("p") - F.col("_r") - eps)))
-            .withColumn("_hi", F.when(F.col("_r") == float("inf"), F.lit(nb - 1))
-                        .otherwise(block_of(F.col("p") + F.col("_r") + eps)))
-            .withColumn("b", F.explode(F.sequence("_lo", "_hi")))
-            .where(F.col("b") != F.col("own"))
-            .select("q", *fq, "x", "b")
-        )
-        cands = first.unionByName(_search_blocks(rest, tb, k, d, query_chunk, exclude is not None))
-    else:
-        cands = first
-    w = Window.partitionBy("q").orderBy("d", "t")
-    best = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    names = [f"f{i}" for i in range(len(features))]
+    values = [F.col(f).cast("double").alias(name) for f, name in zip(features, names)]
+    left_out = F.col(exclude).cast("long") if exclude else F.lit(0).cast("long")
+    # kept in the shared folder, as every level of boxes and both searches read the points
+    t = train.select(F.col(train_id).cast("long").alias("t"), *values, F.col(label).cast("double").alias("y"), left_out.alias("x")).checkpoint()
+    boxes = Boxes(len(names))
+    for _ in range(max(0, math.ceil(math.log2(max(t.count(), 1) / box_size)))):
+        boxes.halve(t, names)
+    t = t.withColumn("b", boxes.column(names))
+    q = queries.select(F.col(query_id).cast("long").alias("q"), *values, left_out.alias("x"), F.lit(math.inf).alias("r"))
+    q = q.withColumn("b", boxes.column(names))
+    found = _search_boxes(q, t, k, len(names), query_chunk, exclude is not None)
+    if boxes.depth:
+        found = found.checkpoint()
+        bounds = t.groupBy("b").agg(*[F.min(n).alias(f"min_{n}") for n in names], *[F.max(n).alias(f"max_{n}") for n in names]).collect()
+        low, high = (np.array([[row[f"{side}_{n}"] for n in names] for row in bounds]) for side in ("min", "max"))
+        others = _other_boxes(np.array([row.b for row in bounds]), low, high)
+        reach = found.groupBy("q").agg(F.when(F.count(F.lit(1)) >= k, F.max("d")).alias("_r"))
+        rest = q.drop("r").join(reach, "q", "left").withColumn("r", F.coalesce("_r", F.lit(math.inf))).drop("_r")
+        rest = rest.withColumn("b", F.explode(others("b", "r", *names)))
+        found = found.union(_search_boxes(rest, t, k, len(names), query_chunk, exclude is not None))
+    nearest = Window.partitionBy("q").orderBy("d", "t")
+    best = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return best.select(
-        F.col("q").alias(query_id), F.col("rank").cast("int").alias("rank"),
-        F.col("t").alias("neighbor_id"), F.col("d").alias("distance"),
-        F.col("y").alias("neighbor_label"),
-    )
+        F.col("q").alias(query_id), F.col("rank").cast("int").alias("rank"), F.col("t").alias("neighbor_id"),
+        F.col("d").alias("distance"), F.col("y").alias("neighbor_label"))
 
 
 def vote(neighbors: DataFrame, query_id: str, k: int, weights: str = "uniform",

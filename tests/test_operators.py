@@ -146,7 +146,7 @@ def test_support_of_exactly_seven_in_a_hundred(spark):
     assert rules[(("x",), ("y",))].conviction is None
 
 
-def test_knn_many_blocks_matches_brute_force(spark):
+def test_knn_many_boxes_matches_brute_force(spark):
     from tablesmith.operators.neighbors import knn
 
     rng = np.random.default_rng(7)
@@ -156,7 +156,7 @@ def test_knn_many_blocks_matches_brute_force(spark):
     y = (x[:, 0] > 0).astype(int)
     df = spark.createDataFrame([(i, *map(float, x[i]), int(y[i])) for i in range(n)],
                                "id long, a double, b double, c double, y int")
-    got = knn(df, df, ["a", "b", "c"], 4, "id", "id", "y", exclude="id", block_size=50,
+    got = knn(df, df, ["a", "b", "c"], 4, "id", "id", "y", exclude="id", box_size=50,
               query_chunk=37).toPandas()
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     np.fill_diagonal(d, np.inf)
@@ -183,3 +183,24 @@ def test_figures_of_a_large_group_reach_its_rows_from_many_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_more_boxes_mean_less_to_search(spark):
+    import numpy as np
+
+    from tablesmith.operators.neighbors import Boxes, within_reach
+
+    points = np.random.default_rng(1).normal(size=(4000, 3))
+    names = ["f0", "f1", "f2"]
+    table = spark.createDataFrame(points.tolist(), ", ".join(f"{n} double" for n in names)).cache()
+    distance = np.sqrt(((points[:200, None] - points[None]) ** 2).sum(2))
+    reach = np.sort(distance, 1)[:, 5]  # to the fifth neighbour
+    boxes, shares = Boxes(3), []
+    for _ in range(6):
+        boxes.halve(table, names)
+        place = boxes.place(points)
+        ids, sizes = np.unique(place, return_counts=True)
+        assert sizes.max() <= 1.2 * len(points) / len(ids)
+        low, high = (np.array([side(points[place == i], axis=0) for i in ids]) for side in (np.min, np.max))
+        shares.append((within_reach(low, high, points[:200], reach) @ sizes).mean() / len(points))
+    assert all(b < a for a, b in zip(shares, shares[1:])) and shares[-1] < 0.15
