@@ -53,7 +53,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # a text is measured once, not once a line
     each = docs.select(column(id_col).alias("_id"), F.xxhash64(column(text_col)).alias("_digest"),
                        F.length(column(text_col)).alias("length"), lines.alias("_lines"))
-    return each.select(*_DOC, "length", F.inline("_lines")).where("n > 0").withColumn("masked", F.xxhash64("line"))
+    # an inner unfolding would parse each text once more, to see whether it has lines
+    return each.select(*_DOC, "length", F.inline_outer("_lines")).where("n > 0").withColumn("masked", F.xxhash64("line"))
 
 
 def _copy_groups(every: DataFrame) -> DataFrame:

@@ -149,18 +149,23 @@ def _words(text: Column) -> Column:
     return plain_words(ascii_lower(text))
 
 
+def _key_of(words: Column) -> Column:
+    return F.when(F.size(words) > 0, F.xxhash64(words))
+
+
 def _key(text: Column) -> Column:
     """A hash of the lower-cased words of a text, null without words."""
-    return let(_words(text), lambda words: F.when(F.size(words) > 0, F.xxhash64(words)))
+    return let(_words(text), _key_of)
+
+
+def _shingles(words: Column) -> Column:
+    whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<long>"))
+    return F.when(F.size(words) < SHINGLE, whole).otherwise(F.array_distinct(shingle_hashes(words, SHINGLE)))
 
 
 def shingle_set(text: Column) -> Column:
     """The distinct shingles of a text as hashes. A shorter text is one shingle, an empty one has none."""
-    def shingles(words: Column) -> Column:
-        whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<long>"))
-        return F.when(F.size(words) < SHINGLE, whole).otherwise(F.array_distinct(shingle_hashes(words, SHINGLE)))
-
-    return let(_words(text), shingles)
+    return let(_words(text), _shingles)
 
 
 def _is_counted(shingle: Column) -> Column:
@@ -172,9 +177,9 @@ def _most_unshared(n: Column) -> Column:
     return n - F.ceil(n * 0.75)
 
 
-def _open_texts(texts: DataFrame, rows: DataFrame) -> DataFrame:
+def _open_texts(sets: DataFrame, rows: DataFrame) -> DataFrame:
     """Keys of the texts that may have a partner: few enough of the counted shingles are theirs alone."""
-    each = texts.select("key", F.explode(F.filter(shingle_set(F.col("text")), _is_counted)).alias("h"))
+    each = sets.select(F.col("set.key").alias("key"), F.explode(F.filter("set.shingles", _is_counted)).alias("h"))
     owners = each.groupBy("h").agg(F.min("key").alias("key"), F.max("key").alias("other"))
     alone = owners.where("key = other").groupBy("key").agg(F.count(F.lit(1)).alias("alone"))
     return rows.where("key is not null").select("key", "n").distinct().join(alone, "key", "left").where(
@@ -253,9 +258,11 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     component share; key and group are null for texts without words."""
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
-    texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text"), _key(column(text_col)).alias("key"))
-    rows = stored(texts.select("id", "key", F.size(shingle_set(F.col("text"))).alias("n")), folder, "rows")
-    open_ = stored(_open_texts(texts, rows), folder, "open")
+    both = let(_words(column(text_col)), lambda words: F.struct(_key_of(words).alias("key"), _shingles(words).alias("shingles")))
+    measured = docs.select(column(id_col).cast("long").alias("id"), both.alias("set"))
+    rows = stored(measured.select("id", F.col("set.key").alias("key"), F.size("set.shingles").alias("n")), folder, "rows")
+    open_ = stored(_open_texts(measured, rows), folder, "open")
+    texts = docs.select(column(text_col).alias("text"), _key(column(text_col)).alias("key"))
     # copies go in their own task already, so a text that many documents have is sent once a task
     left = texts.where("key is not null").groupBy("key").agg(F.first("text").alias("text")).join(open_.hint("merge"), "key", "left_semi")
     sets = stored(left.select("key", F.array_sort(shingle_set(F.col("text"))).alias("shingles")).withColumn("n", F.size("shingles")), folder, "sets")
