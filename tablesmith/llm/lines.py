@@ -82,7 +82,8 @@ def recurring_lines(
     every = stored(_lines(docs, id_col, text_col), folder, "every")  # texts are parsed once
     leaves = every.select("leaf", "n", "_digest").distinct().groupBy("leaf", "n").count().where(F.col("count") >= enough)
     leaves = stored(leaves.select("leaf"), folder, "leaves")
-    lines = stored(every.join(leaves, "leaf", "left_semi"), folder, "lines")
+    # leaves grow with the corpus, so they are not broadcast
+    lines = stored(every.drop("length").join(leaves.hint("merge"), "leaf", "left_semi"), folder, "lines")
     # equal lines are one row from here on, with the number of texts that have them
     masked = lines.select("leaf", "n", "masked", "line", "_digest").distinct().groupBy("leaf", "n", "masked", "line").agg(
         F.count(F.lit(1)).alias("docs"))
