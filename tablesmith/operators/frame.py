@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tablesmith.operators.ordering import ordinals
+from tablesmith.operators.relational import join_null_safe
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
 
@@ -171,23 +174,29 @@ def first_last_non_null(df: DataFrame, value: str, order: str, by: Sequence[str]
     return rows.groupBy(*by).agg(F.min_by(value, order).alias("first"), F.max_by(value, order).alias("last"))
 
 
-def cumulative(df: DataFrame, value: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def cumulative(df: DataFrame, value: str, order: Sequence[str], by: Sequence[str] = (),
+               block_rows: int = 50_000) -> DataFrame:
     """Running sum, minimum, maximum and product of ``value`` in ``order`` within ``by``;
     rows with a null value stay null (nulls are skipped by the running figures).
 
-    Partition by a key: without one, use :func:`tablesmith.operators.windows.running_stats`.
+    Without ``by`` the whole table is one sequence: it is cut into blocks of ``block_rows`` rows,
+    and each block continues from the figures of the blocks before it.
     """
-    if not by:
-        raise ValueError("give partition keys; running_stats handles whole-table order")
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     v = _missing_as_null(value)
-
-    def keep(e: Column) -> Column:
-        return F.when(v.isNotNull(), e)
-
-    return df.select(*df.columns, keep(F.sum(v).over(w)).alias("cumsum"),
-                     keep(F.min(v).over(w)).alias("cummin"), keep(F.max(v).over(w)).alias("cummax"),
-                     keep(F.product(v).over(w)).alias("cumprod"))
+    figures = {"cumsum": F.sum, "cummin": F.min, "cummax": F.max, "cumprod": F.product}
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select(*df.columns, *[F.when(v.isNotNull(), f(v).over(w)).alias(name) for name, f in figures.items()])
+    rows = ordinals(df, order, name="_ord").withColumn("_run", F.floor(F.col("_ord") / block_rows))
+    before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("_run").agg(*[f(v).alias(name) for name, f in figures.items()])
+    carried = blocks.select("_run", *[f(name).over(before).alias(f"_{name}") for name, f in figures.items()])
+    w = Window.partitionBy("_run").orderBy("_ord").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = {name: f(v).over(w) for name, f in figures.items()}
+    joined = {"cumsum": F.coalesce("_cumsum", F.lit(0)) + own["cumsum"], "cummin": F.least("_cummin", own["cummin"]),
+              "cummax": F.greatest("_cummax", own["cummax"]), "cumprod": F.coalesce("_cumprod", F.lit(1.0)) * own["cumprod"]}
+    return join_null_safe(rows, carried, ["_run"]).select(
+        *df.columns, *[F.when(v.isNotNull(), c).alias(name) for name, c in joined.items()])
 
 
 def diff_pct_change(df: DataFrame, value: str, order: Sequence[str], by: Sequence[str],

@@ -24,7 +24,7 @@ def running_stats(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    coarse: Column | str,
+    coarse: Column | str | None,
     value: str,
     rolling: int = 3,
     lag_cols: Sequence[str] = (),
@@ -33,9 +33,10 @@ def running_stats(
     """Add running and rolling statistics of ``value`` per key, in ``order`` (unique per key).
 
     ``coarse`` is an order-preserving key (such as the day of the order timestamp) used to number
-    rows in parallel. Adds ``running_sum``, ``running_max``, ``rolling_sum`` (this and the
-    previous ``rolling - 1`` rows, null until that many rows exist), ``prev_<value>`` and
-    ``prev_<c>`` for each of ``lag_cols``.
+    rows in parallel; with None, ranges are sampled. Without ``keys`` the whole table is one
+    sequence. Adds ``place`` (from 1), ``running_sum``, ``running_min``, ``running_max``,
+    ``rolling_sum`` (this and the previous ``rolling - 1`` rows, null until that many rows exist),
+    ``prev_<value>`` and ``prev_<c>`` for each of ``lag_cols``.
     """
     keys, order = list(keys), list(order)
     tail = max(rolling - 1, 1)
@@ -48,12 +49,13 @@ def running_stats(
     real = numbered.withColumn("_ghost", F.lit(False))
 
     per_block = numbered.groupBy(*keys, "_blk").agg(
-        F.sum(value).alias("_bsum"), F.max(value).alias("_bmax")
+        F.sum(value).alias("_bsum"), F.min(value).alias("_bmin"), F.max(value).alias("_bmax")
     )
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
         *keys, "_blk",
         F.sum("_bsum").over(before).alias("_csum"),
+        F.min("_bmin").over(before).alias("_cmin"),
         F.max("_bmax").over(before).alias("_cmax"),
     )
     ghosts = (
@@ -70,7 +72,9 @@ def running_stats(
     out = rows.select(
         *df.columns,
         "_ghost",
+        (F.col("_ord") + 1).alias("place"),
         (F.coalesce(F.col("_csum"), F.lit(0)) + F.sum(own).over(upto)).alias("running_sum"),
+        F.least(F.col("_cmin"), F.min(own).over(upto)).alias("running_min"),
         F.greatest(F.col("_cmax"), F.max(own).over(upto)).alias("running_max"),
         F.when(F.count(F.lit(1)).over(frame) >= rolling, F.sum(value).over(frame)
                ).alias("rolling_sum"),

@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 def catalog() -> dict[str, Callable]:
     """Every job by name: the public functions each plan module lists in ``JOBS``."""
-    from tablesmith.plans import credit, housing, invoices, loans, passengers, streams, survival, trending
+    from tablesmith.plans import credit, customers, housing, invoices, loans, passengers, risk, streams, survival, trending
 
     jobs: dict[str, Callable] = {}
-    for module in (trending, invoices, loans, passengers, survival, housing, credit, streams):
+    for module in (trending, invoices, customers, loans, risk, passengers, survival, housing, credit, streams):
         for name in module.JOBS:
             jobs[name] = getattr(module, name)
     return jobs

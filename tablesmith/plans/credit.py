@@ -18,7 +18,7 @@ from tablesmith.operators.neighbors import knn, vote, vote_all
 from tablesmith.operators.scaling import fit_column_stats, minmax, standardize, unstandardize
 from tablesmith.operators.sizing import for_iterations
 from tablesmith.operators.splits import stratified_folds, stratified_split
-from tablesmith.operators.stats import describe_columns, exact_quantiles
+from tablesmith.operators.stats import describe_columns, exact_quantiles, value_ranks
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table
 
@@ -51,6 +51,7 @@ JOBS = (
     "credit_decision_grid",
     "credit_mlp",
     "credit_mlp_weights",
+    "credit_income_bins",
 )
 
 
@@ -110,6 +111,19 @@ def credit_standard_scale(spark: SparkSession, root: str) -> DataFrame:
     return a.select("row_id", F.explode(F.array(*entries)).alias("_kv")).select("row_id", "_kv.*")
 
 
+def credit_income_bins(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Applicants and distress rate by income bin. Bins hold about equally many applicants, equal incomes
+    share one, and applicants without an income are in bin 0."""
+    income = F.when(~F.isnan("monthly_income"), F.col("monthly_income"))
+    groups = applicants(spark, root).groupBy(income.alias("income")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("bad"))
+    ranks = value_ranks(applicants(spark, root), "monthly_income")
+    place = ranks.select(F.col("_v").alias("income"), F.ceil(bins * (F.col("_lo") + 1) / F.col("_n")).cast("int").alias("bin"))
+    return groups.join(place, "income", "left").groupBy(F.coalesce("bin", F.lit(0)).alias("bin")).agg(
+        F.min("income").alias("income_min"), F.max("income").alias("income_max"), F.sum("n").alias("n_applicants"),
+        F.sum("bad").alias("n_distress"), (F.sum("bad") / F.sum("n")).alias("distress_rate"))
+
+
 def credit_rule_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts and per-class report of the rule 'any ninety-day late payment'."""
     a = applicants(spark, root).select(
@@ -359,3 +373,12 @@ SELECT c.actual, c.prediction, c.n::BIGINT AS n, r.p AS precision_c, r.rc AS rec
        (SELECT SUM(n) FILTER (WHERE actual = prediction) / SUM(n) FROM c) AS accuracy
 FROM c JOIN r ON c.actual = r.cls
 """
+
+CREDIT_INCOME_BINS_SQL = """
+WITH r AS (SELECT monthly_income, serious_dlqin2yrs, CASE WHEN monthly_income IS NULL THEN 0 ELSE
+             (10 * RANK() OVER (ORDER BY monthly_income NULLS LAST) + COUNT(monthly_income) OVER () - 1)
+             // COUNT(monthly_income) OVER () END AS bin FROM credit_applicants)
+SELECT bin, MIN(monthly_income) AS income_min, MAX(monthly_income) AS income_max, COUNT(*) AS n_applicants,
+       COUNT(*) FILTER (serious_dlqin2yrs = 1) AS n_distress, n_distress / n_applicants AS distress_rate
+FROM r GROUP BY 1
+"""

@@ -40,6 +40,7 @@ JOBS = (
     "house_price_holdout",
     "housing_kmeans",
     "housing_kmeans_elbow",
+    "housing_minmax_scale",
 )
 
 
@@ -93,6 +94,22 @@ def housing_long_form(spark: SparkSession, root: str) -> DataFrame:
     return listings(spark, root).unpivot("listing_id", NUMERIC, "variable", "value")
 
 
+def housing_minmax_scale(spark: SparkSession, root: str, test_share: float = 0.2, seed: int = 101) -> DataFrame:
+    """The area features scaled by the range of the training listings, and scaled back.
+
+    Held-out values aren't clipped, so they may lie outside 0 to 1. A feature that is constant in
+    training is only shifted.
+    """
+    parts = random_split(listings(spark, root).select("listing_id", *FEATURES), "listing_id", test_share, seed, "part")
+    fitted = fit_column_stats(parts.where(F.col("part") == "train"), FEATURES)
+    low = F.create_map(*[F.lit(x) for c in FEATURES for x in (c, fitted.minimum[c])])[F.col("feature")]
+    spans = {c: (fitted.maximum[c] - fitted.minimum[c] or 1.0) if fitted.count[c] else None for c in FEATURES}
+    span = F.create_map(*[F.lit(x) for c in FEATURES for x in (c, spans[c])])[F.col("feature")]
+    cells = parts.unpivot(["listing_id", "part"], FEATURES, "feature", "value")
+    scaled = cells.select("listing_id", "feature", "part", "value", ((F.col("value") - low) / span).alias("scaled"))
+    return scaled.withColumn("restored", F.col("scaled") * span + low)
+
+
 def housing_pair_density(spark: SparkSession, root: str) -> DataFrame:
     """2-D bin counts (10 x 10 equal-width bins) for every pair of numeric columns."""
     return charts.pair_bin_counts(listings(spark, root), NUMERIC, 10)

@@ -44,6 +44,7 @@ JOBS = (
     "country_return_rates",
     "item_companions",
     "return_purchase_match",
+    "invoice_running_ledger",
 )
 
 
@@ -90,6 +91,17 @@ def customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def invoice_running_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """All invoices of the shop as one sequence in time order, each with its place, the running total,
+    smallest and largest total so far, and its total together with the one before."""
+    invoices = invoice_lines(spark, root).groupBy("invoice_no").agg(
+        F.min("invoice_date").alias("invoice_date"), F.sum(F.col("quantity") * F.col("unit_price")).alias("total"))
+    ledger = running_stats(invoices, [], ["invoice_date", "invoice_no"], F.date_trunc("hour", "invoice_date"), "total", rolling=2)
+    return ledger.select(
+        "invoice_no", "invoice_date", "place", "total", F.col("running_sum").alias("running_total"), "running_min", "running_max",
+        F.col("rolling_sum").alias("rolling2"), (F.col("total") + F.coalesce("prev_total", F.lit(0.0))).alias("rolling2_partial"))
+
+
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile of unit price per country, each a stored price.
 
@@ -528,3 +540,12 @@ SELECT r.*, p.invoice_no AS purchase_invoice, purchase_date, units_bought, (retu
 FROM r LEFT JOIN p ON p.customer_id = r.customer_id AND p.stock_code = r.stock_code AND purchase_date <= return_date
 QUALIFY ROW_NUMBER() OVER (PARTITION BY r.invoice_no, r.customer_id, r.stock_code ORDER BY purchase_date DESC NULLS LAST, p.invoice_no DESC) = 1
 """
+
+INVOICE_RUNNING_LEDGER_SQL = """
+WITH i AS (SELECT invoice_no, MIN(invoice_date) AS invoice_date, SUM(quantity * unit_price) AS total
+           FROM invoice_lines GROUP BY 1)
+SELECT *, ROW_NUMBER() OVER w AS place, SUM(total) OVER w AS running_total, MIN(total) OVER w AS running_min,
+       MAX(total) OVER w AS running_max, total + LAG(total) OVER w AS rolling2,
+       total + COALESCE(LAG(total) OVER w, 0) AS rolling2_partial
+FROM i WINDOW w AS (ORDER BY invoice_date, invoice_no ROWS UNBOUNDED PRECEDING)
+"""

@@ -316,8 +316,9 @@ def emp_length_years(col: str = "emp_length"):
     )
 
 
-def model_ready(stage: DataFrame) -> DataFrame:
-    """Second stage in long form: one row per (id, feature) with value and the 0/1 target."""
+def model_table(stage: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Second stage, one row per loan: complete rows with grade and employment length as numbers, and
+    the names of the numeric features."""
     df = stage.drop("pub_rec_bankruptcies").dropna()
     df = df.drop(*MODEL_DROPPED)
     df = df.withColumn("revol_util", percent_to_double("revol_util"))
@@ -326,6 +327,12 @@ def model_ready(stage: DataFrame) -> DataFrame:
     types = dict(df.dtypes)
     numeric = [c for c in df.columns if c not in ("id", "loan_status", *NOMINAL)
                and types[c] in ("double", "float", "int", "bigint", "smallint", "tinyint")]
+    return df, numeric
+
+
+def model_ready(stage: DataFrame) -> DataFrame:
+    """Second stage in long form: one row per (id, feature) with value and the 0/1 target."""
+    df, numeric = model_table(stage)
     dense = df.select("id", "loan_status", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in numeric
     ])).alias("_kv")).select("id", "loan_status", "_kv.*")

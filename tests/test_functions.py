@@ -1,6 +1,7 @@
 """Column functions and table verbs against Python and pandas on small rows built here."""
 
 import datetime
+import math
 
 import pandas as pd
 import pytest
@@ -127,6 +128,12 @@ def test_aggregates_and_cumulative(spark):
     assert ext == {"a": ("p", "r"), "b": ("s", "u")}
     cum = {(r.g, r.t): r for r in frame.cumulative(df, "v", ["t"], ["g"]).collect()}
     assert cum[("a", 3)].cumsum == 5.0 and cum[("a", 3)].cumprod == 6.0 and cum[("a", 2)].cumsum is None
+    rows = [(i, None if i % 5 == 3 else float((i * 7) % 11 - 4) or 1.0) for i in range(23)]
+    whole, seen = frame.cumulative(spark.createDataFrame(rows, "i long, v double"), "v", ["i"], block_rows=4), []
+    for r in whole.orderBy("i").collect():
+        seen += [] if r.v is None else [r.v]
+        want = (None,) * 4 if r.v is None else (sum(seen), min(seen), max(seen), math.prod(seen))
+        assert (r.cumsum, r.cummin, r.cummax, r.cumprod) == pytest.approx(want)
     ch = {(r.g, r.t): r for r in frame.diff_pct_change(df, "v", ["t"], ["g"], fill_forward=True).collect()}
     assert ch[("a", 3)].diff == 1.0 and ch[("b", 2)].pct_change == -5.0
     fl = {r.g: (r.first, r.last) for r in frame.first_last_non_null(df, "v", "t", ["g"]).collect()}

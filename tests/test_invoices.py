@@ -19,6 +19,7 @@ CASES = [
     ("country_return_rates", inv.COUNTRY_RETURN_RATES_SQL),
     ("item_companions", inv.ITEM_COMPANIONS_SQL),
     ("return_purchase_match", inv.RETURN_PURCHASE_MATCH_SQL),
+    ("invoice_running_ledger", inv.INVOICE_RUNNING_LEDGER_SQL),
 ]
 
 
