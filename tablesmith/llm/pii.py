@@ -1,18 +1,22 @@
 """Personal data replaced by surrogates.
 
-Addresses, phone and card numbers and titled names are found by pattern; a name found with a title is
-also replaced where the document mentions it without one. A surrogate is a keyed
-permutation of the entity's own characters: digits give digits, vowels vowels of the same script and
-case, so type and format stay, and given names are exchanged for names of the same gender and
-script. One entity has one surrogate everywhere. Permutations keep different entities apart; a pass
-over the whole corpus checks it, and draws again with another key should two ever meet.
+Addresses, phone and card numbers are found by pattern, names by a title or a usual given name before
+them; a name found once is also replaced where the document mentions it without these. A surrogate is
+a keyed permutation of the entity's own characters: digits give digits, letters letters of the same
+script and case, so type and format stay, and given names are exchanged for names of the same gender
+and script. No entity is its own surrogate, and one entity has one surrogate everywhere. Permutations
+keep different entities apart; a pass over the whole corpus checks it, and draws again with another key
+should two ever meet. Whoever has the key can undo the replacement, so keep it secret or don't keep it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
+import secrets
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +28,8 @@ from pyspark.sql import functions as F
 from tablesmith.llm.words import column
 from tablesmith.sources import read_table
 
-#: Characters that stand in for each other: by script, case, and vowel or consonant.
+#: Characters that stand in for each other: by script, case, and vowel or consonant. Others are exchanged
+#: within their part of the character table.
 CLASSES = (
     "0123456789",
     "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -34,8 +39,14 @@ CLASSES = (
 )
 #: Given names by gender and script; each is replaced by another of its own list.
 GIVEN_NAMES = (
-    ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Lucía", "Maria", "Marie", "Mary", "Nina", "Sarah", "Sofia"),
-    ("Carlos", "Daniel", "David", "Hans", "James", "Jean", "John", "José", "Lucas", "Paul", "Peter", "Robert", "Thomas"),
+    ("Alice", "Amanda", "Andrea", "Angela", "Anna", "Barbara", "Camille", "Carmen", "Caroline", "Catherine", "Clara", "Claudia",
+     "Deborah", "Elena", "Elizabeth", "Emily", "Emma", "Giulia", "Hannah", "Helen", "Isabel", "Jane", "Jennifer", "Jessica", "Julia",
+     "Karen", "Katharina", "Laura", "Linda", "Lucía", "Margaret", "Maria", "María", "Marie", "Mary", "Michelle", "Monika", "Nancy",
+     "Nina", "Olivia", "Patricia", "Rachel", "Sabine", "Sandra", "Sarah", "Sofia", "Sophie", "Susan", "Ursula"),
+    ("Alexander", "Andrew", "Antonio", "Benjamin", "Brian", "Carlos", "Charles", "Daniel", "David", "Diego", "Edward", "Eric",
+     "François", "George", "Giovanni", "Hans", "Henry", "James", "Jean", "John", "José", "Joseph", "Juan", "Jürgen", "Kevin", "Klaus",
+     "Lucas", "Luis", "Marco", "Matthew", "Michael", "Miguel", "Nicolas", "Patrick", "Paul", "Pedro", "Peter", "Philip", "Pierre",
+     "Richard", "Robert", "Stefan", "Steven", "Thomas", "Timothy", "William", "Wolfgang", "Xavier"),
     ("Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Татьяна"),
     ("Алексей", "Дмитрий", "Иван", "Михаил", "Николай", "Пётр", "Сергей"),
     ("Άννα", "Ελένη", "Μαρία", "Σοφία"),
@@ -60,50 +71,79 @@ CARDS = (
     re.compile(r"(?<![\w-])\d{4}[ -]\d{6}[ -]\d{4,5}(?![\w-])"),
     re.compile(r"(?<![\w-])\d{4}(?:[ -]\d{4}){2,3}[ -]\d{1,3}(?![\w-])"),
 )
-NAME = regex.compile(
-    rf"\b(?:{_WOMAN}|{_MAN}|Dr)\.? (?P<name>\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?)")
+#: Groups of hexadecimal digits that may be an IPv6 address.
+GROUPS = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
+_PART = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:[-'’]\p{Lu}\p{Ll}+)*"
+NAME = regex.compile(rf"\b(?:{_WOMAN}|{_MAN}|Dr)\.? (?P<name>{_PART}(?: {_PART})?)")
 _TITLE = re.compile(rf"(?:{_WOMAN}|{_MAN}|Dr)\.? ")
+_GIVEN = "|".join(name for names in GIVEN_NAMES for name in names)
+FULL_NAME = regex.compile(rf"\b(?P<name>(?:{_GIVEN})(?: \p{{Lu}}\.)? {_PART})")
+_GIVEN_AT = re.compile(rf"\b(?=[A-ZΆ-ΫА-Я])(?:{_GIVEN}) ")
 
 
-def _mix(value: int, bits: int, key: bytes) -> int:
-    """A keyed permutation of the numbers of ``bits`` bits (an even count): a Feistel network."""
+def _mix(value: int, bits: int, key: bytes, back: bool = False) -> int:
+    """A keyed permutation of the numbers of ``bits`` bits (an even count), or its inverse: a Feistel network."""
     half = bits // 2
     mask = (1 << half) - 1
     left, right = value >> half, value & mask
-    for turn in range(4):
+    if back:
+        left, right = right, left
+    for turn in range(3, -1, -1) if back else range(4):
         word = hmac.digest(key, b"%d:%d:%d" % (turn, bits, right), hashlib.sha256)
         while len(word) * 8 < half:
             word += hmac.digest(key, word, hashlib.sha256)
         left, right = right, left ^ (int.from_bytes(word, "big") & mask)
-    return left << half | right
+    return right << half | left if back else left << half | right
 
 
 def permute(value: int, size: int, key: bytes) -> int:
-    """A keyed permutation of the numbers below ``size``."""
+    """A keyed permutation of the numbers below ``size`` that leaves none in its place.
+
+    The numbers are put in a secret order, and each gives the next one in it.
+    """
     if size < 2:
         return value
     bits = max(2, (size - 1).bit_length() + 1 & ~1)
-    value = _mix(value, bits, key)
-    while value >= size:
-        value = _mix(value, bits, key)
+    for back in (False, True):
+        value = _mix(value, bits, key, back)
+        while value >= size:
+            value = _mix(value, bits, key, back)
+        if not back:
+            value = (value + 1) % size
     return value
 
 
 _PLACE = {c: (group, i) for group in CLASSES for i, c in enumerate(group)}
 
 
+@lru_cache(maxsize=10_000)
+def _place(c: str) -> tuple[str, int] | None:
+    """The characters that ``c`` is exchanged with, and its place among them; None for signs and marks.
+
+    For a letter or digit without a class of its own, these are its neighbours of the same script and kind.
+    """
+    kind = unicodedata.category(c)
+    if c in _PLACE or kind[0] not in "LN":
+        return _PLACE.get(c)
+    script = unicodedata.name(c, "").split(" ")[0]
+    first = ord(c) & ~0xFF
+    group = "".join(o for o in map(chr, range(first, first + 256)) if o not in _PLACE and unicodedata.category(o) == kind
+                    and unicodedata.name(o, "").split(" ")[0] == script)
+    return group, group.index(c)
+
+
 def _letters(text: str, key: bytes) -> str:
     """Exchange each character within its class; the whole text is permuted at once."""
     number, size = 0, 1
     for c in text:
-        if c in _PLACE:
-            group, i = _PLACE[c]
+        if place := _place(c):
+            group, i = place
             number, size = number * len(group) + i, size * len(group)
     number, out = permute(number, size, key), []
     for c in reversed(text):
-        if c in _PLACE:
-            number, i = divmod(number, len(_PLACE[c][0]))
-            c = _PLACE[c][0][i]
+        if place := _place(c):
+            number, i = divmod(number, len(place[0]))
+            c = place[0][i]
         out.append(c)
     return "".join(reversed(out))
 
@@ -125,6 +165,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     their surrogates; a card number with a right check digit gets one with a right check digit."""
     key = hmac.digest(key, kind.encode(), hashlib.sha256)
     digits = "".join(filter(str.isdigit, value))
+    if kind == "ip" and ":" in value:
+        return str(ipaddress.IPv6Address(permute(int(ipaddress.IPv6Address(value)), 1 << 128, key)))
     if kind == "ip":
         number = permute(int.from_bytes(bytes(map(int, value.split("."))), "big"), 1 << 32, key)
         return ".".join(map(str, number.to_bytes(4, "big")))
@@ -158,9 +200,18 @@ def _name(part: str, key: bytes) -> str:
     return _letters(part, key)
 
 
+def _is_address(groups: str) -> bool:
+    """Whether these are an IPv6 address of some host, not the time of day or names in a program."""
+    try:
+        ipaddress.IPv6Address(groups)
+    except ValueError:
+        return False
+    return len(groups.replace("::", ":").strip(":").split(":")) > 2 and any(map(str.isdigit, groups))
+
+
 def _names(text: str) -> list[tuple[str, int, int]]:
-    """Names with a title, and every other mention of these full names and surnames."""
-    titled = [m.span("name") for m in NAME.finditer(text)]
+    """Names with a title or a usual given name, and every other mention of these full names and surnames."""
+    titled = [m.span("name") for form in (NAME, FULL_NAME) for m in form.finditer(text)]
     names = {text[a:b] for a, b in titled}
     names |= {name.split(" ")[-1] for name in names}
     if not names:
@@ -179,7 +230,8 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
             found += [("card", *m.span()) for m in FOUR_BY_FOUR.finditer(text, *span)]
             found += [("card", *m.span()) for form in CARDS for m in form.finditer(text, *span)
                       if _checks_out("".join(filter(str.isdigit, m[0])))]
-    if _TITLE.search(text):
+    found += [("ip", *m.span()) for m in GROUPS.finditer(text) if _is_address(m[0])] if ":" in text else []
+    if _TITLE.search(text) or _GIVEN_AT.search(text):
         found += _names(text)
     apart: list[tuple[str, int, int]] = []
     for each in sorted(found, key=lambda f: (f[1], -f[2])):
@@ -242,7 +294,16 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text", found_
                        F.col("_done.found").alias(found_col))
 
 
-def document_surrogates(spark: SparkSession, root: str, key: str = "surrogates-1") -> DataFrame:
-    """Every document with its personal data replaced, and where the replaced entities stood."""
+#: The session setting that holds the key of :func:`document_surrogates`.
+KEY = "spark.tablesmith.surrogates.key"
+
+
+def document_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data replaced, and where the replaced entities stood.
+
+    Set ``KEY`` to get the same surrogates again, as for new documents of one corpus. Without it, each
+    run draws a key of its own and forgets it, so nobody can undo the replacement.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return replace_entities(docs, key.encode())
+    key = spark.conf.get(KEY, None)
+    return replace_entities(docs, key.encode() if key else secrets.token_bytes(32))

@@ -1,10 +1,10 @@
 """WARC archives compressed with Zstandard: one frame per record, dictionary in front.
 
 An archive starts with a skippable frame that holds the compression dictionary, followed by a
-frame per record. The writer trains a dictionary per archive on its first records and leaves the
-files to Spark's own text writer, so they are committed as a whole, to any file system, even when
-executors are lost. Between frames stands an empty skippable frame, which every decoder passes
-over.
+frame per record. The writer trains a dictionary per archive on its first records, starts a new archive
+at a set size and leaves the files to Spark's own text writer, so they are committed as a whole, to any
+file system, even when executors are lost. The text writer ends each archive with an empty skippable
+frame, which every decoder passes over.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from tablesmith.sources import read_table
 
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 SKIPPABLE_MAGICS = tuple(bytes([0x50 + i]) + b"\x2a\x4d\x18" for i in range(16))
-_BETWEEN = "P*M\x18" + "\0" * 4
+_END = "P*M\x18" + "\0" * 4
+#: Compressed bytes at which an archive is complete.
+ARCHIVE_BYTES = 32_000_000
 #: Records, and bytes of them, that a dictionary is trained on; and the dictionary's size.
 SAMPLE_RECORDS, SAMPLE_BYTES, DICTIONARY_BYTES = 200, 2_000_000, 16_384
 
@@ -62,8 +64,30 @@ def _train(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
         return None
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
-    """Write columns ``page_id, url, html`` as archives below ``path``, one per partition.
+def _archives(records: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """Whole archives. Each is complete with the record that takes it to ``size`` bytes, but holds at least
+    those that its dictionary was trained on."""
+    while True:
+        sample: list[bytes] = []
+        for record in records:
+            sample.append(record)
+            if len(sample) == SAMPLE_RECORDS or sum(map(len, sample)) > SAMPLE_BYTES:
+                break
+        if not sample:
+            return
+        known = _train(sample)
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_checksum=True)
+        front = known.as_bytes() if known else b""
+        archive = bytearray(DICTIONARY_MAGIC + len(front).to_bytes(4, "little") + front)
+        for record in sample:
+            archive += compressor.compress(record)
+        while len(archive) < size and (record := next(records, None)):
+            archive += compressor.compress(record)
+        yield bytes(archive)
+
+
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write columns ``page_id, url, html`` as archives of about ``archive_bytes`` below ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id keeps the
     payload and the others revisit it. A null html is an empty payload, a null url is left out; rows
@@ -79,28 +103,24 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
         F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.concat(F.lit("urn:page:"), "first")).alias("refers_to"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(values: list[bytes]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"frame": pa.array(values, pa.binary())})
-
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(r["id"], r["url"], r["payload"], r["refers_to"], date)
                    for batch in batches for row in range(batch.num_rows) for r in batch.slice(row, 1).to_pylist())
-        sample: list[bytes] = []
-        for record in records:
-            sample.append(record)
-            if len(sample) == SAMPLE_RECORDS or sum(map(len, sample)) > SAMPLE_BYTES:
-                break
-        if not sample:
-            return
-        known = _train(sample)
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_checksum=True)
-        front = known.as_bytes() if known else b""
-        yield out([DICTIONARY_MAGIC + len(front).to_bytes(4, "little") + front, *map(compressor.compress, sample)])
-        for record in records:
-            yield out([compressor.compress(record)])
+        for archive in _archives(records, archive_bytes):
+            yield pa.RecordBatch.from_pydict({"archive": pa.array([archive], pa.binary())})
+
+    archives = rows.mapInArrow(write, "archive binary").select(F.col("archive").cast("string"))
+    archives.write.option("lineSep", _END).option("compression", "none").option("maxRecordsPerFile", 1).text(path)
+
 
-    framed = rows.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-    framed.write.option("lineSep", _BETWEEN).option("compression", "none").option("maxRecordsPerFile", 0).text(path)
+def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary of an archive, which may itself be compressed."""
+    if content[:4] == zstandard.FRAME_HEADER:
+        frame = zstandard.ZstdDecompressor().decompressobj()
+        content = frame.decompress(content)
+        if not frame.eof:
+            raise zstandard.ZstdError("its frame is cut off")
+    return zstandard.ZstdCompressionDict(content)
 
 
 def _frames(archive: memoryview) -> Iterator[bytes | str]:
@@ -110,14 +130,20 @@ def _frames(archive: memoryview) -> Iterator[bytes | str]:
         if bytes(archive[at:at + 4]) in SKIPPABLE_MAGICS:
             size = int.from_bytes(archive[at + 4:at + 8], "little")
             content = bytes(archive[at + 8:at + 8 + size])
+            if len(archive) < at + 8 + size:
+                yield "archive ends within a skippable frame"
+                return
             if at == 0 and size and bytes(archive[:4]) == DICTIONARY_MAGIC:
-                if content[:4] == zstandard.FRAME_HEADER:
-                    content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
-                known = zstandard.ZstdCompressionDict(content)
+                try:
+                    known = _dictionary(content)
+                except zstandard.ZstdError as error:
+                    yield f"dictionary can't be decoded: {error}"
+                    return
             at += 8 + size
             continue
-        frame, parts = zstandard.ZstdDecompressor(dict_data=known).decompressobj(), []
+        parts: list[bytes] = []
         try:
+            frame = zstandard.ZstdDecompressor(dict_data=known).decompressobj()
             while not frame.eof and at < len(archive):
                 piece = archive[at:at + 65_536]
                 parts.append(frame.decompress(piece))
@@ -164,8 +190,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ``.warc.zst`` archives below ``path``, decoded a frame at a time.
 
     Headers, lengths and digests are checked; a record that fails keeps its row with ``problem`` set,
-    and an archive that can't be decoded further ends with such a row. A revisit has no payload.
-    An archive is read into memory as a whole, so keep archives to some hundred MB at most.
+    and an archive that can't be decoded further ends with such a row, also if its dictionary is damaged.
+    A revisit has no payload. An archive is read into memory as a whole, so keep archives to some hundred
+    MB at most.
     """
     names = [field.split()[0] for field in _RECORD.split(", ")]
     types = {"payload_bytes": pa.int64(), "payload": pa.binary()}
