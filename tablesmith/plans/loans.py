@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions import collapse_ws, percent_to_double
 from tablesmith.operators import profile as pf
+from tablesmith.operators.relational import join_group_figures
 from tablesmith.operators.splits import stratified_split
 from tablesmith.operators.stats import exact_quantiles, mode_of
 from tablesmith.session import run_dir
@@ -278,9 +279,9 @@ def filter_stage(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         "loan_status", F.when(F.col("loan_status") == "Fully Paid", 1).otherwise(0)
     )
     remaining = [c for c in rows.columns if c not in action]
-    distinct = stage.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(c) for c in remaining]).first().asDict()
+    same = stage.agg(*[(F.min(f"`{c}`") == F.max(f"`{c}`")).alias(c) for c in remaining]).first().asDict()
     for c in remaining:
-        if distinct[c] == 1:
+        if same[c]:
             action[c] = "constant"
     action.setdefault("pymnt_plan", "listed")
     for c in rows.columns:
@@ -339,8 +340,8 @@ def model_ready(stage: DataFrame) -> DataFrame:
     own = df.select("id", "loan_status", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in NOMINAL
     ])).alias("_kv")).select("id", "loan_status", "_kv.*")
-    levels = own.select("column", F.col("level").alias("lvl")).distinct()
-    ind = own.join(levels, "column").select(
+    levels = own.groupBy("column").agg(F.collect_set("level").alias("levels"))
+    ind = join_group_figures(own, levels, ["column"]).withColumn("lvl", F.explode("levels")).select(
         "id", "loan_status",
         F.concat(F.col("column"), F.lit("="), F.col("lvl")).alias("feature"),
         (F.col("level") == F.col("lvl")).cast("double").alias("value"),

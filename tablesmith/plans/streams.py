@@ -3,8 +3,14 @@ checkpointed query into a fresh run folder and returns the resulting table."""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesmith.operators.sizing import for_iterations
+from tablesmith.operators.transformers import MedianImputer
+from tablesmith.plans.credit import FEATURES, LABEL, applicants
 from tablesmith.session import run_dir
 from tablesmith.streaming import jobs
 
@@ -13,10 +19,10 @@ JOBS = (
     "invoice_stream_ingest",
     "invoice_stream_daily_sales",
     "trending_stream_counts",
+    "applicant_stream_scoring",
 )
 
 
-
 def invoice_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validated, deduplicated invoice lines appended by the streaming ingest."""
     out = out or run_dir(spark, "invoice_stream_ingest")
@@ -40,6 +46,31 @@ def trending_stream_counts(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.parquet(f"{out}/result")
 
 
+def fit_distress_model(people: DataFrame, seed: int = 101) -> PipelineModel:
+    """A random forest for credit distress, which keeps the medians that fill missing values."""
+    rows = for_iterations(people)
+    model = Pipeline(stages=[
+        MedianImputer(inputCols=["monthly_income", "number_of_dependents"]),
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        RandomForestClassifier(labelCol=LABEL, numTrees=30, maxDepth=6, seed=seed)]).fit(rows)
+    rows.unpersist()
+    return model
+
+
+def applicant_stream_scoring(spark: SparkSession, root: str, out: str | None = None, model: str | None = None) -> DataFrame:
+    """Fit and save a distress model, then score the applicants as they arrive with the loaded model.
+
+    Give a later run the same ``out`` and the saved ``model`` (``<out>/model``): it fits nothing and
+    scores new files only.
+    """
+    out = out or run_dir(spark, "applicant_scores")
+    if model is None:
+        model = f"{out}/model"
+        fit_distress_model(applicants(spark, root)).save(model)
+    jobs.score_applicants(spark, jobs.table_glob(root, "credit_applicants"), PipelineModel.load(model), out, f"{out}/_checkpoints")
+    return spark.read.parquet(f"{out}/scores")
+
+
 # Equivalent SQL (DuckDB dialect) stating what the jobs above return once the table has streamed.
 
 INVOICE_STREAM_INGEST_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from tablesmith.functions import cut_bins, parse_yy_dd_mm, split_literal, strip_ws, utc_date_of_iso
 from tablesmith.operators.frame import concat_columns
-from tablesmith.operators.relational import distinct_rows, filter_by_group_extreme
+from tablesmith.operators.relational import distinct_rows, filter_by_group_extreme, row_digest128
 from tablesmith.operators.stats import exact_quantiles
 from tablesmith.session import run_dir
 from tablesmith.sources import read_table, schema_of
@@ -335,15 +335,19 @@ def trending_export_by_country(
 ) -> DataFrame:
     """Write distinct trending rows as CSV folders per country, read them back and verify.
 
-    Fails when any row read back differs from the row written (compared as multisets).
+    Fails when any row read back differs from the row written (compared as multisets of 128-bit row
+    digests). The distinct rows are stored once, for the export and for the check.
     """
     out = out or run_dir(spark, "trending_export")
-    rows = trending_distinct(spark, root)
+    stored = run_dir(spark, "trending_distinct")
+    trending_distinct(spark, root).write.parquet(stored)
+    rows = spark.read.parquet(stored)
     export_csv_by_country(rows, out)
     schema = schema_of("trending_videos")
     back = read_csv_export(spark, out, schema).select(*rows.columns)
-    diff = rows.exceptAll(back).limit(1).count() + back.exceptAll(rows).limit(1).count()
-    if diff:
+    digests = [df.select(*[h.alias(name) for h, name in zip(row_digest128(rows.columns), ("h1", "h2"))], F.lit(sign).alias("sign"))
+               for df, sign in ((rows, 1), (back, -1))]
+    if not digests[0].union(digests[1]).groupBy("h1", "h2").agg(F.sum("sign").alias("n")).where("n <> 0").isEmpty():
         raise ValueError(f"CSV export under {out} does not read back unchanged")
     written = rows.groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
     read = back.groupBy("country").agg(F.count(F.lit(1)).alias("n_read_back"))

@@ -4,6 +4,7 @@ aggregates, restartable from their checkpoints."""
 from tablesmith.streaming.jobs import (
     daily_sales_table,
     ingest_invoice_lines,
+    score_applicants,
     stream_daily_sales,
     stream_distinct_trending,
     table_glob,
@@ -13,6 +14,7 @@ from tablesmith.streaming.jobs import (
 __all__ = [
     "daily_sales_table",
     "ingest_invoice_lines",
+    "score_applicants",
     "stream_daily_sales",
     "stream_distinct_trending",
     "table_glob",

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,6 +151,23 @@ def daily_sales_table(spark: SparkSession, out: str) -> DataFrame:
         "country", "day", "_v.n_lines", "_v.revenue")
 
 
+# Applicant scores ------------------------------------------------------------------------------
+
+def score_applicants(spark: SparkSession, source: str, model: PipelineModel, out: str, checkpoint: str,
+                     files_per_trigger: int = 1) -> None:
+    """Score arriving credit applicants with a fitted ``model`` and append them to ``<out>/scores``.
+
+    Every row is scored by itself, without the label, so scores don't depend on the batches.
+    """
+    people = read_stream(spark, source, "credit_applicants", files_per_trigger).drop("serious_dlqin2yrs")
+    scored = model.transform(people).select(
+        "row_id", "monthly_income", "number_of_dependents", vector_to_array("probability")[1].alias("distress_probability"))
+    q = (scored.writeStream.format("parquet").option("path", f"{out}/scores")
+         .option("checkpointLocation", f"{checkpoint}/scores")
+         .trigger(availableNow=True).start())
+    _run(q)
+
+
 # Trending rows ---------------------------------------------------------------------------------
 
 def row_digest(columns) -> Column:

@@ -126,3 +126,24 @@ def test_ingest_keeps_lines_of_files_in_any_order(spark, odd, workdir):
         _arrive(f, src, "invoice_lines")
         jobs.ingest_invoice_lines(spark, jobs.table_glob(str(src), "invoice_lines"), out, ck)
     assert_same(spark.read.parquet(f"{out}/lines"), odd, GOOD_LINES_SQL)
+
+
+def test_applicants_are_scored_once_across_restarts(spark, sf, workdir):
+    from tablesmith.plans import streams
+
+    src, out = workdir / "src", str(workdir / "out")
+    src.mkdir()
+    first, second = _split_files(Path(sf) / "credit_applicants.parquet", "row_id", 2, workdir, "credit_applicants")
+    _arrive(first, src, "credit_applicants")
+    streams.fit_distress_model(streams.applicants(spark, sf)).save(f"{out}/model")
+    before = {r.row_id: r for r in streams.applicant_stream_scoring(spark, str(src), out, f"{out}/model").collect()}
+    _arrive(second, src, "credit_applicants")
+    rows = streams.applicant_stream_scoring(spark, str(src), out, f"{out}/model").toPandas()
+    assert len(before) < len(rows) == rows.row_id.nunique()
+    assert all(before[r.row_id].distress_probability == r.distress_probability for r in rows.itertuples() if r.row_id in before)
+    known = duck(sf, """SELECT row_id, serious_dlqin2yrs AS bad, COALESCE(monthly_income, (SELECT median(monthly_income) FROM credit_applicants)) AS income
+        FROM credit_applicants""")
+    both = rows.merge(known, on="row_id")
+    assert len(both) == len(known) and (both.monthly_income == both.income).all()
+    bad, good = (both.distress_probability[both.bad == b].to_numpy() for b in (1, 0))
+    assert (bad[:, None] > good).mean() + (bad[:, None] == good).mean() / 2 >= 0.65
