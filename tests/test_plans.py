@@ -3,7 +3,7 @@ Python functions; filters reach the Parquet scan and scans read only the needed
 
 import pytest
 
-from tablesmith.plans import credit, housing, invoices, loans, passengers, trending
+from tablesmith.plans import credit, customers, housing, invoices, loans, passengers, risk, trending
 
 LAZY_JOBS = [
     trending.video_category_views, trending.category_lookup_flat, trending.category_join_audit,
@@ -27,7 +27,9 @@ LAZY_JOBS = [
     housing.housing_zscore_cells, housing.housing_iqr_filter, housing.housing_long_form,
     housing.housing_pair_density,
     credit.credit_describe, credit.credit_sentinel_cleanup, credit.credit_standard_scale,
-    credit.credit_rule_evaluation,
+    credit.credit_rule_evaluation, credit.credit_income_bins,
+    invoices.invoice_running_ledger, customers.customer_cohort_retention, customers.customer_item_recommendations,
+    risk.loan_code_history, risk.loan_leakage_screen, housing.housing_minmax_scale,
 ]
 
 
