@@ -27,6 +27,8 @@ LENGTH = 50
 #: Bytes that a sample's value depends on, and how many stretches can hold one sample.
 GRAM = 16
 REACH = LENGTH - GRAM + 1
+#: Tying samples whose stretches one task compares.
+TASK_TIES = 60_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -93,10 +95,33 @@ def _own_stretches(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.where(after.any(axis=1), after.argmax(axis=1), REACH)
 
 
-def _remember(seen: np.ndarray, owner: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys met so far and the id that each was first met in."""
-    seen, at = np.unique(np.concatenate([seen, keys]), return_index=True)
-    return seen, np.concatenate([owner, ids])[at]
+class FirstIds:
+    """The id that each key was first met in.
+
+    Keys lie in sorted runs, each at least twice as long as the next, so a key is merged a few times
+    only, however many batches a task gets.
+    """
+
+    def __init__(self) -> None:
+        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def of(self, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Add keys met in these ids; returns the id that each of them was first met in."""
+        each, at, place = np.unique(keys, return_index=True, return_inverse=True)
+        first, new = ids[at], np.ones(len(each), bool)
+        for seen, owner in self.runs:
+            where = np.minimum(np.searchsorted(seen, each), len(seen) - 1)
+            old = seen[where] == each
+            first[old] = owner[where[old]]
+            new &= ~old
+        run = each[new], first[new]
+        while len(run[0]) and self.runs and len(self.runs[-1][0]) < 2 * len(run[0]):
+            run = tuple(np.concatenate(both) for both in zip(self.runs.pop(), run))
+            order = np.argsort(run[0], kind="stable")
+            run = run[0][order], run[1][order]
+        if len(run[0]):
+            self.runs.append(run)
+        return first[place]
 
 
 def _around_ties(batch: pa.RecordBatch, block: int = 20_000) -> Iterator[list[np.ndarray]]:
@@ -139,7 +164,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     they are passed on as starts without bytes, dealt out by id. So a passage that many documents
     share reaches its bucket about once per task, not once per document.
     """
-    seen, owner = np.empty(0, np.uint64), np.empty(0, np.int64)
+    seen = FirstIds()
     span = np.arange(2 * LENGTH - GRAM)
     for batch in batches:
         every_id, digest = (batch.column(c).to_numpy() for c in ("id", "digest"))
@@ -150,8 +175,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             last = np.minimum(last, size - LENGTH - at + REACH)
             around[(span < first[:, None]) | (span >= last[:, None] + LENGTH - 1)] = 0
             whole = window_hashes(around, len(span))[:, 0] + (first * len(span) + last).astype(np.uint64)
-            seen, owner = _remember(seen, owner, whole, ids)
-            known = owner[np.searchsorted(seen, whole)] < ids
+            known = seen.of(whole, ids) < ids
             begin = at - (LENGTH - GRAM)
             hit, start = _covering(row[known], (begin + first)[known], (begin + last - 1)[known])
             new = ~known
@@ -170,7 +194,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches met before in a smaller id; rows come in the order of ids. Rows without bytes are
     known to be repeats."""
-    seen, owner = np.empty(0, np.uint64), np.empty(0, np.int64)
+    seen = FirstIds()
     offsets = np.arange(REACH, dtype=np.uint64)
     for batch in batches:
         known = batch.filter(batch.column("around").is_null())
@@ -183,9 +207,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = window_hashes(around, LENGTH)
         keys = keys * np.uint64(0x9FB21C651E98DF25) + offsets  # one offset of a bucket at a time
         inside = (offsets >= batch.column("first").to_numpy()[:, None]) & (offsets < batch.column("last").to_numpy()[:, None])
-        seen, owner = _remember(seen, owner, keys[inside], np.broadcast_to(ids[:, None], keys.shape)[inside])
-        place = np.minimum(np.searchsorted(seen, keys), len(seen) - 1)
-        hit = inside & (owner[place] < ids[:, None])
+        own = np.broadcast_to(ids[:, None], keys.shape)[inside]
+        hit = np.zeros_like(inside)
+        hit[inside] = seen.of(keys[inside], own) < own
         inner = np.zeros_like(hit)  # neighbours on both sides cover the same bytes
         inner[:, 1:-1] = hit[:, :-2] & hit[:, 2:]
         row, offset = np.nonzero(hit & ~inner)
@@ -236,8 +260,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     around = texts.join(places, ["id", "digest"]).select("id", "digest", "data", "places").mapInArrow(
         _surroundings, "id long, digest long, at int, first int, last int, around binary")
     sample = F.coalesce(F.substring("around", LENGTH - GRAM + 1, GRAM), F.col("id").cast("string").cast("binary"))
-    # small buckets: a task sorts what it has seen again with every batch
-    spread = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # a task keeps the stretches of its buckets in memory, so their number grows with the tying samples
+    n_ties = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    spread = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_ties // TASK_TIES))
     buckets = around.repartition(spread, sample).sortWithinPartitions("id")
     found = buckets.mapInArrow(_repeats, "id long, digest long, start int")
     parts = found.groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(
