@@ -18,11 +18,6 @@ def utc_date(instant: Column) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
-def utc_instant(clock: Column) -> Column:
-    """The instant at which a UTC clock shows this ``timestamp_ntz``, whatever the session's zone."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), clock).cast("timestamp")
-
-
 def utc_date_of_iso(col: Column | str) -> Column:
     """UTC calendar date of ISO 8601 text such as ``2023-11-11T04:18:09.000Z``; null if bad."""
     c = F.col(col) if isinstance(col, str) else col

@@ -21,6 +21,8 @@ JOBS = (
     "trending_stream_counts",
     "applicant_stream_scoring",
 )
+#: Files that one micro-batch takes, by size: each batch has a fixed cost, so small files share one.
+BATCH = 1 << 30
 
 
 def invoice_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -33,7 +35,8 @@ def invoice_stream_ingest(spark: SparkSession, root: str, out: str | None = None
 def invoice_stream_daily_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Daily lines and revenue per country from the streaming aggregate with late lines."""
     out = out or run_dir(spark, "invoice_stream_daily_sales")
-    jobs.stream_daily_sales(spark, jobs.table_glob(root, "invoice_lines"), out, f"{out}/_checkpoints")
+    jobs.stream_daily_sales(spark, jobs.table_glob(root, "invoice_lines"), out, f"{out}/_checkpoints",
+        bytes_per_trigger=BATCH)
     return jobs.daily_sales_table(spark, out)
 
 

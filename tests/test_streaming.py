@@ -147,3 +147,31 @@ def test_applicants_are_scored_once_across_restarts(spark, sf, workdir):
     assert len(both) == len(known) and (both.monthly_income == both.income).all()
     bad, good = (both.distress_probability[both.bad == b].to_numpy() for b in (1, 0))
     assert (bad[:, None] > good).mean() + (bad[:, None] == good).mean() / 2 >= 0.65
+
+
+def _batches(checkpoint: str, name: str) -> int:
+    """Micro-batches that a stream has finished."""
+    return len([f for f in (Path(checkpoint) / name / "commits").iterdir() if f.name.isdigit()])
+
+
+def _small_files(workdir: Path, odd: str, name: str, order: str) -> str:
+    for f in _split_files(Path(odd) / f"{name}.parquet", order, 6, workdir, name):
+        _arrive(f, workdir, name)
+    return jobs.table_glob(str(workdir), name)
+
+
+def test_daily_sales_count_lines_of_files_in_any_order(spark, odd, workdir):
+    src = workdir / "src"
+    src.mkdir()
+    out, ck = str(workdir / "out"), str(workdir / "ck")
+    for f in reversed(_split_files(Path(odd) / "invoice_lines.parquet", "loaded_at", 3, workdir, "invoice_lines")):
+        _arrive(f, src, "invoice_lines")
+        jobs.stream_daily_sales(spark, jobs.table_glob(str(src), "invoice_lines"), out, ck)
+    assert_same(jobs.daily_sales_table(spark, out), odd, DAILY_SQL)
+
+
+def test_small_sales_files_share_a_batch(spark, odd, workdir):
+    out, ck = str(workdir / "out"), str(workdir / "ck")
+    jobs.stream_daily_sales(spark, _small_files(workdir, odd, "invoice_lines", "loaded_at"), out, ck, bytes_per_trigger=1 << 30)
+    assert _batches(ck, "daily_sales") == 1
+    assert_same(jobs.daily_sales_table(spark, out), odd, DAILY_SQL)
