@@ -28,7 +28,8 @@ BATCH = 1 << 30
 def invoice_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validated, deduplicated invoice lines appended by the streaming ingest."""
     out = out or run_dir(spark, "invoice_stream_ingest")
-    jobs.ingest_invoice_lines(spark, jobs.table_glob(root, "invoice_lines"), out, f"{out}/_checkpoints")
+    jobs.ingest_invoice_lines(spark, jobs.table_glob(root, "invoice_lines"), out, f"{out}/_checkpoints",
+        bytes_per_trigger=BATCH)
     return spark.read.parquet(f"{out}/lines")
 
 

@@ -175,3 +175,11 @@ def test_small_sales_files_share_a_batch(spark, odd, workdir):
     jobs.stream_daily_sales(spark, _small_files(workdir, odd, "invoice_lines", "loaded_at"), out, ck, bytes_per_trigger=1 << 30)
     assert _batches(ck, "daily_sales") == 1
     assert_same(jobs.daily_sales_table(spark, out), odd, DAILY_SQL)
+
+
+def test_small_ingest_files_share_a_batch(spark, odd, workdir):
+    out, ck = str(workdir / "out"), str(workdir / "ck")
+    jobs.ingest_invoice_lines(spark, _small_files(workdir, odd, "invoice_lines", "loaded_at"), out, ck, bytes_per_trigger=1 << 30)
+    assert _batches(ck, "lines") == 1
+    assert _batches(ck, "quarantine") == 1
+    assert_same(spark.read.parquet(f"{out}/lines"), odd, GOOD_LINES_SQL)
