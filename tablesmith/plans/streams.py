@@ -45,7 +45,8 @@ def trending_stream_counts(spark: SparkSession, root: str, out: str | None = Non
     """Per-country daily counts of distinct trending rows and videos, from the streaming
     deduplication; the result table is written beside the stream's output."""
     out = out or run_dir(spark, "trending_stream_counts")
-    jobs.stream_distinct_trending(spark, jobs.table_glob(root, "trending_videos"), out, f"{out}/_checkpoints")
+    jobs.stream_distinct_trending(spark, jobs.table_glob(root, "trending_videos"), out, f"{out}/_checkpoints",
+        bytes_per_trigger=BATCH)
     jobs.trending_counts(spark.read.parquet(f"{out}/rows")).write.parquet(f"{out}/result")
     return spark.read.parquet(f"{out}/result")
 

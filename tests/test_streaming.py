@@ -183,3 +183,10 @@ def test_small_ingest_files_share_a_batch(spark, odd, workdir):
     assert _batches(ck, "lines") == 1
     assert _batches(ck, "quarantine") == 1
     assert_same(spark.read.parquet(f"{out}/lines"), odd, GOOD_LINES_SQL)
+
+
+def test_small_trending_files_share_a_batch(spark, odd, workdir):
+    out, ck = str(workdir / "out"), str(workdir / "ck")
+    jobs.stream_distinct_trending(spark, _small_files(workdir, odd, "trending_videos", "video_id, views"), out, ck, bytes_per_trigger=1 << 30)
+    assert _batches(ck, "rows") == 1
+    assert_same(jobs.trending_counts(spark.read.parquet(f"{out}/rows")), odd, TRENDING_SQL)
