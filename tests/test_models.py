@@ -4,6 +4,7 @@ leaf sizes, margins) and a save/load round trip of the custom stages."""
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.linalg import Vectors
 
 from tablesmith.operators.transformers import (
     IQROutlierRemover, LogTransformer, MedianImputer, ModeImputer, Standardizer, ZeroToNull,
@@ -92,6 +93,16 @@ def test_mlp_report_law(spark, sf):
     assert acc >= _majority(rows) - 0.01
 
 
+def test_mlp_learns_in_few_passes(spark):
+    # points made up for the test: the class is whether both values have the same sign
+    rng = np.random.default_rng(1)
+    points = rng.uniform(-2, 2, (4000, 2))
+    rows = [(i, Vectors.dense(p), float(p[0] * p[1] > 0)) for i, p in enumerate(points.tolist())]
+    df = spark.createDataFrame(rows, ["_rid", "features", "label"])
+    scored = cr.fit_mlp_early_stopping(df, [2, 20, 20, 2], max_iter=40).transform(df)
+    assert scored.where("prediction = label").count() >= 3800
+
+
 def test_custom_stages_round_trip(spark, tmp_path):
     # passenger-like rows made up for the test
     df = spark.createDataFrame(
