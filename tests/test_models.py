@@ -91,6 +91,7 @@ def test_mlp_report_law(spark, sf):
     rows = cr.credit_mlp(spark, sf).collect()
     acc = next(r.f1 for r in rows if r.row_label == "accuracy")
     assert acc >= _majority(rows) - 0.01
+    assert next(r.recall for r in rows if r.row_label == "1") > 0
 
 
 def test_mlp_learns_in_few_passes(spark):
