@@ -4,21 +4,23 @@ A document is the set of its five-word shingles. Two link when their sets have a
 of at least 0.75, and linked documents form components. Texts with the same words count as one from
 the start. A set can only have a partner if three quarters of its shingles occur in other texts,
 which rules most texts out after a count over part of the shingles. That part comes first in a
-global order, rare shingles before common ones; partners must share one of the first shingles, so
-sets are grouped by these and joined inside each group: sets are stored in a prefix tree, a search
-carries the overlap down shared paths, and leaves out subtrees that are too short to reach the
-similarity or already linked.
+global order, rare shingles before common ones; partners must share one of the first shingles. Many sets
+share one by chance, so their sketches are compared first, which rules out most of these without
+losing a partner. The rest fall into groups and are joined inside each: sets are stored in a prefix
+tree, a search carries the overlap down shared paths, and leaves out subtrees that are too short to
+reach the similarity or already linked.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tablesmith.llm.tables import discard, stored
 from tablesmith.llm.words import ascii_lower, column, let, plain_words, shingle_hashes
@@ -30,6 +32,10 @@ SHINGLE = 5
 COUNTED = 0.4
 #: Sets, and shingles in them, that one task joins with each other; larger groups are joined block by block.
 BLOCK, BLOCK_SHINGLES = 4000, 4_000_000
+#: Bits of a set's sketch.
+SKETCH = 2048
+#: Sets with a common first shingle whose sketches are compared; more are taken as one group.
+COMPARED = 4000
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -234,13 +240,74 @@ def _join_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def sketches(sets: Iterable[np.ndarray]) -> np.ndarray:
+    """A row per set, with a bit for each of ``SKETCH`` classes of shingles: whether the set has an odd number of them."""
+    count = [np.bincount(shingles & (SKETCH - 1), minlength=SKETCH) & 1 for shingles in sets]
+    return np.packbits(np.array(count, np.uint8).reshape(-1, SKETCH), axis=1).view(np.uint64)
+
+
+@F.arrow_udf(BinaryType())
+def _sketch(shingles: pa.Array) -> pa.Array:
+    return pa.array([bits.tobytes() for value in shingles for bits in sketches([value.values.to_numpy()])], pa.binary())
+
+
+def may_be_similar(bits: np.ndarray, sizes: np.ndarray, other_bits: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """Whether sets may reach the similarity by their sketches, which differ in no more bits than the sets in shingles."""
+    total = sizes + other_sizes
+    return np.bitwise_count(bits ^ other_bits).sum(axis=-1, dtype=np.int64) <= total - 2 * -(-3 * total // 7)
+
+
+def _tie(keys: np.ndarray, bits: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of keys that connect all sets of a group that may be similar, directly or over others."""
+    left = np.arange(len(keys))
+    while len(left) > 1:
+        reached, left = left[:1], left[1:]
+        while len(reached) and len(left):
+            one, reached = reached[0], reached[1:]
+            near = may_be_similar(bits[left], sizes[left], bits[one], sizes[one])
+            yield np.full(near.sum(), keys[one]), keys[left[near]]
+            reached, left = np.concatenate([reached, left[near]]), left[~near]
+
+
+def _ties_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``a, b`` for groups of sets, one in a row as lists of their keys, sizes and sketches."""
+    for batch in batches:
+        members = batch["members"]
+        each = members.flatten()
+        keys, sizes = each.field("key").to_numpy(), each.field("n").to_numpy().astype(np.int64)
+        bits = np.frombuffer(b"".join(each.field("sketch").to_pylist()), np.uint64).reshape(len(keys), SKETCH // 64)
+        ends = np.cumsum(members.value_lengths().to_numpy())
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        pairs = starts[ends - starts == 2]  # most groups
+        near = pairs[may_be_similar(bits[pairs], sizes[pairs], bits[pairs + 1], sizes[pairs + 1])]
+        found = [(keys[near], keys[near + 1])]
+        for start, end in zip(starts, ends):
+            if end - start > 2:
+                found += _tie(keys[start:end], bits[start:end], sizes[start:end])
+        a, b = map(np.concatenate, zip(*found))
+        yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _ties(sets: DataFrame, folder: str) -> DataFrame:
+    """Pairs ``a, b`` of keys that connect all sets which share a first shingle and may be similar."""
+    first = stored(_first_shingles(sets), folder, "first")
+    owners = first.groupBy("h").agg(F.min("key").alias("a"), F.count(F.lit(1)).alias("c")).where("c > 1")
+    shared = stored(first.join(owners.hint("merge"), "h"), folder, "shared")
+    # near copies share many shingles, so the same group comes up again and again
+    groups = shared.where(F.col("c") <= COMPARED).groupBy("h").agg(F.array_sort(F.collect_list("key")).alias("keys"))
+    groups = groups.select("keys").distinct().select(F.xxhash64("keys").alias("group"), F.explode("keys").alias("key"))
+    sketches = sets.select("key", "n", _sketch("shingles").alias("sketch"))
+    members = groups.join(sketches.hint("merge"), "key").groupBy("group").agg(
+        F.collect_list(F.struct("key", "n", "sketch")).alias("members"))
+    near = members.select("members").mapInArrow(_ties_of_groups, "a long, b long")
+    return near.union(shared.where(F.col("c") > COMPARED).select("a", F.col("key").alias("b")))
+
+
 def similar_sets(sets: DataFrame, folder: str) -> DataFrame:
     """Links ``a, b`` between the keys of sets (``key, n, shingles``) that join every component of similar sets."""
-    first = stored(_first_shingles(sets), folder, "first")
-    # sets that share such a shingle belong together: each shingle ties its sets to the smallest key
-    ties = first.groupBy("h").agg(F.min("key").alias("a"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
-    groups = components(first.join(ties, "h").select("a", F.col("key").alias("b")), f"{folder}/groups")
-    discard(sets.sparkSession, folder, "first")
+    groups = components(_ties(sets, folder), f"{folder}/groups")
+    for name in ("first", "shared"):
+        discard(sets.sparkSession, folder, name)
     # only the ids of sets are joined to the long ones, and never broadcast, as they grow with the input
     placed = sets.join(groups.hint("merge"), F.col("key") == F.col("node"))
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
