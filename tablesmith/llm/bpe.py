@@ -13,7 +13,6 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +29,9 @@ SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encodings of pre-tokens that a Python worker remembers at most.
-REMEMBERED = 500_000
-#: Characters that are encoded together.
-CHUNK = 1_000_000
+REMEMBERED = 200_000
+#: Characters that are encoded, or tokens that are decoded, together.
+CHUNK = 250_000
 
 _BYTE_TO_CHAR = dict(zip(range(256), (
     chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b else chr(0x0100 + b) for b in range(256))))
@@ -81,11 +80,11 @@ class Encoder:
 
     def __init__(self, pieces: list[bytes]):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
-        self.whole = {_characters(piece): (rank,) for rank, piece in enumerate(pieces)}
+        self.whole = {_characters(piece): np.int32(rank).tobytes() for rank, piece in enumerate(pieces)}
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids as packed 32-bit numbers, a fraction of the size of a tuple
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. A pre-token that is itself a piece is that piece, merged or not."""
         parts = [self.split.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
@@ -93,8 +92,8 @@ class Encoder:
         new = list(set().union(*parts) - self.known.keys())
         mapped = [_characters(part.encode()) for part in new]
         merged = self.model.encode(mapped, num_threads=1)
-        self.known.update((part, self.whole.get(m) or tuple(ids)) for part, m, ids in zip(new, mapped, merged))
-        return [list(chain.from_iterable(map(self.known.__getitem__, each))) for each in parts]
+        self.known.update((part, self.whole.get(m) or np.array(ids, np.int32).tobytes()) for part, m, ids in zip(new, mapped, merged))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, each)), np.int32) for each in parts]
 
 
 def _chunks(texts: pa.Array) -> Iterator[list[str]]:
@@ -107,7 +106,8 @@ def _chunks(texts: pa.Array) -> Iterator[list[str]]:
         if size >= CHUNK:
             yield chunk
             chunk, size = [], 0
-    yield chunk
+    if chunk:
+        yield chunk
 
 
 @lru_cache(maxsize=2)
@@ -122,15 +122,36 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(tuple(read_ranks(path)))
 
 
+def id_batches(batches: Iterator[pa.Array], pieces: tuple[bytes, ...]) -> Iterator[pa.Array]:
+    """The ids of all texts in order, handed on by chunks, so the ids of a whole batch are never held."""
+    encoder = _encoder(pieces)
+    for batch in batches:
+        for chunk in _chunks(batch):
+            ids = encoder.encode(chunk)
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+
+
+def byte_batches(batches: Iterator[pa.Array], pieces: tuple[bytes, ...]) -> Iterator[pa.Array]:
+    """The bytes of all lists of ids in order, handed on by chunks."""
+    for batch in batches:
+        found, size = [], 0
+        for value in batch:
+            ids = value.values.to_numpy().tolist() if value.is_valid else None
+            found.append(None if ids is None else b"".join(map(pieces.__getitem__, ids)))
+            size += len(ids or ())
+            if size >= CHUNK:
+                yield pa.array(found, pa.binary())
+                found, size = [], 0
+        if found:
+            yield pa.array(found, pa.binary())
+
+
 def encode(text: Column, vocabulary: Broadcast) -> Column:
     """The token ids of a text column as ``array<int>``; null encodes like the empty text."""
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(vocabulary.value)
-        for batch in batches:
-            ids = [np.array(each, dtype=np.int32) for chunk in _chunks(batch) for each in encoder.encode(chunk)]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        yield from id_batches(batches, vocabulary.value)
 
     return ids_of(text)
 
@@ -139,10 +160,7 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
     """The bytes that token ids stand for; cast to string for text. Null stays null."""
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = vocabulary.value.__getitem__
-        for batch in batches:
-            yield pa.array([b"".join(map(piece, value.values.to_numpy().tolist())) if value.is_valid else None
-                            for value in batch], pa.binary())
+        yield from byte_batches(batches, vocabulary.value)
 
     return bytes_of(ids)
 
