@@ -307,10 +307,19 @@ def _passes(weights: np.ndarray, layers: Sequence[int], n: int, seed: int, rate:
     return train
 
 
+#: Rows that a task trains on, and rows it goes through at least between two validations.
+TASK_ROWS, ROUND_ROWS = 50_000, 60_000
+
+
+def passes_a_round(rows: int, most: int) -> int:
+    """Passes over a training table between two validations: fewer where a pass is many steps already."""
+    return max(1, min(most, -(-ROUND_ROWS // max(1, min(rows, TASK_ROWS)))))
+
+
 def fit_mlp_early_stopping(train: DataFrame, layers, max_iter: int = 500, seed: int = 101,
                            validation_share: float = 0.1, round_iter: int = 5, patience: int = 5,
                            tol: float = 1e-3):
-    """Perceptron trained in rounds of ``round_iter`` passes over all training rows, keeping the model
+    """Perceptron trained in rounds of up to ``round_iter`` passes over all training rows, keeping the model
     with the least log-loss on a stratified validation slice; stops after ``patience`` rounds without
     an improvement above ``tol`` or after ``max_iter`` passes in all.
 
@@ -318,7 +327,9 @@ def fit_mlp_early_stopping(train: DataFrame, layers, max_iter: int = 500, seed:
     are averaged by their rows. This takes far fewer passes than one step a pass over all rows."""
     parts = stratified_split(train, "label", "_rid", validation_share, seed, "_part").cache()
     rows = parts.where(F.col("_part") == "train").select("_rid", vector_to_array("features").alias("features"), "label")
-    fit_rows = for_iterations(rows)
+    n = rows.count()
+    fit_rows = for_iterations(rows, n, TASK_ROWS)
+    round_iter = passes_a_round(n, round_iter)
     val_rows = for_iterations(parts.where(F.col("_part") == "test").select("features", "label"))
     rng = np.random.default_rng(seed)
     weights = np.zeros(sum((a + 1) * b for a, b in zip(layers, layers[1:])))

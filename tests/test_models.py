@@ -104,6 +104,11 @@ def test_mlp_learns_in_few_passes(spark):
     assert scored.where("prediction = label").count() >= 3800
 
 
+def test_large_tables_are_validated_after_fewer_passes():
+    assert [cr.passes_a_round(n, 5) for n in (0, 1000, 12_000, 30_000, 2_000_000)] == [5, 5, 5, 2, 2]
+    assert cr.passes_a_round(100, 1) == 1
+
+
 def test_custom_stages_round_trip(spark, tmp_path):
     # passenger-like rows made up for the test
     df = spark.createDataFrame(
