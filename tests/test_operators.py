@@ -204,3 +204,32 @@ def test_more_boxes_mean_less_to_search(spark):
         low, high = (np.array([side(points[place == i], axis=0) for i in ids]) for side in (np.min, np.max))
         shares.append((within_reach(low, high, points[:200], reach) @ sizes).mean() / len(points))
     assert all(b < a for a, b in zip(shares, shares[1:])) and shares[-1] < 0.15
+
+
+def test_copies_of_a_point_do_not_multiply_the_search(spark):
+    from pyspark.sql import functions as F
+
+    from tablesmith.operators.neighbors import _without_spare_copies, knn
+
+    rows = spark.range(3000).select("id", F.when(F.col("id") < 2990, 0.0).otherwise(F.col("id") * 1.0).alias("a"),
+                                    (F.col("id") % 2).alias("y"), (F.col("id") % 3).alias("fold"))
+    points = rows.select(F.col("id").alias("t"), F.col("a").alias("f0"), "y", F.col("fold").alias("x"))
+    assert _without_spare_copies(points, ["f0"], 4, True).count() == 8 + 10
+    assert _without_spare_copies(points, ["f0"], 4, False).count() == 4 + 10
+    got = knn(rows, rows, ["a"], 4, "id", "id", "y", exclude="fold").where("id IN (0, 1, 1501)").groupBy("id").agg(
+        F.sort_array(F.collect_list("neighbor_id")).alias("near"))
+    assert {r.id: r.near for r in got.collect()} == {0: [1, 2, 4, 5], 1: [0, 2, 3, 5], 1501: [0, 2, 3, 5]}
+
+
+def test_cells_out_of_reach_are_skipped():
+    from tablesmith.operators.neighbors import Cells
+
+    points = np.random.default_rng(3).normal(size=(16_000, 3))
+    cells = Cells(points)
+    assert max(map(len, cells.members)) <= 256 and sum(map(len, cells.members)) == len(points)
+    distance = np.sqrt(((points[:50, None] - points[None]) ** 2).sum(2))
+    rows, found = cells.within_reach(points[:50], np.sort(distance, 1)[:, 5])
+    assert len(found) < 0.1 * 50 * np.count_nonzero([len(m) for m in cells.members])
+    own = cells.place(points)
+    for i, near in enumerate(np.argsort(distance, axis=1)[:, :6]):
+        assert set(own[near]) <= set(found[rows == i])
