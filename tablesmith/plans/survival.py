@@ -8,6 +8,7 @@ on training rows only. Fitted models are ``pyspark.ml`` models, so scoring is a
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -256,18 +257,48 @@ def _accuracy(scored: DataFrame) -> float:
     return scored.select(F.avg((F.col("prediction") == F.col(LABEL).cast("double")).cast("double"))).first()[0]
 
 
+def _leaf_predictions(model: DecisionTreeClassificationModel, depths: Sequence[int]) -> list[list[float]]:
+    """For each leaf, in the order of its ``leafCol`` number, what the tree predicts there when it is grown
+    to each of ``depths`` only."""
+    found = []
+
+    def visit(node, path: list[float]) -> None:
+        path = [*path, node.prediction()]
+        if node.subtreeDepth() == 0:
+            found.append([path[min(depth, len(path) - 1)] for depth in depths])
+        else:
+            visit(node.leftChild(), path)
+            visit(node.rightChild(), path)
+
+    visit(model._call_java("rootNode"), [])
+    return found
+
+
+def depth_accuracies(criterion: str, depths: Sequence[int], leaf: int, train: DataFrame, test: DataFrame) -> list[float]:
+    """Accuracy on ``test`` of the trees of each depth.
+
+    Trees grow level by level, so a tree is the top of any deeper one with the same settings: the deepest is
+    fitted, and one count of rows by leaf and label scores all of them.
+    """
+    model = _tree(criterion, max(depths), leaf).setLeafCol("leaf").fit(train)
+    counts = model.transform(test).groupBy(F.col("leaf").cast("int").alias("leaf"), F.col(LABEL).alias("label")).count().collect()
+    predictions, n = _leaf_predictions(model, depths), sum(r["count"] for r in counts)
+    return [sum(r["count"] for r in counts if predictions[r.leaf][i] == r.label) / n for i in range(len(depths))]
+
+
 def tree_grid_search(spark: SparkSession, root: str, folds: int = 5, seed: int = 0,
                      parallelism: int = 16) -> tuple[DataFrame, dict]:
     """Cross-validated grid search over the prepare-and-tree pipeline.
 
-    Preparation is refitted inside each fold (once per fold, shared by all candidates); the
-    candidates of a fold are fitted concurrently. Returns the result table and the refitted
-    best candidate's test accuracy.
+    Preparation is refitted inside each fold (once per fold, shared by all candidates); candidates that
+    differ in depth only share a fit, and the fits of a fold run concurrently. Returns the result table and
+    the refitted best candidate's test accuracy.
     """
     p = passengers(spark, root).where(F.col("embarked").isNotNull())
     p = stratified_split(p, LABEL, "passenger_id", 0.2, seed).cache()
     train = stratified_folds(p.where(F.col("split") == "train"), LABEL, "passenger_id", folds, seed).cache()
     scores = {g: [] for g in TREE_GRID}
+    depths = sorted({depth for _, depth, _ in TREE_GRID})
     pool = ThreadPoolExecutor(parallelism)
     try:
         for f in range(folds):
@@ -277,10 +308,11 @@ def tree_grid_search(spark: SparkSession, root: str, folds: int = 5, seed: int =
             va = for_iterations(prep.transform(train.where(F.col("fold") == f)).select("features", LABEL))
 
             def run(g, tr=tr, va=va):
-                return g, _accuracy(_tree(*g).fit(tr).transform(va))
+                return g, depth_accuracies(g[0], depths, g[1], tr, va)
 
-            for g, acc in pool.map(run, TREE_GRID):
-                scores[g].append(acc)
+            for (criterion, leaf), accuracies in pool.map(run, sorted({(c, m) for c, _, m in TREE_GRID})):
+                for depth, accuracy in zip(depths, accuracies):
+                    scores[criterion, depth, leaf].append(accuracy)
             tr.unpersist()
             va.unpersist()
     finally:

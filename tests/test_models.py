@@ -167,3 +167,20 @@ def test_weight_rows_reproduce_the_predictions(spark):
         out = np.exp(z) / np.exp(z).sum(1, keepdims=True) if layer == 3 else 1 / (1 + np.exp(-z))
     want = np.array([r.probability.toArray() for r in model.transform(train).select("probability").collect()])
     assert np.allclose(out, want)
+
+
+def test_one_fit_scores_the_trees_of_every_depth(spark, monkeypatch):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    rows = spark.range(900).select(
+        F.array(*[(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(20)) * 1.0) for i in range(3)]).alias("v"), "id")
+    rows = rows.select(array_to_vector("v").alias("features"), "id", (
+        (F.col("v")[0] * F.col("v")[1] + 3 * F.col("v")[2] + F.pmod(F.xxhash64("id"), F.lit(60)) > 130).cast("long")).alias("survived")).cache()
+    train, test = rows.where("id % 3 > 0"), rows.where("id % 3 = 0")
+    want = [sv._accuracy(sv._tree("gini", depth, 4).fit(train).transform(test)) for depth in (1, 2, 4, 6)]
+    fits, fit = [], DecisionTreeClassifier.fit
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda self, *a: fits.append(1) or fit(self, *a))
+    assert sv.depth_accuracies("gini", [1, 2, 4, 6], 4, train, test) == pytest.approx(want)
+    assert len(set(want)) > 1 and len(fits) == 1
