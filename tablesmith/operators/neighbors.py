@@ -343,19 +343,21 @@ def vote(neighbors: DataFrame, query_id: str, k: int, weights: str = "uniform",
 
 def vote_all(neighbors: DataFrame, query_id: str, k_max: int, labels: Sequence = (0, 1)) -> DataFrame:
     """Predictions of every (k, weighting) candidate for k = 1..k_max from one neighbour list:
-    each neighbour of rank r counts towards every k >= r. Returns query_id, k, weights,
-    prediction."""
-    nb = neighbors.where(F.col("rank") <= k_max).withColumn(
-        "k", F.explode(F.sequence(F.col("rank"), F.lit(k_max))))
-    aggs = []
+    the votes for k are running sums up to rank k. Returns query_id, k, weights, prediction."""
+    by_rank = Window.partitionBy(query_id).orderBy("rank")
+    so_far = by_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"_zero": F.count_if(F.col("distance") == 0)}
     for i, lab in enumerate(labels):
         is_l = F.col("neighbor_label") == lab
-        aggs += [
-            F.count_if(is_l).alias(f"_u{i}"),
-            F.sum(F.when(is_l & (F.col("distance") > 0), 1.0 / F.col("distance")).otherwise(0.0)).alias(f"_d{i}"),
-            F.count_if(is_l & (F.col("distance") == 0)).alias(f"_z{i}"),
-        ]
-    got = nb.groupBy(query_id, "k").agg(F.count_if(F.col("distance") == 0).alias("_zero"), *aggs)
+        sums |= {
+            f"_u{i}": F.count_if(is_l),
+            f"_d{i}": F.sum(F.when(is_l & (F.col("distance") > 0), 1.0 / F.col("distance")).otherwise(0.0)),
+            f"_z{i}": F.count_if(is_l & (F.col("distance") == 0)),
+        }
+    got = neighbors.where(F.col("rank") <= k_max).select(
+        query_id, "rank", F.lead("rank").over(by_rank).alias("_next"), *[v.over(so_far).alias(c) for c, v in sums.items()])
+    # with fewer than k_max neighbours, the last one's sums also stand for every larger k
+    got = got.withColumn("k", F.explode(F.sequence("rank", F.coalesce(F.col("_next") - 1, F.lit(k_max)))))
 
     def pick(score):
         pred, best = F.lit(labels[0]), score(0)

@@ -183,7 +183,7 @@ def knn_candidate_scores(frame: DataFrame, k_max: int = 10) -> DataFrame:
     """
     train = frame.where(F.col("split") == "train")
     nb = knn(train, train, FEATURES, k_max, "row_id", "row_id", LABEL, exclude="fold")
-    preds = vote_all(nb, "row_id", k_max).join(train.select("row_id", LABEL, "fold"), "row_id")
+    preds = vote_all(nb, "row_id", k_max).join(train.select("row_id", LABEL, "fold").hint("shuffle_hash"), "row_id")
     f1 = weighted_f1(preds, LABEL, "prediction", ["k", "weights", "fold"])
     return f1.groupBy("k", "weights").agg(F.avg("f1").alias("mean_f1"))
 
