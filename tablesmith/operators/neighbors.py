@@ -31,6 +31,8 @@ _OUT = "q long, t long, d double, y double"
 CELLS = 4_000_000
 #: Points in a cell of a box.
 CELL_SIZE = 256
+#: Points per box, on average, from which the cuts are worked out. Cuts only decide how points are dealt.
+SAMPLE_SIZE = 1024
 
 
 class Boxes:
@@ -275,7 +277,7 @@ def knn(
     label: str,
     exclude: str | None = None,
     box_size: int = 16_384,
-    query_chunk: int = 4_096,
+    query_chunk: int = 16_384,
 ) -> DataFrame:
     """The ``k`` nearest training points of every query by Euclidean distance over ``features``;
     ties at equal distance go to the smaller training id.
@@ -290,8 +292,10 @@ def knn(
     # kept in the shared folder, as the cuts, their bounds and both searches read the points
     t = _without_spare_copies(t, names, k, exclude is not None).checkpoint()
     boxes = Boxes(len(names))
+    some = t.sample(min(1.0, SAMPLE_SIZE / box_size), seed=1).select(*names).cache()
     for _ in range(max(0, math.ceil(math.log2(max(t.count(), 1) / box_size)))):
-        boxes.halve(t, names)
+        boxes.halve(some, names)
+    some.unpersist()
     t = t.withColumn("b", boxes.column(names))
     q = queries.select(F.col(query_id).cast("long").alias("q"), *values, left_out.alias("x"), F.lit(math.inf).alias("r"))
     q = q.withColumn("b", boxes.column(names))
