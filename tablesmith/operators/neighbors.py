@@ -307,7 +307,8 @@ def knn(
         others = _other_boxes(np.array([row.b for row in bounds]), low, high, boxes.depth)
         reach = found.groupBy("q").agg(F.when(F.count(F.lit(1)) >= k, F.max("d")).alias("_r"))
         rest = q.drop("r").join(reach, "q", "left").withColumn("r", F.coalesce("_r", F.lit(math.inf))).drop("_r")
-        rest = rest.withColumn("b", F.explode(others("b", "r", *names)))
+        # kept, as the search reads it to count the queries of each box and to deal them
+        rest = rest.withColumn("b", others("b", "r", *names)).checkpoint().withColumn("b", F.explode("b"))
         found = found.union(_search_boxes(rest, t, k, len(names), query_chunk, exclude is not None))
     nearest = Window.partitionBy("q").orderBy("d", "t")
     best = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)

@@ -275,3 +275,23 @@ def test_cuts_are_worked_out_from_a_part_of_the_points(spark, monkeypatch):
     rows = spark.range(20_000).select("id", (F.col("id") * 1.0).alias("a"), (F.col("id") % 2).alias("y"))
     near = knn(rows, rows, ["a"], 2, "id", "id", "y", exclude="id").where("rank = 2 AND neighbor_id = id + 1")
     assert near.count() == 19_998 and len(sizes) == 1 and 500 < sizes[0] < 3000
+
+
+def test_boxes_within_reach_are_worked_out_once_per_query(spark, monkeypatch):
+    from tablesmith.operators import neighbors
+
+    seen, other_boxes = spark.sparkContext.accumulator(0), neighbors._other_boxes
+
+    def counted(*args):
+        others = other_boxes(*args).func
+
+        def count(own: pd.Series, *rest: pd.Series) -> pd.Series:
+            seen.add(len(own))
+            return others(own, *rest)
+
+        return F.pandas_udf(count, "array<long>")
+
+    monkeypatch.setattr(neighbors, "_other_boxes", counted)
+    rows = spark.range(900).select("id", F.rand(3).alias("a"), F.rand(4).alias("b"), (F.col("id") % 2).alias("y")).cache()
+    got = neighbors.knn(rows, rows, ["a", "b"], 3, "id", "id", "y", exclude="id", box_size=100)
+    assert got.count() == 2700 and seen.value == 900
