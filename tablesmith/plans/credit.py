@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablesmith.operators.metrics import binary_rule_report, classification_report, weighted_f1
+from tablesmith.operators.metrics import binary_rule_report, classification_report, ordered_sum, weighted_f1
 from tablesmith.operators.neighbors import knn, vote, vote_all
 from tablesmith.operators.scaling import fit_column_stats, minmax, standardize, unstandardize
 from tablesmith.operators.sizing import for_iterations
@@ -185,7 +185,7 @@ def knn_candidate_scores(frame: DataFrame, k_max: int = 10) -> DataFrame:
     nb = knn(train, train, FEATURES, k_max, "row_id", "row_id", LABEL, exclude="fold")
     preds = vote_all(nb, "row_id", k_max).join(train.select("row_id", LABEL, "fold").hint("shuffle_hash"), "row_id")
     f1 = weighted_f1(preds, LABEL, "prediction", ["k", "weights", "fold"])
-    return f1.groupBy("k", "weights").agg(F.avg("f1").alias("mean_f1"))
+    return f1.groupBy("k", "weights").agg((ordered_sum(F.col("f1")) / F.count("f1")).alias("mean_f1"))
 
 
 def _ranked(scores: DataFrame) -> DataFrame:

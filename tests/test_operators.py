@@ -295,3 +295,11 @@ def test_boxes_within_reach_are_worked_out_once_per_query(spark, monkeypatch):
     rows = spark.range(900).select("id", F.rand(3).alias("a"), F.rand(4).alias("b"), (F.col("id") % 2).alias("y")).cache()
     got = neighbors.knn(rows, rows, ["a", "b"], 3, "id", "id", "y", exclude="id", box_size=100)
     assert got.count() == 2700 and seen.value == 900
+
+
+def test_equal_scores_have_equal_sums_in_any_order(spark):
+    from tablesmith.operators.metrics import ordered_sum
+
+    rows = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("a", 0.3), ("b", 0.3), ("b", 0.2), ("b", 0.1)], "g string, v double")
+    a, b = (r.s for r in rows.coalesce(1).groupBy("g").agg(ordered_sum(F.col("v")).alias("s")).collect())
+    assert a == b == pytest.approx(0.6)
