@@ -135,6 +135,17 @@ def test_support_that_one_basket_meets(spark):
     assert [tuple(r) for r in found.collect()] == [(["A"], 1, 1, 1.0)]
 
 
+def test_mining_passes_over_cached_frequent_items_only(spark, monkeypatch):
+    given, fit = [], bk.FPGrowth.fit
+    monkeypatch.setattr(bk.FPGrowth, "fit", lambda self, df: given.append(df) or fit(self, df))
+    df = spark.createDataFrame([(["A", "B", "RARE"],), (["A", "B"],), (["A"],), ([],), (None,)], "items array<string>")
+    sets = {tuple(r.items): (r.n_baskets, r.support) for r in bk.frequent_itemsets(df, 0.4).collect()}
+    assert sets == {("A",): (3, 0.6), ("B",): (2, 0.4), ("A", "B"): (2, 0.4)}
+    assert given[0].storageLevel.useMemory
+    assert {i for r in given[0].collect() for i in r.items or []} == {"A", "B"}
+    assert bk.frequent_itemsets(df, 0.9).count() == bk.frequent_itemsets(df.limit(0), 0.4).count() == 0
+
+
 def test_support_of_exactly_seven_in_a_hundred(spark):
     baskets = [["x", "y"]] * 7 + [["z"]] * 93
     df = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
