@@ -157,6 +157,22 @@ def test_support_of_exactly_seven_in_a_hundred(spark):
     assert rules[(("x",), ("y",))].conviction is None
 
 
+def test_companions_leave_out_rare_pairs_before_names_are_joined(spark):
+    rng = np.random.default_rng(5)
+    baskets = [sorted({f"item {i}" for i in rng.integers(0, 12, size)}) for size in rng.integers(0, 6, 60)]
+    baskets += [["item 0", "item 1"]] * 20 + [["alone"], []]  # a pair found in a quarter of the baskets
+    n = {i: sum(i in b for b in baskets) for b in baskets for i in b}
+    want = set()
+    for item in n:
+        both = {i: sum(i in b and item in b for b in baskets) for i in n if i != item}
+        best = sorted((-c, n[i], i) for i, c in both.items() if c)[:3]
+        want |= {(item, place, i, -c) for place, (c, _, i) in enumerate(best, 1)}
+    found = bk.companions(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), k=3)
+    assert {(r.item, r.place, r.companion, r.n_both) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("row_number()") < plan.index("Join Inner, (b#") < plan.index("rank(n_both#")
+
+
 def test_knn_many_boxes_matches_brute_force(spark):
     from tablesmith.operators.neighbors import knn
 
